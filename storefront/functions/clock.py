@@ -11,7 +11,7 @@ SHOP_OFFSET_HOURS = 7
 
 def shop_time(utc_ts) -> Column:
     """A zone-less UTC time shifted to the shop's +07:00 wall clock."""
-    return F.timestampadd("HOUR", F.lit(SHOP_OFFSET_HOURS), col_of(utc_ts))
+    return col_of(utc_ts) + F.make_dt_interval(hours=F.lit(SHOP_OFFSET_HOURS))
 
 
 def shop_date(utc_ts) -> Column:
@@ -20,5 +20,16 @@ def shop_date(utc_ts) -> Column:
 
 
 def epoch_millis(ts) -> Column:
-    """Milliseconds from 1970-01-01 00:00:00 to a zone-less time read as UTC."""
-    return F.timestampdiff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col_of(ts))
+    """Milliseconds from 1970-01-01 00:00:00 to a zone-less time read as UTC.
+
+    Built from the calendar fields, so no session time zone is involved.
+    """
+    ts = col_of(ts)
+    days = F.unix_date(F.to_date(ts)).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * 86_400_000
+        + F.hour(ts).cast("bigint") * 3_600_000
+        + F.minute(ts).cast("bigint") * 60_000
+        + F.floor(seconds * 1000).cast("bigint")
+    )

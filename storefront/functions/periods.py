@@ -57,13 +57,13 @@ def period_start(unit: str, ts) -> Column:
 
 def period_end(unit: str, start) -> Column:
     """The midnight that ends the period beginning at ``start``."""
-    start = col_of(start)
+    day = F.to_date(col_of(start))
     if unit == "day":
-        return F.timestampadd("DAY", F.lit(1), start)
+        return F.date_add(day, 1).cast("timestamp_ntz")
     if unit == "month":
-        return F.timestampadd("MONTH", F.lit(1), start)
+        return F.add_months(day, 1).cast("timestamp_ntz")
     if unit == "year":
-        return F.timestampadd("YEAR", F.lit(1), start)
+        return F.add_months(day, 12).cast("timestamp_ntz")
     raise ValueError(unit)
 
 
