@@ -14,8 +14,12 @@ from storefront.functions.money import money, round_cents, zero_money
 from storefront.functions.validation import first_failure
 from storefront.sources.tables import distinct_commands, distinct_ledger
 
-_NEWEST = [F.desc("created_at"), F.desc("id")]
-_OLDEST = [F.asc("created_at"), F.asc("id")]
+def _newest():
+    return [F.desc("created_at"), F.desc("id")]
+
+
+def _oldest():
+    return [F.asc("created_at"), F.asc("id")]
 
 
 def wallet_history(ledger: DataFrame) -> DataFrame:
@@ -23,7 +27,7 @@ def wallet_history(ledger: DataFrame) -> DataFrame:
     entries = distinct_ledger(ledger)
     return entries.select(
         "id", "user_id", "type", "amount", "balance_after", "note", "created_at",
-        F.row_number().over(Window.partitionBy("user_id").orderBy(*_NEWEST)).cast("int").alias("position"),
+        F.row_number().over(Window.partitionBy("user_id").orderBy(*_newest())).cast("int").alias("position"),
     )
 
 
@@ -70,14 +74,14 @@ def statement_documents(users: DataFrame, ledger: DataFrame) -> DataFrame:
 def running_balance(ledger: DataFrame) -> DataFrame:
     """Each entry's balance recomputed from the user's signed amounts, oldest first, from 0."""
     entries = distinct_ledger(ledger)
-    upto = Window.partitionBy("user_id").orderBy(*_OLDEST).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy("user_id").orderBy(*_oldest()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return entries.select("id", "user_id", money(F.sum("amount").over(upto)).alias("running_balance"))
 
 
 def ledger_chain_check(ledger: DataFrame) -> DataFrame:
     """Entries whose stored balance is not the previous stored balance plus the amount."""
     entries = distinct_ledger(ledger)
-    prev = F.lag("balance_after").over(Window.partitionBy("user_id").orderBy(*_OLDEST))
+    prev = F.lag("balance_after").over(Window.partitionBy("user_id").orderBy(*_oldest()))
     checked = entries.select(
         "id", "user_id", money(F.coalesce(prev, zero_money()) + F.col("amount")).alias("expected"),
         F.col("balance_after").alias("stored"),
