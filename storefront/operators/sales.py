@@ -229,6 +229,25 @@ def user_library(shop: Shop) -> DataFrame:
     )
 
 
+def library_documents(shop: Shop) -> DataFrame:
+    """One document per user owning catalog games: the games newest purchase first, and their count."""
+    from storefront.operators.joins import salted_join
+
+    owned = owned_games(shop).select("user_id", "game_id", F.col("last_purchased_at").alias("purchased_at"))
+    titles = shop.games.select(F.col("id").alias("game_id"), "title")
+    rows = salted_join(owned, titles, "game_id", salt_from=["user_id", "game_id"])
+    per_user = rows.groupBy("user_id").agg(
+        F.sort_array(
+            F.collect_list(
+                F.struct("purchased_at", "game_id", F.struct("game_id", "title", "purchased_at").alias("g"))
+            ),
+            asc=False,
+        ).alias("_sorted")
+    )
+    games = F.transform("_sorted", lambda s: s["g"])
+    return per_user.select("user_id", F.size(games).cast("bigint").alias("game_count"), games.alias("games"))
+
+
 def price_drift(games: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per sold catalog game: items, items sold off today's list price, min and max sale price.
 
