@@ -180,13 +180,14 @@ def drop_cleared(cart_items: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def replay_cart_commands(commands: DataFrame, cart_items: DataFrame, users: DataFrame, games: DataFrame,
-                         order_items: DataFrame) -> DataFrame:
+                         order_items: DataFrame, id_base: int | None = None) -> DataFrame:
     """Final carts after every add, remove and checkout in seq order, starting from ``cart_items``.
 
     Per (user, game): the last reset is the latest remove of that game or
     checkout by that user; after a reset the row restarts from nothing, so
     its quantity is the number of accepted adds after the reset (capped).
-    Without a reset the stored row takes all accepted adds.
+    Without a reset the stored row takes all accepted adds. New rows get
+    ``id_base + first counted seq`` (default: the highest stored id).
     """
     adds = cart_add_eligibility(commands, users, games, order_items).where(F.col("reason").isNull())
     cmds = distinct_commands(commands)
@@ -214,7 +215,7 @@ def replay_cart_commands(commands: DataFrame, cart_items: DataFrame, users: Data
         F.when(F.col("_row").isNotNull() | (n > 0), _raised(F.col("qty"), n, F.col("_row").isNotNull()))
     ).cast("int")
     present = (reset & (n > 0)) | (~reset & (F.col("_row").isNotNull() | (n > 0)))
-    base = cart_items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    base = id_base if id_base is not None else cart_items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     keep_id = ~reset & F.col("_row").isNotNull()
     return j.where(present).select(
         F.when(keep_id, F.col("id")).otherwise(F.lit(base) + F.col("_first")).alias("id"), "user_id", "game_id",

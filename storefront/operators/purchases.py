@@ -206,64 +206,70 @@ _FOLD_SCHEMA = T.StructType(
 )
 
 
-def _fold_partition(batches):
-    """Run each user's candidate requests in seq order (the per-user half of settlement).
-
-    Rows arrive partitioned by user and sorted by (user, seq); the state --
-    balance, games bought so far, coupon uses so far -- resets when the user
-    changes and carries across Arrow batches of the same partition. Money is
-    in integer cents, so the fold is exact.
-    """
-    import pandas as pd
-
-    current = object()
-    balance = 0
-    bought: set = set()
-    uses: dict = {}
-    for pdf in batches:
-        user = pdf["user_id"].to_numpy()
-        seq = pdf["seq"].to_numpy()
-        basket = pdf["basket"].to_numpy()
-        owned = pdf["owned"].to_numpy()
-        code_given = pdf["code_given"].to_numpy()
-        coupon = pdf["coupon_id"].to_numpy()
-        cutoff = pdf["cutoff"].to_numpy()
-        full = pdf["full_at_start"].to_numpy()
-        prior = pdf["prior_uses"].to_numpy()
-        limit = pdf["user_limit"].to_numpy()
-        opening = pdf["opening_cents"].to_numpy()
-        paid = pdf["paid_cents"].to_numpy()
-        reasons = []
-        balances = []
-        for i in range(len(pdf)):
-            if user[i] != current:
-                current = user[i]
-                balance = int(opening[i])
-                bought = set()
-                uses = {}
-            c = int(coupon[i])
-            games = [int(g) for g in basket[i]]
-            if owned[i] > 0 or any(g in bought for g in games):
-                reason = "ALREADY_OWNED"
-            elif code_given[i] and (c < 0 or seq[i] > cutoff[i]):
-                reason = "COUPON_NOT_FOUND"
-            elif c >= 0 and full[i]:
-                reason = "COUPON_EXHAUSTED"
-            elif c >= 0 and prior[i] + uses.get(c, 0) >= limit[i]:
-                reason = "COUPON_LIMIT"
-            elif balance < paid[i]:
-                reason = "INSUFFICIENT_FUNDS"
-            else:
-                reason = None
-                balance -= int(paid[i])
-                bought.update(games)
-                if c >= 0:
-                    uses[c] = uses.get(c, 0) + 1
-            reasons.append(reason)
-            balances.append(balance if reason is None else None)
-        yield pd.DataFrame(
-            {"seq": seq, "reason": reasons, "balance_after_cents": pd.array(balances, dtype="Int64")}
-        )
+def _fold_partition_function():
+    """The per-user fold, built in a closure so it is shipped to executors by value
+    (executors need pandas, not this package)."""
+
+    def _fold_partition(batches):
+        """Run each user's candidate requests in seq order (the per-user half of settlement).
+
+        Rows arrive partitioned by user and sorted by (user, seq); the state --
+        balance, games bought so far, coupon uses so far -- resets when the user
+        changes and carries across Arrow batches of the same partition. Money is
+        in integer cents, so the fold is exact.
+        """
+        import pandas as pd
+
+        current = object()
+        balance = 0
+        bought: set = set()
+        uses: dict = {}
+        for pdf in batches:
+            user = pdf["user_id"].to_numpy()
+            seq = pdf["seq"].to_numpy()
+            basket = pdf["basket"].to_numpy()
+            owned = pdf["owned"].to_numpy()
+            code_given = pdf["code_given"].to_numpy()
+            coupon = pdf["coupon_id"].to_numpy()
+            cutoff = pdf["cutoff"].to_numpy()
+            full = pdf["full_at_start"].to_numpy()
+            prior = pdf["prior_uses"].to_numpy()
+            limit = pdf["user_limit"].to_numpy()
+            opening = pdf["opening_cents"].to_numpy()
+            paid = pdf["paid_cents"].to_numpy()
+            reasons = []
+            balances = []
+            for i in range(len(pdf)):
+                if user[i] != current:
+                    current = user[i]
+                    balance = int(opening[i])
+                    bought = set()
+                    uses = {}
+                c = int(coupon[i])
+                games = [int(g) for g in basket[i]]
+                if owned[i] > 0 or any(g in bought for g in games):
+                    reason = "ALREADY_OWNED"
+                elif code_given[i] and (c < 0 or seq[i] > cutoff[i]):
+                    reason = "COUPON_NOT_FOUND"
+                elif c >= 0 and full[i]:
+                    reason = "COUPON_EXHAUSTED"
+                elif c >= 0 and prior[i] + uses.get(c, 0) >= limit[i]:
+                    reason = "COUPON_LIMIT"
+                elif balance < paid[i]:
+                    reason = "INSUFFICIENT_FUNDS"
+                else:
+                    reason = None
+                    balance -= int(paid[i])
+                    bought.update(games)
+                    if c >= 0:
+                        uses[c] = uses.get(c, 0) + 1
+                reasons.append(reason)
+                balances.append(balance if reason is None else None)
+            yield pd.DataFrame(
+                {"seq": seq, "reason": reasons, "balance_after_cents": pd.array(balances, dtype="Int64")}
+            )
+
+    return _fold_partition
 
 
 _NO_CUTOFF = 2**62
@@ -301,7 +307,7 @@ def settle_purchase_requests(requests: DataFrame, shop: Shop, max_rounds: int =
             .withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
             .repartition("user_id")
             .sortWithinPartitions("user_id", "seq")
-            .mapInPandas(_fold_partition, _FOLD_SCHEMA)
+            .mapInPandas(_fold_partition_function(), _FOLD_SCHEMA)
         ).checkpoint()
         accepted = folded.where(F.col("reason").isNull()).join(facts.select("seq", "coupon_id"), "seq").where(
             F.col("coupon_id").isNotNull()

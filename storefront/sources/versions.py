@@ -70,14 +70,29 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, versio
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest committed version number under ``root``."""
+    found = committed_folders(spark, root)
+    return found[-1][0] if found else None
+
+
+def committed_folders(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, folder) of every committed version under ``root``, in version order."""
     if not exists(spark, root):
-        return None
+        return []
     fs, p = _fs(spark, root)
-    best = None
+    out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if name.startswith("v="):
             v = int(name[2:])
-            if committed_attempt(spark, root, v) is not None and (best is None or v > best):
-                best = v
-    return best
+            folder = committed_attempt(spark, root, v)
+            if folder is not None:
+                out.append((v, folder))
+    return sorted(out)
+
+
+def read_committed(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+    """One table across every committed version under ``root`` (empty when none)."""
+    folders = [f"{folder}/{table}.parquet" for _, folder in committed_folders(spark, root)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
