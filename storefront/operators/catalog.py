@@ -325,3 +325,17 @@ SELECT upload_id, reason, CASE WHEN reason IS NULL THEN e END AS ext,
        CASE WHEN reason IS NULL THEN '/uploads/' || CAST(epoch_ms(uploaded_at) AS VARCHAR) || '.' || e END AS path
 FROM r
 """
+
+
+def asset_urls(games: DataFrame, users: DataFrame, base_url: str) -> DataFrame:
+    """Absolute URLs of every game image and user avatar."""
+    return games.select(F.lit("game").alias("kind"), "id", asset_url("images", base_url).alias("url")).unionByName(
+        users.select(F.lit("user").alias("kind"), "id", asset_url("avatar_url", base_url).alias("url"))
+    )
+
+
+def asset_urls_sql(base_url: str) -> str:
+    return (
+        f"SELECT 'game' AS kind, id, {S.asset_url('images', base_url)} AS url FROM games UNION ALL "
+        f"SELECT 'user', id, {S.asset_url('avatar_url', base_url)} FROM users"
+    )

@@ -408,3 +408,33 @@ SELECT g.id AS game_id, g.title, g.price, coalesce(g.category_name, '') AS categ
        CAST(CASE WHEN r.rank <= {top} AND r.purchases > 0 THEN r.rank END AS INTEGER) AS badge
 FROM games g JOIN r ON r.game_id = g.id
 """
+
+
+def order_periods(orders: DataFrame) -> DataFrame:
+    """Every day, month and year present in the orders, with its label and [start, end) bounds."""
+    from storefront.functions.periods import period_end, period_label, period_start
+
+    times = orders.select("created_at").where(F.col("created_at").isNotNull())
+    parts = []
+    for unit in ("day", "month", "year"):
+        parts.append(
+            times.select(period_start(unit, "created_at").alias("start")).distinct().select(
+                F.lit(unit).alias("period"), period_label(unit, "start").alias("label"), "start",
+                period_end(unit, "start").alias("end"),
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+ORDER_PERIODS_SQL = """
+WITH t AS (SELECT DISTINCT created_at FROM shop_orders WHERE created_at IS NOT NULL)
+SELECT DISTINCT 'day' AS period, strftime(date_trunc('day', created_at), '%Y-%m-%d') AS label,
+       CAST(date_trunc('day', created_at) AS TIMESTAMP) AS start,
+       CAST(date_trunc('day', created_at) + INTERVAL 1 DAY AS TIMESTAMP) AS "end" FROM t
+UNION
+SELECT DISTINCT 'month', strftime(date_trunc('month', created_at), '%Y-%m'), CAST(date_trunc('month', created_at) AS TIMESTAMP),
+       CAST(date_trunc('month', created_at) + INTERVAL 1 MONTH AS TIMESTAMP) FROM t
+UNION
+SELECT DISTINCT 'year', strftime(date_trunc('year', created_at), '%Y'), CAST(date_trunc('year', created_at) AS TIMESTAMP),
+       CAST(date_trunc('year', created_at) + INTERVAL 1 YEAR AS TIMESTAMP) FROM t
+"""

@@ -70,3 +70,10 @@ def image_manifest(spark: SparkSession, source: str) -> DataFrame:
 LIST_GAMES_SQL = G.list_games_sql(D.BASE_URL)
 SPLIT_CATEGORIES_SQL = G.SPLIT_CATEGORIES_SQL
 IMAGE_MANIFEST_SQL = G.IMAGE_MANIFEST_SQL
+
+
+def asset_url(spark: SparkSession, source: str) -> DataFrame:
+    return G.asset_urls(_games(spark, source), read_table(spark, source, "users"), D.BASE_URL)
+
+
+ASSET_URL_SQL = G.asset_urls_sql(D.BASE_URL)

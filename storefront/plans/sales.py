@@ -78,3 +78,10 @@ USER_LIBRARY_SQL = sales.USER_LIBRARY_SQL
 PRICE_DRIFT_SQL = sales.PRICE_DRIFT_SQL
 CATEGORY_SALES_SQL = sales.CATEGORY_SALES_SQL
 TOP_SELLERS_EVERY_MONTH_SQL = sales.TOP_SELLERS_EVERY_MONTH_SQL
+
+
+def period_bounds(spark: SparkSession, source: str) -> DataFrame:
+    return sales.order_periods(load_shop(spark, source).shop_orders)
+
+
+PERIOD_BOUNDS_SQL = sales.ORDER_PERIODS_SQL
