@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCKS = 4
+BLOCKS = 2
 TOP_SLICES = 16
 ALSO_BOUGHT = 10
 RECOMMENDATIONS = 10
@@ -31,7 +31,11 @@ def ownership(order_items: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def shared_owners(owned: DataFrame, blocks: int = BLOCKS) -> DataFrame:
-    """(game_id, other_game_id, shared) for every ordered pair of different games owned together."""
+    """(game_id, other_game_id, shared) for every ordered pair of different games owned together.
+
+    Co-ownership is symmetric, so only pairs with a < b are built and counted;
+    the mirrored half is added after aggregation.
+    """
     block = F.pmod(F.xxhash64("game_id"), F.lit(blocks))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     left = owned.select("user_id", "game_id", block.alias("_a"), others.alias("_b"))
@@ -39,8 +43,12 @@ def shared_owners(owned: DataFrame, blocks: int = BLOCKS) -> DataFrame:
         "user_id", F.col("game_id").alias("other_game_id"), others.alias("_a"),
         F.pmod(F.xxhash64("game_id"), F.lit(blocks)).alias("_b"),
     )
-    pairs = left.join(right, ["user_id", "_a", "_b"]).where(F.col("game_id") != F.col("other_game_id"))
-    return pairs.groupBy("game_id", "other_game_id").agg(F.count(F.lit(1)).cast("bigint").alias("shared"))
+    pairs = left.join(right, ["user_id", "_a", "_b"]).where(F.col("game_id") < F.col("other_game_id"))
+    half = pairs.groupBy("game_id", "other_game_id").agg(F.count(F.lit(1)).cast("bigint").alias("shared"))
+    mirrored = half.select(
+        F.col("other_game_id").alias("game_id"), F.col("game_id").alias("other_game_id"), "shared"
+    )
+    return half.unionByName(mirrored)
 
 
 def top_per_game(pairs: DataFrame, score: str, k: int, name: str = "rank") -> DataFrame:
