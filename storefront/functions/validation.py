@@ -53,11 +53,11 @@ def parse_price(price) -> Column:
 def valid_date(text) -> Column:
     """True when the trimmed text is a real calendar date written YYYY-MM-DD."""
     t = trim_ws(text)
-    return t.rlike(DATE_PATTERN) & F.try_to_date(t, F.lit("yyyy-MM-dd")).isNotNull()
+    return t.rlike(DATE_PATTERN) & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
 
 
 def parse_date(text) -> Column:
-    return F.try_to_date(trim_ws(text), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(trim_ws(text), "yyyy-MM-dd")
 
 
 def bad_title(title) -> Column:
