@@ -10,10 +10,12 @@ with the data, so positions are computed the way a distributed sort works:
    and turn the counts into running offsets;
 4. position = offset of the partition + local row number.
 
-Both branches read the same range exchange (Spark reuses an identical
-exchange within a query), so partition numbers agree between them. Only the
-key columns go through this staging; the ranked keys are then joined back to
-the full rows on the unique key.
+The input is first written once as a reliable checkpoint (into the session's
+shared checkpoint folder). That computes an upstream aggregation exactly
+once for every branch, survives lost executors, and makes the range
+partitioner's sampling read stable files, so both branches number
+partitions identically. Wide inputs (a base table rather than an aggregate)
+checkpoint only their key and sort columns, and the ranks are joined back.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefront.session import ensure_checkpoint_dir
+
 
 def positions(
     df: DataFrame,
@@ -32,6 +36,7 @@ def positions(
     group: Sequence[str] = (),
     total: str | None = None,
     partitions: int | None = None,
+    carry_all: bool = True,
 ) -> DataFrame:
     """Add a 1-based position by ``order`` over the whole frame, or within ``group``.
 
@@ -40,7 +45,9 @@ def positions(
     never tie and are deterministic. ``group`` columns must have low
     cardinality (periods, not users): the offsets table holds one row per
     partition and group and is broadcast. When ``total`` is given, the group's
-    row count is added under that name.
+    row count is added under that name. ``carry_all`` checkpoints every column
+    (for narrow aggregated inputs); otherwise only the key and sort columns are
+    checkpointed and the ranks joined back to ``df``.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -49,8 +56,10 @@ def positions(
     sort_exprs = [F.col(g).asc() for g in group] + [
         F.col(c).asc() if ascending else F.col(c).desc() for c, ascending in order
     ]
+    ensure_checkpoint_dir(spark)
+    source = (df if carry_all else df.select(*needed)).checkpoint()
     staged = (
-        df.select(*needed)
+        source.select(*needed)
         .repartitionByRange(n, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_part", F.spark_partition_id())
@@ -72,4 +81,4 @@ def positions(
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias(name),
         *([F.col("_total").cast("bigint").alias(total)] if total else []),
     )
-    return df.join(ranked, needed)
+    return (source if carry_all else df).join(ranked, needed)

@@ -39,7 +39,7 @@ MAX_IMAGE_BYTES = 2 * 1024 * 1024
 
 def list_games(games: DataFrame, base_url: str) -> DataFrame:
     """The whole catalog with image URLs, numbered newest created first (then id descending)."""
-    listed = positions(games, ["id"], [("created_at", False), ("id", False)])
+    listed = positions(games, ["id"], [("created_at", False), ("id", False)], carry_all=False)
     return listed.select(
         "id", "title", "price", "category_name", asset_url("images", base_url).alias("image_url"),
         "release_date", "created_at", F.col("position").cast("bigint").alias("position"),

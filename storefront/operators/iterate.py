@@ -6,23 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_ROUNDS = 64
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Reliable checkpoints go to the shared folder the session names in spark.checkpoint.dir.
+from storefront.session import ensure_checkpoint_dir
 
-    The folder must be visible to every executor (a distributed file system on
-    a cluster); a session that names none is an error rather than a silent
-    fall-back to a machine-local folder.
-    """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(configured)
+MAX_ROUNDS = 64
 
 
 def iterate_until_stable(

@@ -24,7 +24,8 @@ from storefront.functions.money import amount_paid, discount_amount, money, zero
 from storefront.functions.text import coupon_code_key, trim_ws
 from storefront.functions.validation import first_failure
 from storefront.operators.coupons import quota_cutoffs, user_limit
-from storefront.operators.iterate import ensure_checkpoint_dir, MAX_ROUNDS
+from storefront.operators.iterate import MAX_ROUNDS
+from storefront.session import ensure_checkpoint_dir
 from storefront.operators.joins import salted_join
 from storefront.sources.tables import Shop, distinct_orders
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from storefront import schemas
-from storefront.operators.iterate import ensure_checkpoint_dir
+from storefront.session import ensure_checkpoint_dir
 
 
 def table_glob(source: str, name: str) -> str:
