@@ -162,31 +162,40 @@ def merge_order_exports(*exports: DataFrame) -> DataFrame:
 
 
 def snapshot_report(spark, tables: dict) -> DataFrame:
-    """Per table: rows read, distinct rows, bad rows (null id) and ids shared by several distinct rows."""
+    """Per table: rows read, distinct rows, bad rows (null id) and ids shared by several distinct rows.
+
+    Each metric is a one-row global aggregate; the rows are unioned and folded
+    per table, so the report needs no join.
+    """
+    none = F.lit(None).cast("bigint")
     parts = []
     for name, df in tables.items():
         distinct = df.distinct()
         key = F.lit(name).alias("table_name")
-        counts = df.agg(F.count(F.lit(1)).alias("rows")).select(key, "rows")
-        dist = distinct.agg(
-            F.count(F.lit(1)).alias("distinct_rows"),
-            F.sum(F.when(F.col("id").isNull(), 1).otherwise(0)).alias("bad_rows"),
-        ).select(key, "distinct_rows", "bad_rows")
-        dups = (
-            distinct.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).groupBy(key).agg(F.count(F.lit(1)).alias("duplicate_ids"))
-        )
-        parts.append(
-            counts.join(dist, "table_name", "left").join(dups, "table_name", "left").select(
-                "table_name", F.col("rows").cast("bigint"), F.col("distinct_rows").cast("bigint"),
-                F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
-                F.coalesce("duplicate_ids", F.lit(0)).cast("bigint").alias("duplicate_ids"),
-            )
-        )
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
+            key, "rows", none.alias("distinct_rows"), none.alias("bad_rows"), none.alias("duplicate_ids")))
+        parts.append(distinct.agg(
+            F.count(F.lit(1)).alias("distinct_rows"), F.sum(F.when(F.col("id").isNull(), 1).otherwise(0)).alias("bad_rows")
+        ).select(key, none.alias("rows"), "distinct_rows", "bad_rows", none.alias("duplicate_ids")))
+        shared = distinct.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        parts.append(shared.agg(F.count(F.lit(1)).alias("duplicate_ids")).select(
+            key, none.alias("rows"), none.alias("distinct_rows"), none.alias("bad_rows"), "duplicate_ids"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("table_name").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "distinct_rows", "bad_rows", "duplicate_ids")]
+    )
+
+
+LOAD_SHOP_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE id IS NULL) AS BIGINT) AS bad_rows, "
+    f"CAST((SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t}) WHERE id IS NOT NULL "
+    f"GROUP BY id HAVING count(*) > 1)) AS BIGINT) AS duplicate_ids"
+    for t in ("users", "games", "shop_orders", "order_items", "wallet_ledger", "discount_codes", "cart_items")
+)
 
 
 DAILY_SALES_SERIES_SQL = """

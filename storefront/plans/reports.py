@@ -65,3 +65,4 @@ FIRST_PURCHASE_COHORTS_SQL = R.FIRST_PURCHASE_COHORTS_SQL
 ORDER_TOTAL_CHECK_SQL = R.ORDER_TOTAL_CHECK_SQL
 ORPHAN_ROWS_SQL = R.ORPHAN_ROWS_SQL
 MERGE_ORDER_EXPORT_SQL = R.MERGE_ORDER_EXPORT_SQL
+LOAD_SHOP_SNAPSHOT_SQL = R.LOAD_SHOP_SNAPSHOT_SQL
