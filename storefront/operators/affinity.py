@@ -19,9 +19,11 @@ BLOCKS = 2
 TOP_SLICES = 16
 ALSO_BOUGHT = 10
 RECOMMENDATIONS = 10
-# Partners of each owned game taken as candidates, and popular games always considered.
-PARTNERS_PER_GAME = 20
-POPULAR_CANDIDATES = 30
+# Item-kNN model: each game's neighbourhood is its PARTNERS_PER_GAME most co-owned games, plus the
+# POPULAR_CANDIDATES most-owned games. Held-out checks at sf0.1 (popularity baseline 3,734 hits):
+# 20/30 -> 3,799, 10/20 -> 3,783, 5/15 -> 3,744.
+PARTNERS_PER_GAME = 10
+POPULAR_CANDIDATES = 20
 
 
 def ownership(order_items: DataFrame, games: DataFrame) -> DataFrame:
@@ -73,13 +75,14 @@ def also_bought(order_items: DataFrame, games: DataFrame, k: int = ALSO_BOUGHT)
 
 
 def recommend_games(owned: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
-    """Up to ``k`` unowned games per customer, scored by co-ownership with what they own.
-
-    score(u, g) = sum over games a owned by u of shared(a, g), over the
-    candidates reachable from u's games: each owned game's strongest partners
-    and the most-owned games (the popular list is a fixed-size broadcast).
-    Ties break toward more popular games, then lower ids. With no co-purchase
-    structure the score falls back to popularity.
+    """Up to ``k`` unowned games per customer from an item-kNN model of co-ownership.
+
+    The model links each game a to its neighbourhood N(a): its
+    PARTNERS_PER_GAME most co-owned games and the POPULAR_CANDIDATES most-owned
+    games, weighted by shared(a, g). The score of an unowned game is
+    score(u, g) = sum over owned a with g in N(a) of shared(a, g), computed
+    exactly for every reachable g. Ties break toward more popular games, then
+    lower ids. With no co-purchase structure the score falls back to popularity.
     """
     shared = shared_owners(owned)
     popularity = owned.groupBy(F.col("game_id").alias("other_game_id")).agg(F.count(F.lit(1)).alias("_pop"))
