@@ -181,20 +181,19 @@ def game_detail(games: DataFrame, order_items: DataFrame, base_url: str, top: in
     )
 
 
-def owned_games(shop: Shop) -> DataFrame:
-    """(user_id, game_id, last_purchased_at, orders): ownership taken from the order's buyer."""
+def owned_games(shop: Shop, count_orders: bool = False) -> DataFrame:
+    """(user_id, game_id, last_purchased_at[, orders]): ownership taken from the order's buyer."""
     times = order_times(shop)
     items = shop.order_items.select("order_id", "game_id")
-    return (
-        items.join(times, "order_id")
-        .groupBy(F.col("buyer_id").alias("user_id"), "game_id")
-        .agg(F.max("sold_at").alias("last_purchased_at"), F.count_distinct("order_id").alias("orders"))
-    )
+    aggs = [F.max("sold_at").alias("last_purchased_at")]
+    if count_orders:
+        aggs.append(F.count_distinct("order_id").alias("orders"))
+    return items.join(times, "order_id").groupBy(F.col("buyer_id").alias("user_id"), "game_id").agg(*aggs)
 
 
 def last_purchases(shop: Shop) -> DataFrame:
     """Latest order time and number of distinct orders per (buyer, game)."""
-    return owned_games(shop).select(
+    return owned_games(shop, count_orders=True).select(
         "user_id", "game_id", "last_purchased_at", F.col("orders").cast("bigint").alias("orders")
     )
 
