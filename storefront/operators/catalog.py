@@ -339,3 +339,19 @@ def asset_urls_sql(base_url: str) -> str:
         f"SELECT 'game' AS kind, id, {S.asset_url('images', base_url)} AS url FROM games UNION ALL "
         f"SELECT 'user', id, {S.asset_url('avatar_url', base_url)} FROM users"
     )
+
+
+def search_games_sql(title, categories_json_list) -> str:
+    """Reference SQL of search_games for a title and an already parsed category list."""
+    needle = python_trim(title or "").replace("\\", "\\\\").replace("'", "''")
+    title_filter = f"lower(title) LIKE lower('%{needle}%') ESCAPE '\\'" if needle else "TRUE"
+    wanted = ", ".join("'" + c.lower().replace("'", "''") + "'" for c in categories_json_list)
+    cats = (
+        f"list_has_any(list_transform({S.split_categories('category_name')}, lambda x: lower(x)), [{wanted}])"
+        if categories_json_list else "TRUE"
+    )
+    return f"""
+SELECT id, title, price, category_name, images,
+       CAST(row_number() OVER (ORDER BY id DESC) AS INTEGER) AS position
+FROM games WHERE {title_filter} AND {cats}
+"""

@@ -346,3 +346,15 @@ SELECT d.id AS coupon_id, CAST(d.remaining AS INTEGER) AS remaining, CAST(coales
        CAST(least(d.remaining, coalesce(g.requested, 0)) AS BIGINT) AS granted, CAST(g.cutoff AS BIGINT) AS cutoff_seq
 FROM d LEFT JOIN g ON g.coupon_id = d.id
 """
+
+
+def redeem_coupons_sql(since) -> str:
+    """Reference SQL of redeem_coupons for redemptions at or after ``since``."""
+    return f"""
+WITH o AS (SELECT DISTINCT id, discount_code_id FROM shop_orders
+           WHERE created_at >= TIMESTAMP '{since}' AND discount_code_id IS NOT NULL),
+u AS (SELECT discount_code_id AS id, count(*) AS n FROM o GROUP BY 1),
+j AS (SELECT d.*, coalesce(u.n, 0) AS n FROM discount_codes d LEFT JOIN u USING (id))
+SELECT id, code, total_quota, CAST(used_count + n AS INTEGER) AS used_count, is_active FROM j
+WHERE NOT (used_count < total_quota AND used_count + n >= total_quota)
+"""

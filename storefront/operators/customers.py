@@ -330,3 +330,10 @@ SELECT id, username, email, role,
        CAST(row_number() OVER (ORDER BY lower(username), id) AS INTEGER) AS position
 FROM users WHERE lower(username) LIKE lower('%{needle}%') ESCAPE '\\'
 """
+
+
+NORMALIZE_KEYS_SQL = f"""
+SELECT 'user' AS kind, id, {S.trim_ws('username')} AS name_key, lower({S.trim_ws('email')}) AS email_key FROM users
+UNION ALL
+SELECT 'coupon', id, nullif(upper({S.trim_ws('code')}), ''), CAST(NULL AS VARCHAR) FROM discount_codes
+"""

@@ -424,3 +424,12 @@ FROM n LEFT JOIN t ON t.seq = n.seq
 SHOP_TIME_SQL = """
 SELECT seq, ts + INTERVAL 7 HOUR AS local_ts, CAST(ts + INTERVAL 7 HOUR AS DATE) AS local_date FROM purchase_requests
 """
+
+LEDGER_NOTE_SQL = f"""
+WITH n AS ({NORMALIZE_BASKETS_SQL})
+SELECT n.seq, 'ซื้อ ' || CAST(len(n.basket) AS VARCHAR) || ' เกม' ||
+       CASE WHEN nullif(upper({S.trim_ws('p.coupon_code')}), '') IS NOT NULL
+            THEN ' (ใช้โค้ด ' || upper({S.trim_ws('p.coupon_code')}) || ')' ELSE '' END AS note
+FROM n JOIN purchase_requests p ON p.seq = n.seq
+WHERE len(n.basket) > 0
+"""

@@ -1,5 +1,7 @@
 """Catalog jobs: listings, search, category cleaning and admin maintenance."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import catalog as G
@@ -77,3 +79,4 @@ def asset_url(spark: SparkSession, source: str) -> DataFrame:
 
 
 ASSET_URL_SQL = G.asset_urls_sql(D.BASE_URL)
+SEARCH_GAMES_SQL = G.search_games_sql(D.GAME_SEARCH_TITLE, json.loads(D.GAME_SEARCH_CATEGORIES))

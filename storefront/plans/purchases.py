@@ -52,3 +52,4 @@ UNKNOWN_GAMES_SQL = P.UNKNOWN_GAMES_SQL
 ALREADY_OWNED_SQL = P.ALREADY_OWNED_SQL
 BASKET_TOTALS_SQL = P.BASKET_TOTALS_SQL
 SHOP_TIME_SQL = P.SHOP_TIME_SQL
+LEDGER_NOTE_SQL = P.LEDGER_NOTE_SQL

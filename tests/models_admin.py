@@ -305,3 +305,67 @@ def topups(source):
             balances[uid] += a
             out[seq] = (None, a, balances[uid], (note if note is not None else "เติมเงิน")[:255])
     return out
+
+
+def game_conflicts(source):
+    """{(seq, conflicting game id)} for add and patch commands."""
+    con = duck(source)
+    games = _games(con)
+    out = set()
+    for seq, action, gid, title, cats in con.execute(
+        "SELECT seq, action, game_id, title, categories FROM admin_commands WHERE action IN ('add_game', 'patch_game')"
+    ).fetchall():
+        parsed = parse_categories(cats)
+        target = games.get(gid) if action == "patch_game" else None
+        t = title if title is not None else (target["title"] if target else None)
+        tags = parsed if parsed is not None else (target["tags"] if target else None)
+        if t is None or tags is None:
+            continue
+        key = catalog_key(t, tags)
+        for other, g in games.items():
+            if catalog_key(g["title"], g["tags"]) == key and not (action == "patch_game" and other == gid):
+                out.add((seq, other))
+    return out
+
+
+def parsed_categories(source):
+    con = duck(source)
+    return {seq: parse_categories(c) for seq, c in con.execute(
+        "SELECT seq, categories FROM admin_commands WHERE categories IS NOT NULL").fetchall()}
+
+
+def user_changes(source):
+    con = duck(source)
+    out = {}
+    for seq, name, email, avatar in con.execute(
+        "SELECT seq, username, email, avatar_url FROM account_commands WHERE action = 'update'"
+    ).fetchall():
+        if name is None and email is None and avatar is None:
+            out[seq] = "NOTHING_TO_CHANGE"
+        elif name is not None and not 2 <= len(trim(name)) <= 50:
+            out[seq] = "BAD_USERNAME"
+        elif email is not None and not email_ok(email):
+            out[seq] = "BAD_EMAIL"
+        else:
+            out[seq] = None
+    return out
+
+
+def cart_adds(source):
+    """{(user_id, game_id): qty} after applying only the cart adds, judged against the snapshot."""
+    con = duck(source)
+    users = dict(con.execute("SELECT id, role FROM users").fetchall())
+    games = {r[0] for r in con.execute("SELECT id FROM games").fetchall()}
+    owned = set(con.execute("SELECT user_id, game_id FROM order_items").fetchall())
+    cart = {(u, g): q for u, g, q in con.execute("SELECT user_id, game_id, qty FROM cart_items").fetchall()}
+    for _, u, g in con.execute(
+        "SELECT DISTINCT seq, user_id, game_id FROM shopper_commands WHERE action = 'cart_add' ORDER BY seq"
+    ).fetchall():
+        if u in users and users[u] != "admin" and g is not None and g > 0 and g in games and (u, g) not in owned:
+            if (u, g) in cart:
+                q = cart[(u, g)]
+                if q is not None and q <= 99:
+                    cart[(u, g)] = min(99, q + 1)
+            else:
+                cart[(u, g)] = 1
+    return cart

@@ -67,3 +67,50 @@ def test_wallet_topups(spark, source):
     out = W.apply_wallet_topups(load_shop(spark, source).users, load_log(spark, source, "shopper_commands"))
     got = {r.seq: (r.reason, r.amount, r.balance_after, r.note) for r in out.collect()}
     assert got == M.topups(source)
+
+
+def test_game_conflicts(spark, source):
+    got = {(r.seq, r.conflicting_game_id) for r in
+           G.game_conflicts(load_log(spark, source, "admin_commands"), load_shop(spark, source).games).collect()}
+    assert got == M.game_conflicts(source)
+
+
+def test_parse_categories(spark, source):
+    got = {r.seq: r.categories for r in G.parsed_command_categories(load_log(spark, source, "admin_commands")).collect()}
+    assert got == M.parsed_categories(source)
+
+
+def test_validate_user_changes(spark, source):
+    assert _reasons(U.validate_user_changes(load_log(spark, source, "account_commands"))) == M.user_changes(source)
+
+
+def test_add_to_cart(spark, source):
+    from storefront.operators import carts as C
+
+    shop = load_shop(spark, source)
+    out = C.add_to_cart(load_log(spark, source, "shopper_commands"), shop.cart_items, shop.users, shop.games, shop.order_items)
+    rows = out.collect()
+    assert len({r.id for r in rows}) == len(rows)
+    assert {(r.user_id, r.game_id): r.qty for r in rows} == M.cart_adds(source)
+
+
+def test_purchase_funnel(spark, source):
+    import datetime as dt
+    from collections import defaultdict
+    from decimal import Decimal
+
+    from storefront.operators import purchases as P
+    from tests import models
+    from tests.oracle import duck
+
+    judged = models.purchases(source, serial=False)
+    ts = dict(duck(source).execute("SELECT seq, ts FROM purchase_requests").fetchall())
+    want = defaultdict(lambda: [0, Decimal("0.00")])
+    for seq, (reason, paid, _) in judged.items():
+        key = ((ts[seq] + dt.timedelta(hours=7)).date(), reason or "ACCEPTED")
+        want[key][0] += 1
+        if reason is None:
+            want[key][1] += paid
+    got = {(r.day, r.outcome): [r.requests, r.amount] for r in
+           P.purchase_funnel(load_log(spark, source, "purchase_requests"), load_shop(spark, source)).collect()}
+    assert got == dict(want)
