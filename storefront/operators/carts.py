@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
 from storefront.functions.money import money, zero_money
+from storefront.functions.ranking import positions
 from storefront.functions.urls import asset_url
 from storefront.functions.validation import first_failure
 from storefront.operators.joins import salted_join
@@ -40,12 +41,13 @@ def cart_lines(cart_items: DataFrame, games: DataFrame, base_url: str) -> DataFr
         cart_items.select(F.col("id").alias("cart_id"), "user_id", "game_id", "qty"), _catalog(games), "game_id",
         salt_from=["cart_id"],
     )
-    newest = Window.partitionBy("user_id").orderBy(F.desc("cart_id"))
-    return rows.select(
+    lines = rows.select(
         "cart_id", "user_id", "game_id", effective_qty(F.col("qty")).cast("int").alias("qty"), "title", "price",
         asset_url("images", base_url).alias("image_url"), "category_name", "description", "release_date",
-        F.row_number().over(newest).cast("int").alias("position"),
     )
+    return positions(
+        lines, ["cart_id"], [("cart_id", False)], "position", group=["user_id"], carry_all=False, small_groups=False
+    ).select(*lines.columns, "position")
 
 
 def cart_subtotals(cart_items: DataFrame, games: DataFrame, users: DataFrame) -> DataFrame:

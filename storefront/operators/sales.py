@@ -213,18 +213,12 @@ def user_library(shop: Shop) -> DataFrame:
     from storefront.operators.joins import salted_join
 
     rows = salted_join(owned, catalog, "game_id", salt_from=["user_id", "game_id"])
-    per_user = Window.partitionBy("user_id")
-    newest = per_user.orderBy(F.desc("purchased_at"), F.desc("game_id"))
-    return rows.select(
-        "user_id",
-        "game_id",
-        "title",
-        "price",
-        "category_name",
-        "purchased_at",
-        "revenue",
-        F.count(F.lit(1)).over(per_user).cast("bigint").alias("game_count"),
-        F.row_number().over(newest).cast("int").alias("position"),
+    numbered = positions(
+        rows, ["user_id", "game_id"], [("purchased_at", False), ("game_id", False)], "position",
+        group=["user_id"], total="game_count", small_groups=False,
+    )
+    return numbered.select(
+        "user_id", "game_id", "title", "price", "category_name", "purchased_at", "revenue", "game_count", "position"
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.baskets import topup_note
 from storefront.functions.money import money, round_cents, zero_money
+from storefront.functions.ranking import positions
 from storefront.functions.validation import first_failure
 from storefront.sources.tables import distinct_commands, distinct_ledger
 
@@ -22,12 +23,19 @@ def _oldest():
     return [F.asc("created_at"), F.asc("id")]
 
 
+def _newest_per_user(entries: DataFrame, key: str) -> DataFrame:
+    """Position per user by created_at then entry id, newest first, without gathering a user into one task."""
+    return positions(
+        entries, [key], [("created_at", False), (key, False)], "position", group=["user_id"],
+        carry_all=False, small_groups=False,
+    )
+
+
 def wallet_history(ledger: DataFrame) -> DataFrame:
     """Every distinct ledger entry with its 1-based position per user, newest first."""
     entries = distinct_ledger(ledger)
-    return entries.select(
-        "id", "user_id", "type", "amount", "balance_after", "note", "created_at",
-        F.row_number().over(Window.partitionBy("user_id").orderBy(*_newest())).cast("int").alias("position"),
+    return _newest_per_user(entries, "id").select(
+        "id", "user_id", "type", "amount", "balance_after", "note", "created_at", "position"
     )
 
 
@@ -37,12 +45,12 @@ def wallet_statement(users: DataFrame, ledger: DataFrame) -> DataFrame:
         "user_id", F.col("id").alias("entry_id"), "type", "amount", "balance_after", "note", "created_at"
     )
     people = users.select(F.col("id").alias("user_id"), "username", "email", "wallet_balance")
-    rows = people.join(entries, "user_id", "left")
-    newest = Window.partitionBy("user_id").orderBy(F.desc("created_at"), F.desc("entry_id"))
+    known = entries.join(people.select("user_id"), "user_id", "left_semi")
+    numbered = _newest_per_user(known, "entry_id")
+    rows = people.join(numbered, "user_id", "left")
     return rows.select(
         "user_id", "username", "email", "wallet_balance", "entry_id", "type", "amount", "balance_after", "note",
-        "created_at",
-        F.when(F.col("entry_id").isNotNull(), F.row_number().over(newest)).cast("int").alias("position"),
+        "created_at", "position",
     )
 
 
