@@ -9,7 +9,7 @@ it count, so no per-row loop is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
@@ -17,7 +17,7 @@ from storefront.functions.money import money, zero_money
 from storefront.functions.ranking import positions
 from storefront.functions.urls import asset_url
 from storefront.functions.validation import first_failure
-from storefront.operators.joins import salted_join
+from storefront.operators.joins import salted_join, with_group_stats
 from storefront.sources.tables import distinct_commands
 
 MAX_QTY = 99
@@ -153,8 +153,8 @@ def remove_from_cart(commands: DataFrame, cart_items: DataFrame) -> DataFrame:
     stored = cart_items.select("user_id", "game_id", F.lit(True).alias("_row"))
     j = removes.join(stored, ["user_id", "game_id"], "left")
     bad = F.col("game_id").isNull() | (F.col("game_id") <= 0)
-    first = F.min(F.when(~bad & F.col("_row").isNotNull(), F.col("seq"))).over(Window.partitionBy("user_id", "game_id"))
-    reason = F.when(bad, "BAD_ID").when(F.col("_row").isNull() | (F.col("seq") != first), "NOT_IN_CART")
+    j = with_group_stats(j, ["user_id", "game_id"], F.min(F.when(~bad & F.col("_row").isNotNull(), F.col("seq"))).alias("_first"))
+    reason = F.when(bad, "BAD_ID").when(F.col("_row").isNull() | ~F.col("seq").eqNullSafe(F.col("_first")), "NOT_IN_CART")
     return j.select("seq", "user_id", "game_id", reason.alias("reason"))
 
 
@@ -167,9 +167,10 @@ def clear_carts(commands: DataFrame, cart_items: DataFrame) -> DataFrame:
     """Judge checkouts: the first checkout of a user with rows removes them all; others are CART_EMPTY."""
     checkouts = distinct_commands(commands.where(F.col("action") == "checkout")).select("seq", "user_id")
     sizes = cart_items.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows"))
-    j = checkouts.join(sizes, "user_id", "left")
-    first = F.min(F.when(F.col("_rows").isNotNull(), F.col("seq"))).over(Window.partitionBy("user_id"))
-    ok = F.col("_rows").isNotNull() & (F.col("seq") == first)
+    j = with_group_stats(
+        checkouts.join(sizes, "user_id", "left"), ["user_id"], F.min(F.when(F.col("_rows").isNotNull(), F.col("seq"))).alias("_first")
+    )
+    ok = F.col("_rows").isNotNull() & F.col("seq").eqNullSafe(F.col("_first"))
     return j.select(
         "seq", "user_id", F.when(~ok, F.lit("CART_EMPTY")).alias("reason"),
         F.when(ok, F.col("_rows")).otherwise(F.lit(0)).cast("bigint").alias("removed"),

@@ -8,7 +8,7 @@ of the table; nothing is updated in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
@@ -22,6 +22,7 @@ from storefront.functions.clock import epoch_millis, shop_date
 from storefront.functions.ranking import positions
 from storefront.functions.text import is_blank, like_contains, python_trim, trim_ws
 from storefront.functions.urls import asset_url
+from storefront.operators.joins import with_group_stats
 from storefront.functions.validation import (
     bad_title,
     category_failure,
@@ -76,11 +77,8 @@ def catalog_duplicates(games: DataFrame) -> DataFrame:
     """Games whose natural key (ignoring case) is shared with another game."""
     t, c = catalog_key("title", "category_name")
     keyed = games.select(F.col("id").alias("game_id"), t.alias("_t"), c.alias("_c"))
-    group = Window.partitionBy("_t", "_c")
     return (
-        keyed.select(
-            "game_id", F.count(F.lit(1)).over(group).alias("group_size"), F.min("game_id").over(group).alias("first_id")
-        )
+        with_group_stats(keyed, ["_t", "_c"], F.count(F.lit(1)).alias("group_size"), F.min("game_id").alias("first_id"))
         .where(F.col("group_size") > 1)
         .select("game_id", F.col("group_size").cast("bigint"), "first_id")
     )
@@ -152,12 +150,12 @@ def ingest_game_submissions(commands: DataFrame, games: DataFrame) -> DataFrame:
     t, c = catalog_key("title", "category_name")
     existing = games.select(t.alias("_t"), c.alias("_c")).distinct().withColumn("_exists", F.lit(True))
     j = adds.join(existing, ["_t", "_c"], "left")
-    first = F.min(F.when(F.col("_fail").isNull() & F.col("_exists").isNull(), F.col("seq"))).over(
-        Window.partitionBy("_t", "_c")
+    j = with_group_stats(
+        j, ["_t", "_c"], F.min(F.when(F.col("_fail").isNull() & F.col("_exists").isNull(), F.col("seq"))).alias("_first")
     )
     reason = F.coalesce(
         F.col("_fail"),
-        F.when(F.col("_exists").isNotNull() | (F.col("seq") != first), F.lit("DUPLICATE")),
+        F.when(F.col("_exists").isNotNull() | ~F.col("seq").eqNullSafe(F.col("_first")), F.lit("DUPLICATE")),
     )
     j = j.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -193,8 +191,8 @@ def patch_games(commands: DataFrame, games: DataFrame) -> DataFrame:
     merged natural key must not equal another game's.
     """
     patches = commands.where(F.col("action") == "patch_game").withColumn("_parsed", parse_categories("categories"))
-    rank = F.row_number().over(Window.partitionBy("game_id").orderBy("seq"))
-    patches = patches.withColumn("_dup", F.col("game_id").isNotNull() & (rank > 1))
+    patches = with_group_stats(patches, ["game_id"], F.min("seq").alias("_first"))
+    patches = patches.withColumn("_dup", F.col("game_id").isNotNull() & (F.col("seq") != F.col("_first"))).drop("_first")
     current = games.select(
         F.col("id").alias("game_id"), F.col("title").alias("_old_title"), F.col("price").alias("_old_price"),
         F.col("category_name").alias("_old_cats"), F.col("images").alias("_old_images"),
@@ -263,9 +261,10 @@ def delete_games(commands: DataFrame, games: DataFrame) -> DataFrame:
     """Judge hard deletes: UNKNOWN_GAME for null, unknown or already-deleted ids."""
     deletes = commands.where(F.col("action") == "delete_game").select("seq", "game_id")
     known = games.select(F.col("id").alias("game_id"), F.lit(True).alias("_known"))
-    first = F.row_number().over(Window.partitionBy("game_id").orderBy("seq"))
-    j = deletes.join(known, "game_id", "left")
-    reason = F.when(F.col("game_id").isNull() | F.col("_known").isNull() | (first > 1), F.lit("UNKNOWN_GAME"))
+    j = with_group_stats(deletes.join(known, "game_id", "left"), ["game_id"], F.min("seq").alias("_first"))
+    reason = F.when(
+        F.col("game_id").isNull() | F.col("_known").isNull() | (F.col("seq") != F.col("_first")), F.lit("UNKNOWN_GAME")
+    )
     return j.select("seq", "game_id", reason.alias("reason"))
 
 

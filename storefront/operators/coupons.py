@@ -6,7 +6,7 @@ one dimension that is broadcast to the fact-sized sides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
@@ -14,6 +14,7 @@ from storefront.functions.money import amount_paid, clamp_percent, discount_amou
 from storefront.functions.ranking import positions
 from storefront.functions.text import is_blank, trim_ws
 from storefront.functions.validation import first_failure
+from storefront.operators.joins import with_group_stats
 from storefront.sources.tables import distinct_commands, distinct_orders
 
 
@@ -139,9 +140,9 @@ def create_coupons(commands: DataFrame, coupons: DataFrame) -> DataFrame:
     existing = coupons.select(F.lower("code").alias("_code")).distinct().withColumn("_exists", F.lit(True))
     j = creates.join(F.broadcast(existing), "_code", "left")
     missing = _missing_coupon_fields()
-    first = F.min(F.when(~missing & F.col("_exists").isNull(), F.col("seq"))).over(Window.partitionBy("_code"))
+    j = with_group_stats(j, ["_code"], F.min(F.when(~missing & F.col("_exists").isNull(), F.col("seq"))).alias("_first"))
     reason = F.when(missing, "MISSING_FIELDS").when(
-        F.col("_exists").isNotNull() | (F.col("seq") != first), "DUPLICATE"
+        F.col("_exists").isNotNull() | ~F.col("seq").eqNullSafe(F.col("_first")), "DUPLICATE"
     )
     j = j.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -168,8 +169,8 @@ def append_coupons(coupons: DataFrame, outcomes: DataFrame) -> DataFrame:
 def update_coupons(commands: DataFrame, coupons: DataFrame) -> DataFrame:
     """Judge coupon updates; accepted rows replace code, type, value and quota and keep uses and flag."""
     updates = commands.where(F.col("action") == "update_coupon")
-    rank = F.row_number().over(Window.partitionBy("coupon_id").orderBy("seq"))
-    updates = updates.withColumn("_dup", F.col("coupon_id").isNotNull() & (rank > 1))
+    updates = with_group_stats(updates, ["coupon_id"], F.min("seq").alias("_first"))
+    updates = updates.withColumn("_dup", F.col("coupon_id").isNotNull() & (F.col("seq") != F.col("_first"))).drop("_first")
     current = coupons.select(
         F.col("id").alias("coupon_id"), F.col("used_count").alias("_uses"), F.col("is_active").alias("_active"),
         F.lit(True).alias("_known"),
@@ -220,9 +221,10 @@ def delete_coupons(commands: DataFrame, coupons: DataFrame) -> DataFrame:
     """Judge hard deletes: UNKNOWN_COUPON for null, unknown or already-deleted ids."""
     deletes = commands.where(F.col("action") == "delete_coupon").select("seq", "coupon_id")
     known = coupons.select(F.col("id").alias("coupon_id"), F.lit(True).alias("_known"))
-    first = F.row_number().over(Window.partitionBy("coupon_id").orderBy("seq"))
-    j = deletes.join(F.broadcast(known), "coupon_id", "left")
-    reason = F.when(F.col("coupon_id").isNull() | F.col("_known").isNull() | (first > 1), F.lit("UNKNOWN_COUPON"))
+    j = with_group_stats(deletes.join(F.broadcast(known), "coupon_id", "left"), ["coupon_id"], F.min("seq").alias("_first"))
+    reason = F.when(
+        F.col("coupon_id").isNull() | F.col("_known").isNull() | (F.col("seq") != F.col("_first")), F.lit("UNKNOWN_COUPON")
+    )
     return j.select("seq", "coupon_id", reason.alias("reason"))
 
 

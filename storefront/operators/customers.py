@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
@@ -20,6 +20,7 @@ from storefront.functions.text import (
 from storefront.functions.urls import asset_url
 from storefront.functions.validation import email_well_formed, first_failure, username_in_range
 from storefront.operators.iterate import iterate_until_stable
+from storefront.operators.joins import with_group_stats
 
 
 def user_directory(users: DataFrame, base_url: str) -> DataFrame:
@@ -74,12 +75,9 @@ def search_users(users: DataFrame, text: str) -> DataFrame:
 def duplicate_accounts(users: DataFrame) -> DataFrame:
     """Users whose email, trimmed and lower-cased, is shared with another user."""
     keyed = users.select(F.col("id").alias("user_id"), email_key("email").alias("email_key"))
-    group = Window.partitionBy("email_key")
     return (
-        keyed.select(
-            "user_id", "email_key",
-            F.count(F.lit(1)).over(group).alias("group_size"),
-            F.min("user_id").over(group).alias("first_id"),
+        with_group_stats(
+            keyed, ["email_key"], F.count(F.lit(1)).alias("group_size"), F.min("user_id").alias("first_id")
         )
         .where(F.col("group_size") > 1)
         .select("user_id", "email_key", F.col("group_size").cast("bigint"), "first_id")
@@ -181,24 +179,26 @@ def _accept_first_on_both_keys(candidates: DataFrame) -> DataFrame:
     state = candidates.withColumn("_state", F.lit("open"))
 
     def step(df: DataFrame) -> DataFrame:
-        open_ = F.col("_state") == "open"
-        by_name = Window.partitionBy("_name")
-        by_email = Window.partitionBy("email")
-        first_name = F.min(F.when(open_, F.col("seq"))).over(by_name)
-        first_email = F.min(F.when(open_, F.col("seq"))).over(by_email)
-        marked = df.withColumn(
+        open_seq = F.when(F.col("_state") == "open", F.col("seq"))
+        marked = with_group_stats(df, ["_name"], F.min(open_seq).alias("_first_name"))
+        marked = with_group_stats(marked, ["email"], F.min(open_seq).alias("_first_email"))
+        marked = marked.withColumn(
             "_state",
-            F.when(open_ & (F.col("seq") == first_name) & (F.col("seq") == first_email), "new").otherwise(F.col("_state")),
-        )
-        new_ = F.col("_state") == "new"
-        name_won = F.max(new_.cast("int")).over(by_name) == 1
-        email_won = F.max(new_.cast("int")).over(by_email) == 1
+            F.when(
+                (F.col("_state") == "open") & (F.col("seq") == F.col("_first_name")) & (F.col("seq") == F.col("_first_email")),
+                "new",
+            ).otherwise(F.col("_state")),
+        ).drop("_first_name", "_first_email")
+        is_new = (F.col("_state") == "new").cast("int")
+        marked = with_group_stats(marked, ["_name"], F.max(is_new).alias("_name_won"))
+        marked = with_group_stats(marked, ["email"], F.max(is_new).alias("_email_won"))
+        won = (F.col("_name_won") == 1) | (F.col("_email_won") == 1)
         return marked.withColumn(
             "_state",
-            F.when(new_, "accepted").when((F.col("_state") == "open") & (name_won | email_won), "rejected").otherwise(
-                F.col("_state")
-            ),
-        )
+            F.when(F.col("_state") == "new", "accepted")
+            .when((F.col("_state") == "open") & won, "rejected")
+            .otherwise(F.col("_state")),
+        ).drop("_name_won", "_email_won")
 
     settled = iterate_until_stable(spark, state, step, lambda df: df.where(F.col("_state") == "open").isEmpty())
     return settled.where(F.col("_state") == "accepted").select("seq", "_name", "email")
@@ -211,8 +211,8 @@ def patch_users(users: DataFrame, commands: DataFrame) -> DataFrame:
     New names and emails must not belong to another user of the snapshot.
     """
     updates = commands.where(F.col("action") == "update").select("seq", "user_id", "username", "email", "avatar_url")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("seq"))
-    updates = updates.withColumn("_dup", F.when(F.col("user_id").isNotNull() & (rank > 1), True).otherwise(False))
+    updates = with_group_stats(updates, ["user_id"], F.min("seq").alias("_first"))
+    updates = updates.withColumn("_dup", F.col("user_id").isNotNull() & (F.col("seq") != F.col("_first"))).drop("_first")
     current = users.select(
         F.col("id").alias("user_id"), F.col("username").alias("_old_name"), F.col("email").alias("_old_email"),
         F.col("avatar_url").alias("_old_avatar"), F.lit(True).alias("_known"),

@@ -38,3 +38,20 @@ def salted_join(
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salts)))
     spread = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(spread, [on, "_salt"], how).drop("_salt")
+
+
+def with_group_stats(df: DataFrame, keys: Sequence[str], *aggs) -> DataFrame:
+    """Attach per-key aggregates (``aggs``, named Columns) to every row of ``df``.
+
+    The aggregate is a groupBy, which combines map-side, joined back on the
+    key with null-safe equality (null keys form one group, as in a window).
+    Unlike a window partitioned by the key, a hot key's rows are not sorted in
+    one task, and adaptive execution can split a skewed key in the join.
+    """
+    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
+    stats = df.groupBy(*renamed).agg(*aggs)
+    condition = None
+    for i, k in enumerate(keys):
+        term = F.col(k).eqNullSafe(F.col(f"_key{i}"))
+        condition = term if condition is None else condition & term
+    return df.join(stats, condition, "left").drop(*[f"_key{i}" for i in range(len(keys))])
