@@ -37,20 +37,21 @@ def positions(
     total: str | None = None,
     partitions: int | None = None,
     carry_all: bool = True,
-    small_groups: bool = True,
 ) -> DataFrame:
     """Add a 1-based position by ``order`` over the whole frame, or within ``group``.
 
     ``order`` is a list of ``(column, ascending)`` pairs. ``key`` must identify
     a row uniquely and ``order`` must end with a unique tie-break, so positions
-    never tie and are deterministic. ``group`` columns must have low
-    cardinality (periods, not users): the offsets table holds one row per
-    partition and group and is broadcast. When ``total`` is given, the group's
-    row count is added under that name. ``carry_all`` checkpoints every column
+    never tie and are deterministic. When ``total`` is given, the group's row
+    count is added under that name. ``carry_all`` checkpoints every column
     (for narrow aggregated inputs); otherwise only the key and sort columns are
-    checkpointed and the ranks joined back to ``df``. With ``small_groups``
-    false (groups such as users), the offsets table has about one row per
-    group and is joined by shuffle instead of broadcast; a group with very
+    checkpointed and the ranks joined back to ``df``.
+
+    The offsets table has one row per partition and group. Without ``group``
+    that is at most one row per range partition, a proven bound, so it is
+    broadcast. With ``group`` (months, coupons, users) it grows with the
+    groups, so it is joined without a hint and the planner picks a broadcast
+    only while it measures under the broadcast threshold. A group with very
     many rows is still spread over several range partitions.
     """
     spark = df.sparkSession
@@ -80,7 +81,7 @@ def positions(
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
         F.sum("_n").over(Window.partitionBy(*group)).alias("_total"),
     )
-    ranked = staged.join(F.broadcast(offsets) if small_groups else offsets, ["_part", *group]).select(
+    ranked = staged.join(offsets if group else F.broadcast(offsets), ["_part", *group]).select(
         *needed,
         (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("int").alias(name),
         *([F.col("_total").cast("bigint").alias(total)] if total else []),

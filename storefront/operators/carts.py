@@ -46,7 +46,7 @@ def cart_lines(cart_items: DataFrame, games: DataFrame, base_url: str) -> DataFr
         asset_url("images", base_url).alias("image_url"), "category_name", "description", "release_date",
     )
     return positions(
-        lines, ["cart_id"], [("cart_id", False)], "position", group=["user_id"], carry_all=False, small_groups=False
+        lines, ["cart_id"], [("cart_id", False)], "position", group=["user_id"], carry_all=False
     ).select(*lines.columns, "position")
 
 

@@ -1,7 +1,9 @@
 """Coupons: listings, checks, usage, quota cutoffs and admin maintenance.
 
-The coupon table never grows with the data (a few hundred codes), so it is the
-one dimension that is broadcast to the fact-sized sides.
+The coupon table is small next to orders, but nothing bounds it, so its joins
+carry no broadcast hint: the planner broadcasts it only while its size is under
+``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution checks the size
+measured at run time again) and uses a shuffle join beyond that.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ def coupon_conflicts(commands: DataFrame, coupons: DataFrame) -> DataFrame:
         "seq", "action", F.col("coupon_id").alias("_target"), F.lower("code").alias("_code")
     )
     codes = coupons.select(F.col("id").alias("coupon_id"), F.lower("code").alias("_code"))
-    j = cmds.join(F.broadcast(codes), "_code")
+    j = cmds.join(codes, "_code")
     own = (F.col("action") == "update_coupon") & F.col("_target").eqNullSafe(F.col("coupon_id"))
     return j.where(~own).select("seq", "coupon_id")
 
@@ -61,7 +63,7 @@ def coupon_eligibility(commands: DataFrame, coupons: DataFrame, orders: DataFram
     active = coupons.where(F.col("is_active")).select(
         F.col("id").alias("coupon_id"), F.lower("code").alias("_code"), "used_count", "total_quota"
     )
-    j = checks.withColumn("_code", F.lower("coupon_code")).join(F.broadcast(active), "_code", "left")
+    j = checks.withColumn("_code", F.lower("coupon_code")).join(active, "_code", "left")
     used = (
         orders.where(F.col("discount_code_id").isNotNull())
         .select("user_id", F.col("discount_code_id").alias("coupon_id"))
@@ -92,7 +94,7 @@ def coupon_usage(orders: DataFrame, coupons: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("uses"))
     )
     limits = coupons.select(F.col("id").alias("coupon_id"), user_limit(F.col("per_user_limit")).alias("user_limit"))
-    j = uses.join(F.broadcast(limits), "coupon_id", "left")
+    j = uses.join(limits, "coupon_id", "left")
     return j.select(
         "user_id", "coupon_id", F.col("uses").cast("bigint"), F.col("user_limit").cast("int"),
         F.when(F.col("user_limit").isNotNull(), F.col("uses") >= F.col("user_limit")).alias("limit_reached"),
@@ -103,7 +105,7 @@ def redemption_requests(requests: DataFrame, coupons: DataFrame) -> DataFrame:
     """(seq, coupon_id) of purchase requests naming an existing coupon (trimmed, ignoring case)."""
     codes = coupons.select(F.col("id").alias("coupon_id"), F.lower(trim_ws("code")).alias("_code"))
     named = requests.where(~is_blank("coupon_code")).select("seq", F.lower(trim_ws("coupon_code")).alias("_code"))
-    return named.join(F.broadcast(codes), "_code").select("seq", "coupon_id")
+    return named.join(codes, "_code").select("seq", "coupon_id")
 
 
 def quota_cutoffs(redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def quota_cutoffs(redemptions: DataFrame, coupons: DataFrame) -> DataFrame:
     remaining = coupons.select(
         F.col("id").alias("coupon_id"), F.greatest(F.col("total_quota") - F.col("used_count"), F.lit(0)).alias("remaining")
     )
-    per_coupon = numbered.join(F.broadcast(remaining), "coupon_id").groupBy("coupon_id").agg(
+    per_coupon = numbered.join(remaining, "coupon_id").groupBy("coupon_id").agg(
         F.count(F.lit(1)).alias("requested"),
         F.min(F.when(F.col("_nth") == F.col("remaining"), F.col("seq"))).alias("cutoff_seq"),
     )
@@ -138,7 +140,7 @@ def create_coupons(commands: DataFrame, coupons: DataFrame) -> DataFrame:
     """Judge coupon creations: presence of fields, then unique code ignoring case (also within the batch)."""
     creates = commands.where(F.col("action") == "create_coupon").withColumn("_code", F.lower("code"))
     existing = coupons.select(F.lower("code").alias("_code")).distinct().withColumn("_exists", F.lit(True))
-    j = creates.join(F.broadcast(existing), "_code", "left")
+    j = creates.join(existing, "_code", "left")
     missing = _missing_coupon_fields()
     j = with_group_stats(j, ["_code"], F.min(F.when(~missing & F.col("_exists").isNull(), F.col("seq"))).alias("_first"))
     reason = F.when(missing, "MISSING_FIELDS").when(
@@ -175,11 +177,11 @@ def update_coupons(commands: DataFrame, coupons: DataFrame) -> DataFrame:
         F.col("id").alias("coupon_id"), F.col("used_count").alias("_uses"), F.col("is_active").alias("_active"),
         F.lit(True).alias("_known"),
     )
-    j = updates.join(F.broadcast(current), "coupon_id", "left")
+    j = updates.join(current, "coupon_id", "left")
     codes = coupons.select(F.col("id").alias("_other"), F.lower("code").alias("_code"))
     clashes = (
         j.select("seq", "coupon_id", F.lower("code").alias("_code"))
-        .join(F.broadcast(codes), "_code")
+        .join(codes, "_code")
         .where(~F.col("_other").eqNullSafe(F.col("coupon_id")))
         .select("seq").distinct().withColumn("_clash", F.lit(True))
     )
@@ -221,7 +223,7 @@ def delete_coupons(commands: DataFrame, coupons: DataFrame) -> DataFrame:
     """Judge hard deletes: UNKNOWN_COUPON for null, unknown or already-deleted ids."""
     deletes = commands.where(F.col("action") == "delete_coupon").select("seq", "coupon_id")
     known = coupons.select(F.col("id").alias("coupon_id"), F.lit(True).alias("_known"))
-    j = with_group_stats(deletes.join(F.broadcast(known), "coupon_id", "left"), ["coupon_id"], F.min("seq").alias("_first"))
+    j = with_group_stats(deletes.join(known, "coupon_id", "left"), ["coupon_id"], F.min("seq").alias("_first"))
     reason = F.when(
         F.col("coupon_id").isNull() | F.col("_known").isNull() | (F.col("seq") != F.col("_first")), F.lit("UNKNOWN_COUPON")
     )
@@ -258,7 +260,7 @@ def coupon_performance(orders: DataFrame, coupons: DataFrame) -> DataFrame:
         )
     )
     codes = coupons.select(F.col("id").alias("coupon_id"), "code")
-    return per.join(F.broadcast(codes), "coupon_id", "left").select(
+    return per.join(codes, "coupon_id", "left").select(
         "coupon_id", "code", F.col("orders").cast("bigint"), F.col("buyers").cast("bigint"),
         money("discount").alias("discount"), money("paid").alias("paid"),
     )
@@ -268,7 +270,7 @@ def order_discounts(orders: DataFrame, coupons: DataFrame) -> DataFrame:
     """Each coupon order's discount and amount paid, recomputed from its total and the coupon's percentage."""
     values = coupons.select(F.col("id").alias("discount_code_id"), "value")
     o = distinct_orders(orders.select("id", "total_before", "discount_code_id")).join(
-        F.broadcast(values), "discount_code_id"
+        values, "discount_code_id"
     )
     return o.select(
         F.col("id").alias("order_id"), money(clamp_percent("value")).alias("percent"),

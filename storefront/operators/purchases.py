@@ -134,7 +134,7 @@ def purchase_facts(requests: DataFrame, shop: Shop) -> DataFrame:
     j = (
         b.join(facts, "seq", "left")
         .join(people, "user_id", "left")
-        .join(F.broadcast(coupons), "code", "left")
+        .join(coupons, "code", "left")
         .join(prior, ["user_id", "coupon_id"], "left")
     )
     total = money(F.coalesce("total", zero_money()))
@@ -298,13 +298,10 @@ def settle_purchase_requests(requests: DataFrame, shop: Shop, max_rounds: int =
         (F.col("total_paid") * 100).cast("bigint").alias("paid_cents"),
     )
     coupons = shop.discount_codes.select("id", "total_quota", "used_count")
-    cutoffs: dict[int, int] = {}
+    cutoffs = spark.createDataFrame([], _CUTOFF_SCHEMA)
     for _ in range(max_rounds):
-        cut_df = spark.createDataFrame(
-            [(k, v) for k, v in cutoffs.items()], "coupon_id bigint, cutoff bigint"
-        )
         folded = (
-            candidates.join(F.broadcast(cut_df), "coupon_id", "left")
+            candidates.join(cutoffs, "coupon_id", "left")
             .withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
             .repartition("user_id")
             .sortWithinPartitions("user_id", "seq")
@@ -313,14 +310,29 @@ def settle_purchase_requests(requests: DataFrame, shop: Shop, max_rounds: int =
         accepted = folded.where(F.col("reason").isNull()).join(facts.select("seq", "coupon_id"), "seq").where(
             F.col("coupon_id").isNotNull()
         )
-        found = quota_cutoffs(accepted.select("seq", "coupon_id"), coupons).where(F.col("cutoff_seq").isNotNull())
-        new_cutoffs = {int(r["coupon_id"]): int(r["cutoff_seq"]) for r in found.collect()}
-        if new_cutoffs == cutoffs:
+        found = (
+            quota_cutoffs(accepted.select("seq", "coupon_id"), coupons)
+            .where(F.col("cutoff_seq").isNotNull())
+            .select("coupon_id", F.col("cutoff_seq").alias("cutoff"))
+            .checkpoint()
+        )
+        if _same_cutoffs(found, cutoffs):
             return _settled(facts, folded)
-        cutoffs = new_cutoffs
+        cutoffs = found
     raise RuntimeError(f"settlement did not settle within {max_rounds} rounds")
 
 
+_CUTOFF_SCHEMA = "coupon_id bigint, cutoff bigint"
+
+
+def _same_cutoffs(new: DataFrame, old: DataFrame) -> bool:
+    """Whether two cutoff tables (one row per coupon) agree, compared on the executors."""
+    a = new.select("coupon_id", F.col("cutoff").alias("_new"))
+    b = old.select("coupon_id", F.col("cutoff").alias("_old"))
+    changed = a.join(b, "coupon_id", "full_outer").where(~F.col("_new").eqNullSafe(F.col("_old")))
+    return changed.isEmpty()
+
+
 def _settled(facts: DataFrame, folded: DataFrame) -> DataFrame:
     j = facts.join(folded, "seq", "left")
     reason = F.coalesce("static_reason", F.col("reason"))
@@ -367,7 +379,7 @@ def settlement_tables(shop: Shop, outcomes: DataFrame) -> dict[str, DataFrame]:
         *[F.coalesce("_b", "wallet_balance").alias(c) if c == "wallet_balance" else F.col(c) for c in shop.users.columns]
     )
     uses = ok.where(F.col("coupon_id").isNotNull()).groupBy(F.col("coupon_id").alias("id")).agg(F.count(F.lit(1)).alias("_n"))
-    coupons = shop.discount_codes.join(F.broadcast(uses), "id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
+    coupons = shop.discount_codes.join(uses, "id", "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
     new_count = (F.col("used_count") + F.col("_n")).cast("int")
     filled = (F.col("used_count") < F.col("total_quota")) & (new_count >= F.col("total_quota"))
     coupons = coupons.where(~filled).select(

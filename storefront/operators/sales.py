@@ -215,7 +215,7 @@ def user_library(shop: Shop) -> DataFrame:
     rows = salted_join(owned, catalog, "game_id", salt_from=["user_id", "game_id"])
     numbered = positions(
         rows, ["user_id", "game_id"], [("purchased_at", False), ("game_id", False)], "position",
-        group=["user_id"], total="game_count", small_groups=False,
+        group=["user_id"], total="game_count",
     )
     return numbered.select(
         "user_id", "game_id", "title", "price", "category_name", "purchased_at", "revenue", "game_count", "position"

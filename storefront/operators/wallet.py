@@ -27,7 +27,7 @@ def _newest_per_user(entries: DataFrame, key: str) -> DataFrame:
     """Position per user by created_at then entry id, newest first, without gathering a user into one task."""
     return positions(
         entries, [key], [("created_at", False), (key, False)], "position", group=["user_id"],
-        carry_all=False, small_groups=False,
+        carry_all=False,
     )
 
 
