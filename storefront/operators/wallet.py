@@ -1,26 +1,23 @@
 """Wallet ledgers: histories, statements, balance checks and top-ups.
 
-Ledger rows are per user, so every ordering here is a window partitioned by
-user; a single user's entries are a small, bounded group.
+Ledger rows are per user, and one customer may hold a large share of them, so
+per-user orderings (positions, running sums, previous balances) split each
+user over range partitions rather than sorting a user's rows in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions.baskets import topup_note
 from storefront.functions.money import money, round_cents, zero_money
 from storefront.functions.ranking import positions
+from storefront.functions.running import previous_value, running_sum
 from storefront.functions.validation import first_failure
 from storefront.sources.tables import distinct_commands, distinct_ledger
 
-def _newest():
-    return [F.desc("created_at"), F.desc("id")]
-
-
-def _oldest():
-    return [F.asc("created_at"), F.asc("id")]
+_OLDEST = [("created_at", True), ("id", True)]
 
 
 def _newest_per_user(entries: DataFrame, key: str) -> DataFrame:
@@ -81,17 +78,17 @@ def statement_documents(users: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def running_balance(ledger: DataFrame) -> DataFrame:
     """Each entry's balance recomputed from the user's signed amounts, oldest first, from 0."""
-    entries = distinct_ledger(ledger)
-    upto = Window.partitionBy("user_id").orderBy(*_oldest()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return entries.select("id", "user_id", money(F.sum("amount").over(upto)).alias("running_balance"))
+    entries = distinct_ledger(ledger).select("id", "user_id", "created_at", "amount")
+    summed = running_sum(entries, "amount", "_sum", ["user_id"], _OLDEST)
+    return summed.select("id", "user_id", money("_sum").alias("running_balance"))
 
 
 def ledger_chain_check(ledger: DataFrame) -> DataFrame:
     """Entries whose stored balance is not the previous stored balance plus the amount."""
-    entries = distinct_ledger(ledger)
-    prev = F.lag("balance_after").over(Window.partitionBy("user_id").orderBy(*_oldest()))
-    checked = entries.select(
-        "id", "user_id", money(F.coalesce(prev, zero_money()) + F.col("amount")).alias("expected"),
+    entries = distinct_ledger(ledger).select("id", "user_id", "created_at", "amount", "balance_after")
+    chained = previous_value(entries, "balance_after", "_prev", ["user_id"], _OLDEST)
+    checked = chained.select(
+        "id", "user_id", money(F.coalesce("_prev", zero_money()) + F.col("amount")).alias("expected"),
         F.col("balance_after").alias("stored"),
     )
     return checked.where(F.col("expected") != F.col("stored"))
@@ -131,9 +128,12 @@ def apply_wallet_topups(users: DataFrame, commands: DataFrame) -> DataFrame:
     j = j.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     rounded = F.when(ok, round_cents("amount"))
-    j = j.withColumn("_amt", rounded)
-    upto = Window.partitionBy("user_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.coalesce("_amt", zero_money())).over(upto)
+    j = j.select(
+        "seq", "ts", "user_id", "reason", "note", "_opening", F.coalesce(rounded, zero_money()).alias("_add"),
+        rounded.alias("_amt"),
+    )
+    j = running_sum(j, "_add", "_running", ["user_id"], [("seq", True)])
+    running = F.col("_running")
     return j.select(
         "seq", "user_id", "reason", F.col("_amt").alias("amount"),
         F.when(ok, money(F.coalesce("_opening", zero_money()) + running)).alias("balance_after"),
