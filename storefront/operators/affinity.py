@@ -53,21 +53,26 @@ def shared_owners(owned: DataFrame, blocks: int = BLOCKS) -> DataFrame:
     return half.unionByName(mirrored)
 
 
-def top_per_game(pairs: DataFrame, score: str, k: int, name: str = "rank") -> DataFrame:
-    """Exact top ``k`` rows per game_id by ``score`` descending, then other_game_id ascending.
+def top_k(df: DataFrame, key: str, order: list, k: int, name: str, slice_by: str) -> DataFrame:
+    """Exact top ``k`` rows per ``key`` by the Column list ``order`` (which ends with a unique tie-break).
 
-    First the top k within (game, slice of partners), then the top k of those
-    per game: at most ``k * TOP_SLICES`` rows per game reach the final sort.
+    First the top k within (key, slice of ``slice_by``), then the top k of
+    those per key: at most ``k * TOP_SLICES`` rows of a key reach the final
+    sort, however many rows a hot key has.
     """
-    order = [F.desc(score), F.asc("other_game_id")]
-    sliced = pairs.withColumn("_slice", F.pmod(F.xxhash64("other_game_id"), F.lit(TOP_SLICES)))
-    first = sliced.withColumn("_r", F.row_number().over(Window.partitionBy("game_id", "_slice").orderBy(*order)))
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(slice_by), F.lit(TOP_SLICES)))
+    first = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order)))
     kept = first.where(F.col("_r") <= k).drop("_r", "_slice")
-    return kept.withColumn(name, F.row_number().over(Window.partitionBy("game_id").orderBy(*order)).cast("int")).where(
+    return kept.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int")).where(
         F.col(name) <= k
     )
 
 
+def top_per_game(pairs: DataFrame, score: str, k: int, name: str = "rank") -> DataFrame:
+    """Exact top ``k`` rows per game_id by ``score`` descending, then other_game_id ascending."""
+    return top_k(pairs, "game_id", [F.desc(score), F.asc("other_game_id")], k, name, "other_game_id")
+
+
 def also_bought(order_items: DataFrame, games: DataFrame, k: int = ALSO_BOUGHT) -> DataFrame:
     """For each game, the ``k`` games most often owned by the same customers."""
     shared = shared_owners(ownership(order_items, games))
@@ -101,8 +106,9 @@ def recommend_games(owned: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
         .join(owned.select("user_id", F.col("game_id").alias("other_game_id")), ["user_id", "other_game_id"], "left_anti")
         .join(popularity, "other_game_id", "left")
     )
-    best = Window.partitionBy("user_id").orderBy(F.desc("_score"), F.desc("_pop"), F.asc("other_game_id"))
-    ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    ranked = top_k(
+        candidates, "user_id", [F.desc("_score"), F.desc("_pop"), F.asc("other_game_id")], k, "rank", "other_game_id"
+    )
     return ranked.select(
         "user_id", F.col("rank").cast("int"), F.col("other_game_id").alias("game_id"),
         (F.col("_score") + F.coalesce("_pop", F.lit(0)) / F.lit(1e9)).cast("double").alias("score"),
