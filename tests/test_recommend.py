@@ -47,3 +47,49 @@ def test_recommendations_are_unowned_distinct_and_sorted(spark, sf0001):
         assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
         assert len({r["game_id"] for r in rows}) == len(rows) <= 10
         assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
+
+
+def _brute_force_recommendations(owned_pairs, k=A.RECOMMENDATIONS):
+    """The item-kNN model evaluated directly: neighbourhoods, then sums over each customer's games."""
+    owners = {}
+    for u, g in owned_pairs:
+        owners.setdefault(g, set()).add(u)
+    games = sorted(owners)
+    pop = {g: len(owners[g]) for g in games}
+    shared = {(a, b): len(owners[a] & owners[b]) for a in games for b in games if a != b}
+    popular = sorted(games, key=lambda g: (-pop[g], g))[: A.POPULAR_CANDIDATES]
+    neighbours = {}
+    for a in games:
+        partners = sorted((b for b in games if b != a and shared[a, b] > 0), key=lambda b: (-shared[a, b], b))
+        chosen = set(partners[: A.PARTNERS_PER_GAME]) | {g for g in popular if g != a and shared[a, g] > 0}
+        neighbours[a] = chosen
+    mine = {}
+    for u, g in owned_pairs:
+        mine.setdefault(u, set()).add(g)
+    out = []
+    for u, have in mine.items():
+        score = {}
+        for a in have:
+            for g in neighbours[a]:
+                if g not in have:
+                    score[g] = score.get(g, 0) + shared[a, g]
+        best = sorted(score, key=lambda g: (-score[g], -pop[g], g))[:k]
+        out += [(u, r + 1, g, score[g]) for r, g in enumerate(best)]
+    return sorted(out)
+
+
+def test_recommendations_equal_the_model_evaluated_directly(spark):
+    # Made-up ownership: 60 customers over 40 games; customer 1 owns 30 games, and
+    # repeated owner patterns produce tied scores.
+    pairs = {(1, g) for g in range(1, 31)}
+    for u in range(2, 61):
+        for g in range(1, 41):
+            if (u * 7 + g * 13) % 9 == 0 or (u % 6 == 0 and g % 5 == 0):
+                pairs.add((u, g))
+    owned = spark.createDataFrame(sorted(pairs), "user_id int, game_id int")
+    got = sorted(
+        (r["user_id"], r["rank"], r["game_id"], int(round(r["score"]))) for r in A.recommend_games(owned).collect()
+    )
+    want = _brute_force_recommendations(sorted(pairs))
+    assert len(want) > 100
+    assert got == want
