@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefront.session import ensure_checkpoint_dir
+
 BLOCKS = 2
 TOP_SLICES = 16
 ALSO_BOUGHT = 10
@@ -36,7 +38,8 @@ def shared_owners(owned: DataFrame, blocks: int = BLOCKS) -> DataFrame:
     """(game_id, other_game_id, shared) for every ordered pair of different games owned together.
 
     Co-ownership is symmetric, so only pairs with a < b are built and counted;
-    the mirrored half is added after aggregation.
+    each counted pair then yields both directions in one pass. ``owned`` is
+    read by both sides of the self-join, so callers pass a checkpointed frame.
     """
     block = F.pmod(F.xxhash64("game_id"), F.lit(blocks))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -47,10 +50,15 @@ def shared_owners(owned: DataFrame, blocks: int = BLOCKS) -> DataFrame:
     )
     pairs = left.join(right, ["user_id", "_a", "_b"]).where(F.col("game_id") < F.col("other_game_id"))
     half = pairs.groupBy("game_id", "other_game_id").agg(F.count(F.lit(1)).cast("bigint").alias("shared"))
-    mirrored = half.select(
-        F.col("other_game_id").alias("game_id"), F.col("game_id").alias("other_game_id"), "shared"
+    both = F.explode(
+        F.array(
+            F.struct(F.col("game_id").alias("a"), F.col("other_game_id").alias("b"), "shared"),
+            F.struct(F.col("other_game_id").alias("a"), F.col("game_id").alias("b"), "shared"),
+        )
+    )
+    return half.select(both.alias("_p")).select(
+        F.col("_p.a").alias("game_id"), F.col("_p.b").alias("other_game_id"), F.col("_p.shared").alias("shared")
     )
-    return half.unionByName(mirrored)
 
 
 def top_k(df: DataFrame, key: str, order: list, k: int, name: str, slice_by: str) -> DataFrame:
@@ -74,8 +82,13 @@ def top_per_game(pairs: DataFrame, score: str, k: int, name: str = "rank") -> Da
 
 
 def also_bought(order_items: DataFrame, games: DataFrame, k: int = ALSO_BOUGHT) -> DataFrame:
-    """For each game, the ``k`` games most often owned by the same customers."""
-    shared = shared_owners(ownership(order_items, games))
+    """For each game, the ``k`` games most often owned by the same customers.
+
+    Ownership is a distinct over all order items and feeds both sides of the
+    self-join, so it is computed once into a reliable checkpoint.
+    """
+    ensure_checkpoint_dir(order_items.sparkSession)
+    shared = shared_owners(ownership(order_items, games).checkpoint())
     return top_per_game(shared, "shared", k).select("game_id", "rank", "other_game_id", "shared")
 
 
@@ -89,7 +102,9 @@ def recommend_games(owned: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     exactly for every reachable g. Ties break toward more popular games, then
     lower ids. With no co-purchase structure the score falls back to popularity.
     """
-    shared = shared_owners(owned)
+    ensure_checkpoint_dir(owned.sparkSession)
+    owned = owned.select("user_id", "game_id").checkpoint()
+    shared = shared_owners(owned).checkpoint()
     popularity = owned.groupBy(F.col("game_id").alias("other_game_id")).agg(F.count(F.lit(1)).alias("_pop"))
     popular = popularity.orderBy(F.desc("_pop"), F.asc("other_game_id")).limit(POPULAR_CANDIDATES).select(
         "other_game_id"
