@@ -38,8 +38,7 @@ def shared_owners(owned: DataFrame, blocks: int = BLOCKS) -> DataFrame:
     """(game_id, other_game_id, shared) for every ordered pair of different games owned together.
 
     Co-ownership is symmetric, so only pairs with a < b are built and counted;
-    each counted pair then yields both directions in one pass. ``owned`` is
-    read by both sides of the self-join, so callers pass a checkpointed frame.
+    each counted pair then yields both directions in one pass.
     """
     block = F.pmod(F.xxhash64("game_id"), F.lit(blocks))
     others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
@@ -82,13 +81,8 @@ def top_per_game(pairs: DataFrame, score: str, k: int, name: str = "rank") -> Da
 
 
 def also_bought(order_items: DataFrame, games: DataFrame, k: int = ALSO_BOUGHT) -> DataFrame:
-    """For each game, the ``k`` games most often owned by the same customers.
-
-    Ownership is a distinct over all order items and feeds both sides of the
-    self-join, so it is computed once into a reliable checkpoint.
-    """
-    ensure_checkpoint_dir(order_items.sparkSession)
-    shared = shared_owners(ownership(order_items, games).checkpoint())
+    """For each game, the ``k`` games most often owned by the same customers."""
+    shared = shared_owners(ownership(order_items, games))
     return top_per_game(shared, "shared", k).select("game_id", "rank", "other_game_id", "shared")
 
 
@@ -103,7 +97,6 @@ def recommend_games(owned: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     lower ids. With no co-purchase structure the score falls back to popularity.
     """
     ensure_checkpoint_dir(owned.sparkSession)
-    owned = owned.select("user_id", "game_id").checkpoint()
     shared = shared_owners(owned).checkpoint()
     popularity = owned.groupBy(F.col("game_id").alias("other_game_id")).agg(F.count(F.lit(1)).alias("_pop"))
     popular = popularity.orderBy(F.desc("_pop"), F.asc("other_game_id")).limit(POPULAR_CANDIDATES).select(
