@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from storefront.functions import sql as S
 from storefront.functions.categories import split_categories
 from storefront.functions.money import money, zero_money
-from storefront.functions.periods import period_bounds
+from storefront.functions.periods import period_bounds, period_end, period_label, period_start
 from storefront.functions.ranking import positions
 from storefront.functions.urls import asset_url, listing_image_url
+from storefront.operators.joins import salted_join
 from storefront.sources.tables import Shop, distinct_orders
 
 
@@ -210,8 +211,6 @@ def user_library(shop: Shop) -> DataFrame:
     catalog = shop.games.select(
         F.col("id").alias("game_id"), "title", money(F.coalesce("price", zero_money())).alias("price"), "category_name"
     ).join(sales, "game_id")
-    from storefront.operators.joins import salted_join
-
     rows = salted_join(owned, catalog, "game_id", salt_from=["user_id", "game_id"])
     numbered = positions(
         rows, ["user_id", "game_id"], [("purchased_at", False), ("game_id", False)], "position",
@@ -224,8 +223,6 @@ def user_library(shop: Shop) -> DataFrame:
 
 def library_documents(shop: Shop) -> DataFrame:
     """One document per user owning catalog games: the games newest purchase first, and their count."""
-    from storefront.operators.joins import salted_join
-
     owned = owned_games(shop).select("user_id", "game_id", F.col("last_purchased_at").alias("purchased_at"))
     titles = shop.games.select(F.col("id").alias("game_id"), "title")
     rows = salted_join(owned, titles, "game_id", salt_from=["user_id", "game_id"])
@@ -248,8 +245,6 @@ def price_drift(games: DataFrame, order_items: DataFrame) -> DataFrame:
     per-item comparison, so items carry the price through a salted join; the
     aggregate then combines map-side.
     """
-    from storefront.operators.joins import salted_join
-
     prices = games.select(F.col("id").alias("game_id"), F.col("price").alias("list_price"))
     items = order_items.select("id", "game_id", "unit_price")
     rows = salted_join(items, prices, "game_id", salt_from=["id"])
@@ -405,8 +400,6 @@ FROM games g JOIN r ON r.game_id = g.id
 
 def order_periods(orders: DataFrame) -> DataFrame:
     """Every day, month and year present in the orders, with its label and [start, end) bounds."""
-    from storefront.functions.periods import period_end, period_label, period_start
-
     times = orders.select("created_at").where(F.col("created_at").isNotNull())
     parts = []
     for unit in ("day", "month", "year"):
