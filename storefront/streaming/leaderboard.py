@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront import schemas
 from storefront.functions.money import money
+from storefront.functions.ranking import positions
 from storefront.sources import versions
 from storefront.streaming.common import start_batches
 
@@ -34,7 +35,8 @@ def daily_boards(spark: SparkSession, games: DataFrame, root: str) -> DataFrame:
 
     Late orders land in their own day because the day comes from the order's
     created_at, whenever the row arrived. A day's board holds one row per game
-    sold that day, so ranking within a day is a bounded window.
+    sold that day, and the catalog grows with the data, so ranks come from the
+    distributed ranking rather than a window holding a whole day in one task.
     """
     orders = versions.read_committed(spark, f"{root}/shop_orders", "shop_orders", schemas.ORDERS).dropDuplicates(["id"])
     items = versions.read_committed(spark, f"{root}/order_items", "order_items", schemas.ORDER_ITEMS).dropDuplicates(["id"])
@@ -45,9 +47,9 @@ def daily_boards(spark: SparkSession, games: DataFrame, root: str) -> DataFrame:
         .groupBy("day", "game_id").agg(F.count(F.lit(1)).alias("purchases"), F.sum("unit_price").alias("revenue"))
         .join(catalog, "game_id", "left_semi")
     )
-    board = Window.partitionBy("day").orderBy(F.desc("purchases"), F.asc("game_id"))
-    return per.select(
-        "day", "game_id", F.col("purchases").cast("bigint"), money("revenue").alias("revenue"),
-        F.row_number().over(board).cast("int").alias("rank"),
-        F.count(F.lit(1)).over(Window.partitionBy("day")).cast("bigint").alias("population"),
+    ranked = positions(
+        per, ["day", "game_id"], [("purchases", False), ("game_id", True)], "rank", group=["day"], total="population"
+    )
+    return ranked.select(
+        "day", "game_id", F.col("purchases").cast("bigint"), money("revenue").alias("revenue"), "rank", "population"
     )
