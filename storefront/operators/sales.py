@@ -202,20 +202,25 @@ def last_purchases(shop: Shop) -> DataFrame:
 def user_library(shop: Shop) -> DataFrame:
     """Every owned catalog game per user, newest purchase first.
 
-    Store-wide revenue and catalog fields are assembled per game first (one
-    row per game), then joined to the owned pairs with a salted join so the
-    hit game's owners are spread over many tasks.
+    The narrow owned pairs of catalog games are ranked per user first, so the
+    ranking checkpoint holds ids and times only. Store-wide revenue and
+    catalog fields are assembled per game (one row per game) and joined after,
+    with a salted join so the hit game's owners are spread over many tasks.
     """
-    owned = owned_games(shop).select("user_id", "game_id", F.col("last_purchased_at").alias("purchased_at"))
     sales = game_sales(shop.games, shop.order_items).select("game_id", "revenue")
     catalog = shop.games.select(
         F.col("id").alias("game_id"), "title", money(F.coalesce("price", zero_money())).alias("price"), "category_name"
     ).join(sales, "game_id")
-    rows = salted_join(owned, catalog, "game_id", salt_from=["user_id", "game_id"])
-    numbered = positions(
-        rows, ["user_id", "game_id"], [("purchased_at", False), ("game_id", False)], "position",
+    owned = (
+        owned_games(shop)
+        .select("user_id", "game_id", F.col("last_purchased_at").alias("purchased_at"))
+        .join(shop.games.select(F.col("id").alias("game_id")), "game_id", "left_semi")
+    )
+    ranked = positions(
+        owned, ["user_id", "game_id"], [("purchased_at", False), ("game_id", False)], "position",
         group=["user_id"], total="game_count",
     )
+    numbered = salted_join(ranked, catalog, "game_id", salt_from=["user_id", "game_id"])
     return numbered.select(
         "user_id", "game_id", "title", "price", "category_name", "purchased_at", "revenue", "game_count", "position"
     )
