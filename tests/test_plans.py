@@ -51,3 +51,32 @@ def test_game_scan_reads_only_needed_columns(spark, sf0001):
     formatted = spark.sparkContext._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     explained = sales.game_sales(spark, sf0001)._jdf.queryExecution().explainString(formatted)
     assert "description" not in explained
+
+
+# Jobs whose joins involve only tables without a size bound (coupons, users, ledgers, per-group
+# offsets): with automatic broadcasts switched off, none of them may broadcast.
+UNBOUNDED_JOINS = [
+    ("coupons", "coupon_conflicts"), ("coupons", "coupon_eligibility"), ("coupons", "coupon_usage"),
+    ("coupons", "coupon_cutoffs"), ("coupons", "create_coupons"), ("coupons", "update_coupons"),
+    ("coupons", "delete_coupons"), ("coupons", "coupon_performance"), ("coupons", "apply_discount"),
+    ("wallet", "running_balance"), ("wallet", "ledger_chain_check"), ("wallet", "apply_wallet_topups"),
+    ("wallet", "wallet_history"), ("purchases", "price_purchase_requests"),
+]
+
+
+@pytest.mark.parametrize("module,name", UNBOUNDED_JOINS)
+def test_no_forced_broadcast_of_unbounded_tables(spark, sf0001, module, name):
+    job = getattr(importlib.import_module(f"storefront.plans.{module}"), name)
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        plan = _plan(job(spark, sf0001))
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastExchange" not in plan and "BroadcastHashJoin" not in plan
