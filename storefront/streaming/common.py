@@ -39,7 +39,27 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def ensure_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a state store provider.
+
+    The streams drop redelivered commands by ``seq`` with no watermark, so
+    their state holds every seq ever seen and only grows. Spark's default
+    provider keeps all of it in executor memory; RocksDB keeps it on the
+    executors' disks and snapshots it to the query's checkpoint location, so
+    the state may outgrow memory and still survive a lost executor. A
+    provider the session already names is left as it is.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def start_batches(stream: DataFrame, handler, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Run ``handler(batch, batch_id)`` on every micro-batch of ``stream``, restartable from ``checkpoint``."""
+    ensure_disk_backed_state(stream.sparkSession)
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -108,3 +108,22 @@ def test_publish_is_idempotent(spark, scratch):
     assert first == again
     assert spark.read.parquet(f"{first}/t.parquet").count() == 3
     assert versions.latest_version(spark, root) == 7
+
+
+def test_streams_keep_state_in_rocksdb_unless_the_session_names_a_provider(spark):
+    from storefront.streaming.common import ROCKSDB_PROVIDER, STATE_STORE_PROVIDER, ensure_disk_backed_state
+
+    named = spark.conf.get(STATE_STORE_PROVIDER, None)
+    try:
+        spark.conf.unset(STATE_STORE_PROVIDER)
+        ensure_disk_backed_state(spark)
+        assert spark.conf.get(STATE_STORE_PROVIDER, None) == ROCKSDB_PROVIDER
+        chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        spark.conf.set(STATE_STORE_PROVIDER, chosen)
+        ensure_disk_backed_state(spark)
+        assert spark.conf.get(STATE_STORE_PROVIDER, None) == chosen
+    finally:
+        if named is None:
+            spark.conf.unset(STATE_STORE_PROVIDER)
+        else:
+            spark.conf.set(STATE_STORE_PROVIDER, named)
