@@ -313,7 +313,8 @@ def settle_purchase_requests(requests: DataFrame, shop: Shop, max_rounds: int =
         found = (
             quota_cutoffs(accepted.select("seq", "coupon_id"), coupons)
             .where(F.col("cutoff_seq").isNotNull())
-            .select("coupon_id", F.col("cutoff_seq").alias("cutoff"))
+            .groupBy("coupon_id")
+            .agg(F.min("cutoff_seq").alias("cutoff"))
             .checkpoint()
         )
         if _same_cutoffs(found, cutoffs):
