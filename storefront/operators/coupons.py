@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
-from storefront.functions.money import amount_paid, clamp_percent, discount_amount, money, zero_money
+from storefront.functions.money import amount_paid, clamp_percent, discount_amount, money
 from storefront.functions.ranking import positions
 from storefront.functions.text import is_blank, trim_ws
 from storefront.functions.validation import first_failure

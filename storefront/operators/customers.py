@@ -11,7 +11,6 @@ from storefront.functions.ranking import positions
 from storefront.functions.text import (
     coupon_code_key,
     email_key,
-    is_blank,
     like_contains,
     python_trim,
     trim_ws,
