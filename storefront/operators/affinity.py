@@ -2,10 +2,12 @@
 
 ``shared(a, b)`` -- the number of customers owning both games -- is the
 product of the ownership matrix with itself. It is computed with a
-block-salted self-join: each game falls in one of ``BLOCKS`` blocks, and a
-customer's games are joined block against block, so the pairs of a customer
-with many games are spread over ``BLOCKS ** 2`` tasks instead of one, and
-partial aggregation on (a, b) collapses them before the shuffle. Top-k lists
+block-salted self-join: a customer with n games gets ceil(n /
+GAMES_PER_BLOCK) blocks, each of their games falls in one block, and their
+games are joined block against block. A heavy customer's pairs are spread
+over (blocks ** 2) join keys instead of one, while the many customers with
+few games get one block and are not replicated at all. Partial aggregation
+on (a, b) collapses the pairs before the shuffle. Top-k lists
 are taken in two exact stages (top-k per salted slice, then per game), so the
 hit game's long partner list never sorts in one task.
 """
@@ -15,9 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefront.operators.joins import with_group_stats
 from storefront.session import ensure_checkpoint_dir
 
-BLOCKS = 2
+# Games of one customer per block of the co-ownership self-join: a block pair yields at most
+# GAMES_PER_BLOCK ** 2 / 2 pairs of one customer.
+GAMES_PER_BLOCK = 1000
 TOP_SLICES = 16
 ALSO_BOUGHT = 10
 RECOMMENDATIONS = 10
@@ -34,19 +39,20 @@ def ownership(order_items: DataFrame, games: DataFrame) -> DataFrame:
     return order_items.select("user_id", "game_id").join(catalog, "game_id", "left_semi").distinct()
 
 
-def shared_owners(owned: DataFrame, blocks: int = BLOCKS) -> DataFrame:
+def shared_owners(owned: DataFrame, games_per_block: int = GAMES_PER_BLOCK) -> DataFrame:
     """(game_id, other_game_id, shared) for every ordered pair of different games owned together.
 
-    Co-ownership is symmetric, so only pairs with a < b are built and counted;
-    each counted pair then yields both directions in one pass.
+    ``owned`` holds distinct (user_id, game_id) pairs. Co-ownership is
+    symmetric, so only pairs with a < b are built and counted; each counted
+    pair then yields both directions in one pass.
     """
-    block = F.pmod(F.xxhash64("game_id"), F.lit(blocks))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = owned.select("user_id", "game_id", block.alias("_a"), others.alias("_b"))
-    right = owned.select(
-        "user_id", F.col("game_id").alias("other_game_id"), others.alias("_a"),
-        F.pmod(F.xxhash64("game_id"), F.lit(blocks)).alias("_b"),
-    )
+    sized = with_group_stats(owned.select("user_id", "game_id"), ["user_id"], F.count(F.lit(1)).alias("_n"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(games_per_block))).cast("int")
+    sized = sized.select("user_id", "game_id", blocks.alias("_blocks"))
+    block = F.pmod(F.xxhash64("game_id"), F.col("_blocks")).cast("int")
+    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    left = sized.select("user_id", "game_id", block.alias("_a"), others.alias("_b"))
+    right = sized.select("user_id", F.col("game_id").alias("other_game_id"), others.alias("_a"), block.alias("_b"))
     pairs = left.join(right, ["user_id", "_a", "_b"]).where(F.col("game_id") < F.col("other_game_id"))
     half = pairs.groupBy("game_id", "other_game_id").agg(F.count(F.lit(1)).cast("bigint").alias("shared"))
     both = F.explode(

@@ -93,3 +93,18 @@ def test_recommendations_equal_the_model_evaluated_directly(spark):
     want = _brute_force_recommendations(sorted(pairs))
     assert len(want) > 100
     assert got == want
+
+
+def test_shared_owners_with_many_blocks_equals_direct_count(spark):
+    # Made-up ownership: customer 1 owns 25 games, so with 3 games per block it spans 9 blocks;
+    # light customers stay in one block.
+    pairs = {(1, g) for g in range(1, 26)} | {(u, g) for u in range(2, 30) for g in range(1, 26) if (u + g) % 4 == 0}
+    owned = spark.createDataFrame(sorted(pairs), "user_id int, game_id int")
+    got = {(r["game_id"], r["other_game_id"]): r["shared"] for r in A.shared_owners(owned, games_per_block=3).collect()}
+    owners = {}
+    for u, g in pairs:
+        owners.setdefault(g, set()).add(u)
+    want = {
+        (a, b): len(owners[a] & owners[b]) for a in owners for b in owners if a != b and owners[a] & owners[b]
+    }
+    assert got == want
