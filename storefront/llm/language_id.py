@@ -14,7 +14,7 @@ one column for each language, and scoring a text is a sum of table rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -169,8 +169,8 @@ def train(labelled: DataFrame, order: int = ORDER, per_language: int = TRAINING_
     return CodeLengths(languages, gram.view(np.uint64), language, n, order)
 
 
-def predict(docs: DataFrame, model: CodeLengths | None) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` of every row of ``docs``, from its ``text`` alone.
+def predict(docs: DataFrame, model: CodeLengths | None, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``carry`` of every row of ``docs`` with ``lang_pred`` and ``score``, from its ``text`` alone.
 
     ``score`` is the language's probability if all were equally likely before.
     Texts that are null or hold no letter are ``und`` with score 0, as is every
@@ -191,7 +191,7 @@ def predict(docs: DataFrame, model: CodeLengths | None) -> DataFrame:
 
         return work
 
-    return per_text(docs, make, {"lang_pred": "string", "score": "double"})
+    return per_text(docs, make, {"lang_pred": "string", "score": "double"}, carry=carry)
 
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:

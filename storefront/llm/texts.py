@@ -52,27 +52,33 @@ def slices(batch: pa.RecordBatch, column: int, most: int) -> Iterator[pa.RecordB
 
 
 def per_text(
-    docs: DataFrame, make: Callable[[], TextFunction], columns: dict[str, str], slice_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    make: Callable[[], TextFunction],
+    columns: dict[str, str],
+    slice_bytes: int = SLICE_BYTES,
+    carry: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """``doc_id`` of every row of ``docs`` with ``columns`` computed from its ``text``.
+    """The columns ``carry`` of every row of ``docs`` with ``columns`` computed from its ``text``.
 
     ``make`` runs once in each task and returns a function that takes a list of
     texts as UTF-8 bytes (None where the text is null) and returns one list
     for each of ``columns`` (name to SQL type). Rows are neither moved nor
     merged: a repeated row is answered twice, a null ``doc_id`` stays null.
     """
-    names = ["doc_id", *columns]
+    kept = len(carry)
+    names = [*carry, *columns]
     kinds = [ARROW_TYPES[kind] for kind in columns.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            for part in slices(batch, 1, slice_bytes):
-                results = work(part.column(1).to_pylist())
+            for part in slices(batch, kept, slice_bytes):
+                results = work(part.column(kept).to_pylist())
                 arrays = [pa.array(values, kind) for values, kind in zip(results, kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:kept], *arrays], names)
 
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType)])
+    schema = T.StructType([docs.schema[name] for name in carry])
     for name, kind in columns.items():
         schema = schema.add(name, kind)
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
+    rows = docs.select(*[F.col(f"`{name}`") for name in carry], F.col("text").cast("binary").alias("_text"))
+    return rows.mapInArrow(run, schema)
