@@ -29,12 +29,14 @@ def _json_array(text: Column) -> Column:
 
     try_parse_json stops at the end of the first value and ignores what follows,
     so the text is parsed as the value of an object member: any trailing
-    garbage then breaks the object and the parse fails.
+    garbage then breaks the object and the parse fails. Parsed once more as the
+    content of an array, it must be a single element, not further members.
     """
     trimmed = trim_ws(text)
     wrapped = F.try_parse_json(F.concat(F.lit('{"v":'), trimmed, F.lit("}")))
     arr = F.try_variant_get(wrapped, "$.v", "array<variant>")
-    shaped = trimmed.startswith("[") & trimmed.endswith("]")
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))), "$", "array<variant>")
+    shaped = trimmed.startswith("[") & trimmed.endswith("]") & (F.size(listed) == 1)
     return F.when(shaped, arr)
 
 

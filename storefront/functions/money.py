@@ -40,6 +40,7 @@ def round_cents(amount) -> Column:
     """Round a double amount half up to cents as an exact decimal.
 
     The value goes through its decimal text form, so 0.005 rounds to 0.01 and
-    binary artefacts of the double do not leak into the cents.
+    binary artefacts of the double do not leak into the cents. An amount beyond
+    the money type's range gives null.
     """
-    return money(F.round(col_of(amount).cast("string").cast("decimal(38,10)"), 2))
+    return col_of(amount).cast("string").try_cast(MONEY)

@@ -13,9 +13,9 @@ from storefront.functions.text import col_of
 PERIODS = ("all", "day", "month", "year")
 
 _SHAPES = {
-    "day": re.compile(r"^(\d{4})-(\d{2})-(\d{2})$"),
-    "month": re.compile(r"^(\d{4})-(\d{2})$"),
-    "year": re.compile(r"^(\d{4})$"),
+    "day": re.compile(r"(\d{4})-(\d{2})-(\d{2})", re.ASCII),
+    "month": re.compile(r"(\d{4})-(\d{2})", re.ASCII),
+    "year": re.compile(r"(\d{4})", re.ASCII),
 }
 
 
@@ -30,7 +30,7 @@ def period_bounds(period: str, date: str | None = None):
         return None
     if period not in _SHAPES:
         raise ValueError(f"unknown period: {period!r}")
-    m = _SHAPES[period].match(date or "")
+    m = _SHAPES[period].fullmatch(date or "")
     if not m:
         raise ValueError(f"date {date!r} does not fit period {period!r}")
     parts = [int(p) for p in m.groups()]

@@ -10,6 +10,8 @@ with the data, so positions are computed the way a distributed sort works:
    and turn the counts into running offsets;
 4. position = offset of the partition + local row number.
 
+The numbered rows are written to the checkpoint folder, so that both branches
+see the same partitions and row numbers however the plan is executed.
 The input is first written once as a reliable checkpoint (into the session's
 shared checkpoint folder). That computes an upstream aggregation exactly
 once for every branch, survives lost executors, and makes the range
@@ -69,6 +71,7 @@ def positions(
         .sortWithinPartitions(*sort_exprs)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = staged.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")

@@ -42,12 +42,13 @@ def valid_price(price) -> Column:
         & ~F.isnan(as_double)
         & (as_double != float("inf"))
         & (as_double >= 0)
+        & parse_price(price).isNotNull()
     )
 
 
 def parse_price(price) -> Column:
     """The price text as money, rounded half up to cents."""
-    return trim_ws(price).try_cast("decimal(38,10)").cast("decimal(18,2)")
+    return trim_ws(price).try_cast("decimal(18,2)")
 
 
 def valid_date(text) -> Column:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefront.functions.ranking import positions
 from storefront.operators.joins import with_group_stats
 from storefront.session import ensure_checkpoint_dir
 
@@ -100,7 +101,7 @@ def recommend_games(owned: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     games, weighted by shared(a, g). The score of an unowned game is
     score(u, g) = sum over owned a with g in N(a) of shared(a, g), computed
     exactly for every reachable g. Ties break toward more popular games, then
-    lower ids. With no co-purchase structure the score falls back to popularity.
+    lower ids. ``fill_with_popular`` completes lists that stay short.
     """
     ensure_checkpoint_dir(owned.sparkSession)
     shared = shared_owners(owned).checkpoint()
@@ -133,6 +134,34 @@ def recommend_games(owned: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     )
 
 
+def fill_with_popular(
+    found: DataFrame, owned: DataFrame, games: DataFrame, order_items: DataFrame, k: int = RECOMMENDATIONS
+) -> DataFrame:
+    """Complete the lists in ``found`` to ``k`` games for every buying customer, as far as the catalog goes.
+
+    Missing places go to the most-owned catalog games that the customer
+    neither owns nor has been recommended. Among the first (owned + ``k``)
+    games by popularity there are always enough of these, so a customer reads
+    no more of that ranking.
+    """
+    found = found.checkpoint()
+    counts = owned.groupBy("game_id").agg(F.count(F.lit(1)).alias("_pop"))
+    ranking = games.select(F.col("id").alias("game_id")).join(counts, "game_id", "left").fillna(0, ["_pop"])
+    ranking = positions(ranking, ["game_id"], [("_pop", False), ("game_id", True)], "_place")
+    have = found.groupBy("user_id").agg(F.count(F.lit(1)).alias("_have"))
+    library = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("_owned"))
+    buyers = order_items.select("user_id").distinct().join(have, "user_id", "left").join(library, "user_id", "left")
+    short = buyers.fillna(0, ["_have", "_owned"]).where(F.col("_have") < k)
+    places = short.select("user_id", "_have", F.explode(F.sequence(F.lit(1), (F.col("_owned") + k).cast("int"))).alias("_place"))
+    taken = owned.select("user_id", "game_id").unionByName(found.select("user_id", "game_id"))
+    free = places.join(ranking, "_place").join(taken, ["user_id", "game_id"], "left_anti")
+    more = free.withColumn("_n", F.row_number().over(Window.partitionBy("user_id").orderBy("_place")))
+    more = more.where(F.col("_have") + F.col("_n") <= k).select(
+        "user_id", (F.col("_have") + F.col("_n")).cast("int").alias("rank"), "game_id", (F.col("_pop") / F.lit(1e9)).alias("score")
+    )
+    return found.unionByName(more)
+
+
 ALSO_BOUGHT_SQL = """
 WITH o AS (SELECT DISTINCT user_id, game_id FROM order_items WHERE game_id IN (SELECT id FROM games)),
 p AS (SELECT a.game_id, b.game_id AS other_game_id, count(*) AS shared

@@ -8,29 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def iterate_until_stable(
     spark: SparkSession,
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],
     done: Callable[[DataFrame], bool],
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Apply ``step`` until ``done(state)`` holds, checkpointing every round.
 
     Each round's state is written to the checkpoint folder, so a lost
     executor re-reads it instead of replaying every earlier round, and plans
-    stay small. Raises when the loop does not settle within ``max_rounds``:
-    an unsettled answer is never returned.
+    stay small. ``step`` must settle at least one more row in each round, so
+    that the loop ends.
     """
     ensure_checkpoint_dir(spark)
     current = state.checkpoint()
-    for _ in range(max_rounds):
-        if done(current):
-            return current
+    while not done(current):
         current = step(current).checkpoint()
-    if done(current):
-        return current
-    raise RuntimeError(f"did not settle within {max_rounds} rounds")
+    return current

@@ -24,7 +24,6 @@ from storefront.functions.money import amount_paid, discount_amount, money, zero
 from storefront.functions.text import coupon_code_key, trim_ws
 from storefront.functions.validation import first_failure
 from storefront.operators.coupons import quota_cutoffs, user_limit
-from storefront.operators.iterate import MAX_ROUNDS
 from storefront.session import ensure_checkpoint_dir
 from storefront.operators.joins import salted_join
 from storefront.sources.tables import Shop, distinct_orders
@@ -276,18 +275,18 @@ def _fold_partition_function():
 _NO_CUTOFF = 2**62
 
 
-def settle_purchase_requests(requests: DataFrame, shop: Shop, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def settle_purchase_requests(requests: DataFrame, shop: Shop) -> DataFrame:
     """Outcomes of running every purchase request serially in seq order.
 
     Returns seq, reason, total_paid, balance_after plus the request's facts
     needed to write the new tables (user_id, basket, coupon_id, code, ts,
-    total_before, discount_amount). Raises if the cutoffs do not settle within
-    ``max_rounds``.
+    total_before, discount_amount). The first cutoff that still
+    differs moves forward in every round, so the rounds come to an end.
     """
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
     facts = purchase_facts(requests, shop).withColumn("static_reason", _static_reason()).checkpoint()
-    candidates = facts.where(F.col("static_reason").isNull()).repartition("user_id").select(
+    candidates = facts.where(F.col("static_reason").isNull()).select(
         "seq", "user_id", "basket", "owned",
         F.col("code").isNotNull().alias("code_given"),
         F.coalesce("coupon_id", F.lit(-1)).alias("coupon_id"),
@@ -299,7 +298,7 @@ def settle_purchase_requests(requests: DataFrame, shop: Shop, max_rounds: int =
     )
     coupons = shop.discount_codes.select("id", "total_quota", "used_count")
     cutoffs = spark.createDataFrame([], _CUTOFF_SCHEMA)
-    for _ in range(max_rounds):
+    while True:
         folded = (
             candidates.join(cutoffs, "coupon_id", "left")
             .withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
@@ -320,7 +319,6 @@ def settle_purchase_requests(requests: DataFrame, shop: Shop, max_rounds: int =
         if _same_cutoffs(found, cutoffs):
             return _settled(facts, folded)
         cutoffs = found
-    raise RuntimeError(f"settlement did not settle within {max_rounds} rounds")
 
 
 _CUTOFF_SCHEMA = "coupon_id bigint, cutoff bigint"

@@ -113,7 +113,7 @@ def wallet_balance_check(users: DataFrame, ledger: DataFrame) -> DataFrame:
 def apply_wallet_topups(users: DataFrame, commands: DataFrame) -> DataFrame:
     """Judge top-ups in seq order and give each accepted one's amount, balance after and note.
 
-    The amount must be a finite number above 0 before rounding to cents; the
+    The amount must be a finite number above 0 before rounding to cents and fit the money type; the
     user must exist. The balance after is the opening balance (null as 0)
     plus the user's accepted rounded amounts so far.
     """
@@ -124,6 +124,7 @@ def apply_wallet_topups(users: DataFrame, commands: DataFrame) -> DataFrame:
     j = topups.join(known, "user_id", "left")
     a = F.col("amount")
     bad_amount = a.isNull() | F.isnan(a) | (a == float("inf")) | (a == float("-inf")) | (a <= 0)
+    bad_amount = bad_amount | round_cents("amount").isNull()
     reason = first_failure((bad_amount, "INVALID_AMOUNT"), (F.col("_known").isNull(), "UNKNOWN_USER"))
     j = j.withColumn("reason", reason)
     ok = F.col("reason").isNull()

@@ -3,8 +3,8 @@
 Parquet files cannot be updated in place, so each batch job writes a whole new
 version of the tables it changes. A version lives under
 ``<root>/v=<number>/`` and each attempt writes into its own
-``attempt=<id>`` folder; the version is published by writing its
-``_COMMITTED`` marker (which names the attempt) after every table is complete.
+``attempt=<id>`` folder. After every table is complete, the version is published
+by renaming a finished marker file, which names the attempt, into its place.
 Readers only look at committed versions, so a stopped job leaves nothing
 half-visible, and re-running a committed version is a no-op, which makes
 replays idempotent. Nothing is ever deleted or overwritten.
@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-MARKER = "_COMMITTED"
+MARKER = "_COMMITTED.json"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,8 +40,13 @@ def committed_attempt(spark: SparkSession, root: str, version: int) -> str | Non
     marker = f"{version_path(root, version)}/{MARKER}"
     if not exists(spark, marker):
         return None
-    row = spark.read.json(marker).first()
-    return f"{version_path(root, version)}/attempt={row['attempt']}"
+    fs, p = _fs(spark, marker)
+    stream = fs.open(p)
+    try:
+        written = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return f"{version_path(root, version)}/attempt={json.loads(written)['attempt']}"
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, version: int,
@@ -62,9 +67,13 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, versio
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{folder}/{name}.parquet")
     manifest = json.dumps({"attempt": attempt, "version": version, "tables": sorted(tables)})
-    spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.mode("errorifexists").text(
-        f"{version_path(root, version)}/{MARKER}"
-    )
+    fs, finished = _fs(spark, f"{folder}/{MARKER}")
+    stream = fs.create(finished)
+    try:
+        stream.write(manifest.encode())
+    finally:
+        stream.close()
+    fs.rename(finished, _fs(spark, f"{version_path(root, version)}/{MARKER}")[1])
     return committed_attempt(spark, root, version)
 
 
