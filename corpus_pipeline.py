@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences, stage by stage.
 
 Each stage takes what the one before it kept. All but the last return the
-columns of ``documents``, with ``n_chars`` brought up to date.
+columns of ``documents`` (others are left out), with ``n_chars`` brought up to
+date.
 """
 
 from __future__ import annotations
@@ -14,17 +15,19 @@ from storefront.llm.texts import read_table, tokenizer_file
 from storefront.session import ensure_checkpoint_dir
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
 def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``rows`` with the columns of ``docs`` and the length of the new text."""
     length = {"n_chars": F.char_length("text").cast("long").alias("n_chars")}
-    return rows.select(*[length.get(name, F.col(f"`{name}`")) for name in docs.columns])
+    return rows.select(*[length.get(name, F.col(f"`{name}`")) for name in docs.columns if name in COLUMNS])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without a letter."""
     model = language_id.train(docs.filter(~language_id.held_out(F.col("doc_id"))))
-    carry = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    found = language_id.predict(docs.select(*carry), model, carry)
+    found = language_id.predict(docs, model, [name for name in docs.columns if name in COLUMNS])
     return _like(docs, found.filter(F.col("lang_pred") != language_id.UNKNOWN))
 
 
@@ -36,7 +39,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataF
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies; null ids stay."""
     copies = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return _like(docs, docs.join(copies, "doc_id", "left_anti"))
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

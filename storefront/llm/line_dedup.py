@@ -19,6 +19,7 @@ from storefront.session import ensure_checkpoint_dir
 #: Characters stripped from both ends of a line before it is compared.
 BLANKS = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+RESULTS = ("n_lines", "n_dropped")
 MIN_LETTERS = 40
 MIN_DOCUMENTS = 5
 #: Parts into which the documents of one line are dealt, so that no task gets a very common line whole.
@@ -91,7 +92,8 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """``docs`` with ``text`` reduced to the lines that ``bitmaps`` keep, plus ``n_lines`` and ``n_dropped``.
 
     A null text stays null if nothing is dropped from it, and has one empty
-    line. All other columns of ``docs`` are passed on.
+    line. The other columns of ``docs`` are passed on, except those named like
+    a result.
     """
     everything = F.lit(-1).cast("long")
     full = F.flatten(F.transform("keep", lambda run: F.concat(F.array_repeat(everything, run["skip"]), F.array(run["bits"]))))
@@ -105,7 +107,7 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     split = split.withColumn("_left", left)
     text = F.when(F.col("_keep").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
     return split.select(
-        *[text.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns],
+        *[text.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns if name not in RESULTS],
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size("_left")).cast("long").alias("n_dropped"),
     )
