@@ -37,7 +37,7 @@ END_OF_DOCUMENT = 2
 #: Rounded sizes at most; more of them waste less room and take longer to plan.
 GROUPS = 96
 #: Lengths up to this part of the capacity are small and only fill gaps.
-SMALL_PART = 5
+SMALL_PART = 20
 
 
 class Plan:

@@ -101,7 +101,11 @@ def group_links(group: np.ndarray, radius: int) -> tuple[list[int], list[int]]:
 
 
 def near_links(points: DataFrame, radius: int = MAX_BITS, group_size: int = GROUP_SIZE) -> DataFrame:
-    """Edges (``a``, ``b``) that connect the distinct ``fingerprint`` values of ``points`` within ``radius`` bits."""
+    """Edges (``a``, ``b``) that connect the distinct ``fingerprint`` values of ``points`` within ``radius`` bits.
+
+    Dividing a group repeats its members once per mask, so ``group_size``
+    should be as large as a task's memory allows.
+    """
     ensure_checkpoint_dir(points.sparkSession)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

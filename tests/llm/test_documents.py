@@ -126,7 +126,7 @@ def test_covering_masks_miss_no_pair():
 
 def test_large_groups_of_near_fingerprints_are_divided(spark):
     points = spark.createDataFrame([(1 << i | 1 << j,) for i in range(12) for j in range(i)], "fingerprint long")
-    links = simhash.near_links(points, group_size=10).collect()
+    links = simhash.near_links(points, group_size=40).collect()
     reached = {links[0]["a"]}
     for _ in range(70):
         reached |= {x for link in links if reached & set(link) for x in link}
