@@ -35,7 +35,7 @@ from storefront.session import ensure_checkpoint_dir
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 #: Rounded sizes at most; more of them waste less room and take longer to plan.
-GROUPS = 96
+GROUPS = 128
 #: Lengths up to this part of the capacity are small and only fill gaps.
 SMALL_PART = 20
 
@@ -128,22 +128,25 @@ class Plan:
 def best_fillings(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Ways to fill a sequence (pieces of each size) and how often to use each, never beyond ``demand``."""
     basis = np.diag(capacity // sizes).astype(float)
+    # The best filling of a room rests on rooms smaller by a size at least, so that many rooms are settled at once.
+    smallest = int(sizes.min())
+    spans = [np.arange(room, min(room + smallest, capacity + 1)) for room in range(smallest, capacity + 1, smallest)]
+    smaller = [(span, np.where(sizes <= span[:, None], span[:, None] - sizes, capacity + 1)) for span in spans]
     for _ in range(40 * len(sizes)):
         prices = np.linalg.solve(basis.T, np.ones(len(sizes)))
-        value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-        for room in range(int(sizes.min()), capacity + 1):
-            worth = np.where(sizes <= room, value[np.maximum(room - sizes, 0)] + prices, -np.inf)
-            best = int(worth.argmax())
-            value[room], choice[room] = (worth[best], best) if worth[best] > value[room - 1] else (value[room - 1], -1)
+        value, choice = np.zeros(capacity + 2), np.full(capacity + 1, -1)
+        value[-1] = -np.inf
+        for span, rest in smaller:
+            worth = value[rest] + prices
+            best = worth.argmax(axis=1)
+            most = worth[np.arange(len(span)), best]
+            value[span], choice[span] = np.maximum(most, 0), np.where(most > 0, best, -1)
         if value[capacity] <= 1 + 1e-6:
             break
         way, room = np.zeros(len(sizes)), capacity
-        while room > 0:
-            if choice[room] < 0:
-                room -= 1
-            else:
-                way[choice[room]] += 1
-                room -= sizes[choice[room]]
+        while choice[room] >= 0:
+            way[choice[room]] += 1
+            room -= sizes[choice[room]]
         step, times = np.linalg.solve(basis, way), np.linalg.solve(basis, demand)
         ratio = np.where(step > 1e-9, np.maximum(times, 0) / np.maximum(step, 1e-9), np.inf)
         basis[:, int(ratio.argmin())] = way
