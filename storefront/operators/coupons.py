@@ -55,13 +55,19 @@ def coupon_conflicts(commands: DataFrame, coupons: DataFrame) -> DataFrame:
     return j.where(~own).select("seq", "coupon_id")
 
 
+def one_per_code(coupons: DataFrame, code: F.Column) -> DataFrame:
+    """The columns of ``coupons`` and ``_code``, with the lowest id where several coupons share a ``code``."""
+    rows = coupons.groupBy(code.alias("_code")).agg(F.min_by(F.struct(*coupons.columns), "id").alias("_row"))
+    return rows.select("_code", "_row.*")
+
+
 def coupon_eligibility(commands: DataFrame, coupons: DataFrame, orders: DataFrame) -> DataFrame:
     """Preview of a coupon check: first failure of presence, active code, quota and earlier use."""
     checks = distinct_commands(commands.where(F.col("action") == "coupon_check")).select(
         "seq", "user_id", "coupon_code"
     )
-    active = coupons.where(F.col("is_active")).select(
-        F.col("id").alias("coupon_id"), F.lower("code").alias("_code"), "used_count", "total_quota"
+    active = one_per_code(coupons.where(F.col("is_active")), F.lower("code")).select(
+        F.col("id").alias("coupon_id"), "_code", "used_count", "total_quota"
     )
     j = checks.withColumn("_code", F.lower("coupon_code")).join(active, "_code", "left")
     used = (
@@ -296,7 +302,8 @@ WHERE c.action IN ('create_coupon', 'update_coupon') AND c.code IS NOT NULL
 
 COUPON_ELIGIBILITY_SQL = """
 WITH c AS (SELECT DISTINCT seq, user_id, coupon_code FROM shopper_commands WHERE action = 'coupon_check'),
-a AS (SELECT id, lower(code) AS k, used_count, total_quota FROM discount_codes WHERE is_active),
+a AS (SELECT DISTINCT ON (lower(code)) id, lower(code) AS k, used_count, total_quota
+      FROM discount_codes WHERE is_active ORDER BY lower(code), id),
 u AS (SELECT DISTINCT user_id, discount_code_id FROM shop_orders WHERE discount_code_id IS NOT NULL),
 j AS (SELECT c.seq, c.user_id, c.coupon_code, a.id AS coupon_id, a.used_count, a.total_quota,
              u.user_id IS NOT NULL AS used

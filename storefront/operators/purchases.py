@@ -23,7 +23,8 @@ from storefront.functions.clock import shop_date, shop_time
 from storefront.functions.money import amount_paid, discount_amount, money, zero_money
 from storefront.functions.text import coupon_code_key, trim_ws
 from storefront.functions.validation import first_failure
-from storefront.operators.coupons import quota_cutoffs, user_limit
+from storefront.functions.ranking import positions
+from storefront.operators.coupons import one_per_code, quota_cutoffs, user_limit
 from storefront.session import ensure_checkpoint_dir
 from storefront.operators.joins import salted_join
 from storefront.sources.tables import Shop, distinct_orders
@@ -120,8 +121,8 @@ def purchase_facts(requests: DataFrame, shop: Shop) -> DataFrame:
         F.col("id").alias("user_id"), "role", F.lit(True).alias("known_user"),
         money(F.coalesce("wallet_balance", zero_money())).alias("opening"),
     )
-    coupons = shop.discount_codes.select(
-        F.col("id").alias("coupon_id"), F.upper(trim_ws("code")).alias("code"), "value", "total_quota", "used_count",
+    coupons = one_per_code(shop.discount_codes, F.upper(trim_ws("code"))).select(
+        F.col("id").alias("coupon_id"), F.col("_code").alias("code"), "value", "total_quota", "used_count",
         user_limit(F.col("per_user_limit")).alias("user_limit"),
     )
     prior = (
@@ -349,7 +350,7 @@ def settlement_tables(shop: Shop, outcomes: DataFrame) -> dict[str, DataFrame]:
 
     New orders get ids above every issued order id (highest id + seq), stamped
     with the shop's +07:00 clock; one item per basket game at its current
-    price; one PURCHASE ledger entry each; balances lowered; coupon uses
+    price, numbered on from the highest item id; one PURCHASE ledger entry each; balances lowered; coupon uses
     counted and a coupon filled by these uses removed; buyers' carts emptied.
     """
     ok = outcomes.where(F.col("reason").isNull())
@@ -362,8 +363,10 @@ def settlement_tables(shop: Shop, outcomes: DataFrame) -> dict[str, DataFrame]:
     )
     prices = shop.games.select(F.col("id").alias("game_id"), money(F.coalesce("price", zero_money())).alias("unit_price"))
     lines = ok.select("seq", "user_id", F.explode("basket").alias("game_id"))
-    new_items = salted_join(lines, prices, "game_id", salt_from=["seq"]).select(
-        F.xxhash64("user_id", "game_id").alias("id"), (F.lit(order_base) + F.col("seq")).alias("order_id"), "user_id",
+    item_base = shop.order_items.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    priced = salted_join(lines, prices, "game_id", salt_from=["seq"]).select("seq", "user_id", "game_id", "unit_price")
+    new_items = positions(priced, ["seq", "game_id"], [("seq", True), ("game_id", True)], "_nth").select(
+        (F.lit(item_base) + F.col("_nth")).alias("id"), (F.lit(order_base) + F.col("seq")).alias("order_id"), "user_id",
         "game_id", "unit_price",
     )
     new_ledger = ok.select(

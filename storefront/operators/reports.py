@@ -7,9 +7,13 @@ bounded by the time span of the shop, not by the number of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storefront import schemas
 from storefront.functions.money import money, zero_money
 from storefront.sources.tables import distinct_ledger, distinct_orders
 
@@ -161,8 +165,26 @@ def merge_order_exports(*exports: DataFrame) -> DataFrame:
     return distinct_orders(merged).withColumn("month", F.trunc("created_at", "month"))
 
 
+#: Columns that may be null; every other column of these tables must have a value.
+OPTIONAL_COLUMNS = {
+    "users": ("wallet_balance", "avatar_url", "updated_at"),
+    "games": ("price", "category_name", "images", "description", "release_date", "updated_at"),
+    "shop_orders": ("discount_code_id",),
+    "order_items": (),
+    "wallet_ledger": ("note",),
+    "discount_codes": ("per_user_limit",),
+    "cart_items": ("qty",),
+}
+
+
+def lacks_value(name: str, columns: list[str]) -> F.Column:
+    """Whether a row of the table ``name`` has a null in a required column."""
+    required = [F.col(c).isNull() for c in columns if c not in OPTIONAL_COLUMNS[name]]
+    return reduce(or_, required)
+
+
 def snapshot_report(spark, tables: dict) -> DataFrame:
-    """Per table: rows read, distinct rows, bad rows (null id) and ids shared by several distinct rows.
+    """Per table: rows read, distinct rows, bad rows (null in a required column) and ids shared by several distinct rows.
 
     Each metric is a one-row global aggregate; the rows are unioned and folded
     per table, so the report needs no join.
@@ -175,7 +197,7 @@ def snapshot_report(spark, tables: dict) -> DataFrame:
         parts.append(df.agg(F.count(F.lit(1)).alias("rows")).select(
             key, "rows", none.alias("distinct_rows"), none.alias("bad_rows"), none.alias("duplicate_ids")))
         parts.append(distinct.agg(
-            F.count(F.lit(1)).alias("distinct_rows"), F.sum(F.when(F.col("id").isNull(), 1).otherwise(0)).alias("bad_rows")
+            F.count(F.lit(1)).alias("distinct_rows"), F.count_if(lacks_value(name, df.columns)).alias("bad_rows")
         ).select(key, none.alias("rows"), "distinct_rows", "bad_rows", none.alias("duplicate_ids")))
         shared = distinct.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         parts.append(shared.agg(F.count(F.lit(1)).alias("duplicate_ids")).select(
@@ -188,10 +210,39 @@ def snapshot_report(spark, tables: dict) -> DataFrame:
     )
 
 
+#: The column of each table that version_changes adds up.
+TOTALS = {
+    "users": "wallet_balance", "games": "price", "shop_orders": "total_paid", "order_items": "unit_price",
+    "wallet_ledger": "amount", "discount_codes": "used_count", "cart_items": "qty",
+}
+
+
+def version_changes(before, after) -> DataFrame:
+    """Per table: ids that the shop ``after`` added, changed and removed since ``before``, and a control total.
+
+    Repeated rows count once, and ``updated_at`` alone is no change. The total
+    is that of ``after``, with null as 0.
+    """
+    parts = []
+    for name, column in TOTALS.items():
+        values = F.struct(*[c for c in before.table(name).columns if c not in ("id", "updated_at")])
+        old, new = (shop.table(name).select("id", values.alias(side)).distinct() for shop, side in ((before, "old"), (after, "new")))
+        has_old, has_new = F.col("old").isNotNull(), F.col("new").isNotNull()
+        parts.append(old.join(new, "id", "full_outer").agg(
+            F.count_if(~has_old).alias("added"),
+            F.count_if(has_old & has_new & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+            F.count_if(~has_new).alias("removed"),
+            F.coalesce(F.sum(F.col(f"new.{column}").cast("decimal(28,2)")), F.lit(0)).cast("decimal(28,2)").alias("total"),
+        ).select(F.lit(name).alias("table_name"), "added", "changed", "removed", "total"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 LOAD_SHOP_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows, "
     f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows, "
-    f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE id IS NULL) AS BIGINT) AS bad_rows, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE "
+    + " OR ".join(f"{c} IS NULL" for c in schemas.ALL_TABLES[t].fieldNames() if c not in OPTIONAL_COLUMNS[t])
+    + f") AS BIGINT) AS bad_rows, "
     f"CAST((SELECT count(*) FROM (SELECT id FROM (SELECT DISTINCT * FROM {t}) WHERE id IS NOT NULL "
     f"GROUP BY id HAVING count(*) > 1)) AS BIGINT) AS duplicate_ids"
     for t in ("users", "games", "shop_orders", "order_items", "wallet_ledger", "discount_codes", "cart_items")

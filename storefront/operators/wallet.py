@@ -7,10 +7,11 @@ user over range partitions rather than sorting a user's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions.baskets import topup_note
+from storefront.functions.clock import shop_time
 from storefront.functions.money import money, round_cents, zero_money
 from storefront.functions.ranking import positions
 from storefront.functions.running import previous_value, running_sum
@@ -110,6 +111,37 @@ def wallet_balance_check(users: DataFrame, ledger: DataFrame) -> DataFrame:
     return checked.where(F.col("stored") != F.col("ledger_balance"))
 
 
+def wallet_liability_by_month(ledger: DataFrame) -> DataFrame:
+    """Unspent wallet money at the end of each calendar month, with the month's top-ups and purchases.
+
+    A user's last balance of a month changes the totals by its difference to
+    the one before, so months without entries need no rows per user. The
+    windows hold one row for each month.
+    """
+    entries = distinct_ledger(ledger).withColumn("month", F.trunc("created_at", "month"))
+    last = entries.groupBy("user_id", "month").agg(F.max_by("balance_after", F.struct("created_at", "id")).alias("_now"))
+    before = F.coalesce(F.lag("_now").over(Window.partitionBy("user_id").orderBy("month")), zero_money())
+    none = zero_money()
+    steps = last.withColumn("_before", before).groupBy("month").agg(
+        F.sum((F.col("_now") > 0).cast("long") - (F.col("_before") > 0).cast("long")).alias("holders"),
+        F.sum(F.greatest("_now", none) - F.greatest("_before", none)).alias("owed"),
+        F.sum(F.least("_now", none) - F.least("_before", none)).alias("overdrawn"),
+    )
+    moved = entries.groupBy("month").agg(
+        F.sum(F.when(F.col("type") == "TOPUP", F.col("amount"))).alias("topups"),
+        F.sum(F.when(F.col("type") == "PURCHASE", F.col("amount"))).alias("purchases"),
+    )
+    span = moved.agg(F.min("month").alias("a"), F.max("month").alias("b")).where(F.col("a").isNotNull())
+    months = span.select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    wide = lambda value: F.coalesce(value, F.lit(0)).cast("decimal(28,2)")
+    return months.join(steps, "month", "left").join(moved, "month", "left").select(
+        "month", F.sum("holders").over(so_far).alias("holders"),
+        *[wide(F.sum(name).over(so_far)).alias(name) for name in ("owed", "overdrawn")],
+        *[wide(F.col(name)).alias(name) for name in ("topups", "purchases")],
+    )
+
+
 def apply_wallet_topups(users: DataFrame, commands: DataFrame) -> DataFrame:
     """Judge top-ups in seq order and give each accepted one's amount, balance after and note.
 
@@ -144,11 +176,15 @@ def apply_wallet_topups(users: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def topup_ledger_entries(outcomes: DataFrame, ledger: DataFrame) -> DataFrame:
-    """TOPUP ledger rows for accepted top-ups, with new ids above every issued ledger id."""
+    """TOPUP ledger rows for accepted top-ups, with new ids above every issued ledger id.
+
+    They carry the shop's +07:00 clock, as purchase entries do, so that both
+    kinds sort in the order in which they happened.
+    """
     base = ledger.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     return outcomes.where(F.col("reason").isNull()).select(
         (F.lit(base) + F.col("seq")).alias("id"), "user_id", F.lit("TOPUP").alias("type"), "amount",
-        "balance_after", "note", F.col("ts").alias("created_at"),
+        "balance_after", "note", shop_time("ts").alias("created_at"),
     )
 
 
@@ -202,3 +238,19 @@ c AS (SELECT u.id AS user_id, CAST(coalesce(u.wallet_balance, 0) AS DECIMAL(18,2
       FROM users u LEFT JOIN last ON last.user_id = u.id)
 SELECT * FROM c WHERE stored <> ledger_balance
 """
+
+WALLET_LIABILITY_BY_MONTH_SQL = """
+WITH l AS (SELECT DISTINCT * FROM wallet_ledger),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(created_at)), date_trunc('month', max(created_at)),
+                                         INTERVAL 1 MONTH)) AS DATE) AS month FROM l),
+b AS (SELECT m.month, l.user_id, arg_max(l.balance_after, (l.created_at, l.id)) AS b
+      FROM m JOIN l ON l.created_at < m.month + INTERVAL 1 MONTH GROUP BY 1, 2),
+h AS (SELECT month, count(*) FILTER (b > 0) AS holders, sum(greatest(b, 0)) AS owed, sum(least(b, 0)) AS overdrawn
+      FROM b GROUP BY 1),
+t AS (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, sum(amount) FILTER (type = 'TOPUP') AS topups,
+             sum(amount) FILTER (type = 'PURCHASE') AS purchases FROM l GROUP BY 1)
+SELECT h.month, CAST(holders AS BIGINT) AS holders, CAST(owed AS DECIMAL(28,2)) AS owed,
+       CAST(overdrawn AS DECIMAL(28,2)) AS overdrawn, CAST(coalesce(topups, 0) AS DECIMAL(28,2)) AS topups,
+       CAST(coalesce(purchases, 0) AS DECIMAL(28,2)) AS purchases
+FROM h LEFT JOIN t ON t.month = h.month
+"""

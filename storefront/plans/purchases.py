@@ -1,9 +1,13 @@
 """Purchase request jobs: baskets, pricing, funnel and serial settlement."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storefront.operators import purchases as P
-from storefront.sources.tables import load_log, load_shop
+from storefront.operators.reports import version_changes
+from storefront.sources import versions
+from storefront.sources.tables import Shop, load_log, load_shop
+from storefront.streaming.common import new_state_root
 
 
 def _requests(spark, source):
@@ -47,6 +51,37 @@ def settle_purchase_requests(spark: SparkSession, source: str) -> DataFrame:
     return out.select("seq", "reason", "total_paid", "balance_after")
 
 
+def publish_settlement(spark: SparkSession, requests: DataFrame, shop: Shop, root: str, version: int) -> Shop:
+    """Settle ``requests`` on ``shop`` and publish all tables and the outcomes as ``version`` under ``root``.
+
+    Returns the shop as read back from the version. One that is committed
+    already is only read, so a restarted job applies no request twice.
+    """
+    folder = versions.committed_attempt(spark, root, version)
+    if folder is None:
+        outcomes = P.settle_purchase_requests(requests, shop)
+        results = outcomes.select("seq", "reason", "total_paid", "balance_after")
+        folder = versions.publish(spark, P.settlement_tables(shop, outcomes) | {"outcomes": results}, root, version)
+    return load_shop(spark, folder)
+
+
+def settle_in_batches(spark: SparkSession, requests: DataFrame, shop: Shop, root: str, batches: int = 2) -> Shop:
+    """Settle ``requests`` in consecutive ranges of ``seq``, each on the version that the one before it published."""
+    low, high = (seq or 0 for seq in requests.agg(F.min("seq"), F.max("seq")).first())
+    step = (high - low) // batches + 1
+    for number in range(batches):
+        start = low + number * step
+        shop = publish_settlement(spark, requests.where(F.col("seq").between(start, start + step - 1)), shop, root, number)
+    return shop
+
+
+def settle_then_publish(spark: SparkSession, source: str) -> DataFrame:
+    """What settling all purchase requests in two published batches changes in each shop table."""
+    shop = load_shop(spark, source)
+    settled = settle_in_batches(spark, _requests(spark, source), shop, new_state_root(spark, "settled-batches"))
+    return version_changes(shop, settled)
+
+
 NORMALIZE_BASKETS_SQL = P.NORMALIZE_BASKETS_SQL
 UNKNOWN_GAMES_SQL = P.UNKNOWN_GAMES_SQL
 ALREADY_OWNED_SQL = P.ALREADY_OWNED_SQL

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storefront import schemas
 from storefront.operators import reports as R
 from storefront.sources import versions
-from storefront.sources.tables import load_shop, read_table
+from storefront.sources.tables import load_shop, read_checked_table, read_table
 
 
 def daily_sales_series(spark: SparkSession, source: str) -> DataFrame:
@@ -40,10 +40,20 @@ def merge_order_export(spark: SparkSession, source: str) -> DataFrame:
 
 
 def load_shop_snapshot(spark: SparkSession, source: str) -> DataFrame:
-    tables = {name: read_table(spark, source, name) for name in schemas.STATE_TABLES}
+    tables = {name: read_checked_table(spark, source, name) for name in schemas.STATE_TABLES}
     return R.snapshot_report(spark, tables)
 
 
+def publish_clean_snapshot(spark: SparkSession, source: str, root: str, version: int) -> str:
+    """Publish the seven tables without their bad rows, and these beside them as ``<table>_rejected``."""
+    parts = {}
+    for name in schemas.STATE_TABLES:
+        rows = read_checked_table(spark, source, name).distinct()
+        bad = R.lacks_value(name, rows.columns)
+        parts |= {name: rows.where(~bad), f"{name}_rejected": rows.where(bad)}
+    return versions.publish(spark, parts, root, version)
+
+
 def publish_merged_orders(spark: SparkSession, source: str, root: str, version: int) -> str:
     """Merge the order export of ``source`` into the orders of the latest committed version
     under ``root`` and publish it, partitioned by month, as ``version`` (a no-op when committed)."""

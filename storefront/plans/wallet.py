@@ -30,6 +30,10 @@ def wallet_balance_check(spark: SparkSession, source: str) -> DataFrame:
     return W.wallet_balance_check(read_table(spark, source, "users"), _ledger(spark, source))
 
 
+def wallet_liability_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return W.wallet_liability_by_month(_ledger(spark, source))
+
+
 def apply_wallet_topups(spark: SparkSession, source: str) -> DataFrame:
     out = W.apply_wallet_topups(read_table(spark, source, "users"), load_log(spark, source, "shopper_commands"))
     return out.select("seq", "user_id", "reason", "amount", "balance_after", "note")
@@ -40,3 +44,4 @@ WALLET_STATEMENT_SQL = W.WALLET_STATEMENT_SQL
 RUNNING_BALANCE_SQL = W.RUNNING_BALANCE_SQL
 LEDGER_CHAIN_CHECK_SQL = W.LEDGER_CHAIN_CHECK_SQL
 WALLET_BALANCE_CHECK_SQL = W.WALLET_BALANCE_CHECK_SQL
+WALLET_LIABILITY_BY_MONTH_SQL = W.WALLET_LIABILITY_BY_MONTH_SQL

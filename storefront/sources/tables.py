@@ -24,6 +24,15 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ALL_TABLES[name]).parquet(table_path(source, name))
 
 
+def read_checked_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """``read_table``, but a declared column that the file lacks or holds with another type is an error."""
+    found = {field.name: field.dataType for field in spark.read.parquet(table_path(source, name)).schema}
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in schemas.ALL_TABLES[name] if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{table_path(source, name)} does not have the declared columns: {', '.join(wrong)}")
+    return read_table(spark, source, name)
+
+
 def load_log(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Scan one of the raw command logs (purchase_requests, shopper_commands, ...)."""
     if name not in schemas.COMMAND_LOGS:
