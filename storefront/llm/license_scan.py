@@ -49,10 +49,10 @@ NOTICES = (
 NORMAL = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
 
 
-def seeds(phrase: bytes, edits: int) -> list[tuple[int, bytes]]:
-    """``phrase`` cut into ``edits`` + 1 pieces of almost equal length, with their starts."""
+def seeds(phrase: str, edits: int) -> list[tuple[int, bytes]]:
+    """``phrase`` cut into ``edits`` + 1 pieces of almost equal length, with the characters before each."""
     cuts = [len(phrase) * i // (edits + 1) for i in range(edits + 2)]
-    return [(start, phrase[start:end]) for start, end in zip(cuts, cuts[1:])]
+    return [(start, phrase[start:end].encode()) for start, end in zip(cuts, cuts[1:])]
 
 
 def places(text: bytes, piece: bytes) -> list[int]:
@@ -86,22 +86,21 @@ def scan_licenses(docs: DataFrame, names: tuple[Notice, ...] = NAMES, notices: t
 
         exact = [(n.label, f" {n.phrase} ".encode()) for n in names]
         fuzzy = [
-            (n, seeds(n.phrase.encode(), n.edits), regex.compile(rf"(?b)\b(?:{regex.escape(n.phrase)}){{e<={n.edits}}}\b"))
+            (n, seeds(n.phrase, n.edits), regex.compile(rf"(?b)\b(?:{regex.escape(n.phrase)}){{e<={n.edits}}}\b"))
             for n in notices
         ]
 
         def near(text: bytes, notice: Notice, pieces, pattern) -> list[tuple[int, int, int]]:
             """Byte start, byte end and edits of each match of a notice."""
-            length, spare = len(notice.phrase), notice.edits + 1
-            starts = sorted(at - start for start, piece in pieces for at in places(text, piece))
             found, done = [], 0
-            for start in starts:
-                left, right = max(done, start - spare), start + length + spare
-                if right <= done:
+            for at, start in sorted((at, start) for start, piece in pieces for at in places(text, piece)):
+                if at < done:
                     continue
-                while text[left] & 0xC0 == 0x80:  # inside a character
-                    left += 1
-                window = text[left:right].decode(errors="ignore")
+                # Counted in characters, as edits are: one more than they can add on each side of the seed.
+                before, after = start + notice.edits + 1, len(notice.phrase) - start + notice.edits + 1
+                head = text[max(done, at - 4 * before) : at].decode(errors="ignore")[-before:]
+                window = head + text[at : at + 4 * after].decode(errors="ignore")[:after]
+                left = at - len(head.encode())
                 if match := pattern.search(window):
                     begin = left + len(window[: match.start()].encode())
                     done = begin + len(match[0].encode())

@@ -141,6 +141,13 @@ def test_licences_and_their_errors(docs):
     assert found[43]["n_words"] == 0 and found[43]["first_word"] is None
 
 
+def test_licences_with_typographic_characters(spark):
+    # Made-up notices with characters of several bytes, before, in and after the phrase.
+    made = ["“Été” released under the “MIT” License", "“released” under the mit license’s", "𝒜𝒜 released𝒜 under𝒜 the mit license 𝒜𝒜", "released “under” “the” mit license"]
+    found = rows(license_scan.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")))
+    assert [found[i]["spans"] for i in range(4)] == ["mit:1:5:2", "mit:0:5:1", "mit:1:5:2", ""]
+
+
 def test_fingerprints_estimate_likeness(docs):
     found = rows(fingerprints.compare_with_next(docs))
     made = texts()
