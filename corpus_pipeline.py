@@ -37,9 +37,8 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataF
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; null ids stay."""
-    copies = simhash.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return _like(docs, docs.join(copies, "doc_id", "left_anti"))
+    """Keep one document of each group of near copies, that with the smallest id."""
+    return _like(docs, simhash.drop_near_duplicates(docs))
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -15,11 +15,11 @@ for each pair. A group too large for that is masked again by a second family.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.llm.components import connected_components
@@ -34,8 +34,8 @@ GROUP_SIZE = 50_000
 ALL_BITS = (1 << 64) - 1
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the SimHash ``fingerprint`` (long) of every row of ``docs``, from its ``text``.
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``carry`` and the SimHash ``fingerprint`` (long) of every row of ``docs``, from its ``text``.
 
     Words are runs of characters other than ASCII white space, after
     lower-casing A-Z. Every run of ``words`` words counts, repeats included; a
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
 
         return lambda texts: [[simhash(text) for text in texts]]
 
-    return per_text(docs, make, {"fingerprint": "long"})
+    return per_text(docs, make, {"fingerprint": "long"}, carry=carry)
 
 
 def covering_masks(radius: int, turn: int = 1) -> list[int]:
@@ -165,6 +165,15 @@ def near_links(points: DataFrame, radius: int = MAX_BITS, group_size: int = GROU
         turn += 2
 
 
+def first_of_linked(prints: DataFrame, key: Column, radius: int) -> DataFrame:
+    """Every ``fingerprint`` of ``prints`` with ``first``, the smallest ``key`` of the rows that links lead to."""
+    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    roots = connected_components(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    linked = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    smallest = linked.groupBy("root").agg(F.min("first").alias("first"))
+    return linked.drop("first").join(smallest, "root").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
@@ -176,12 +185,30 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = M
     """
     ensure_checkpoint_dir(docs.sparkSession)
     prints = fingerprints(docs, words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
-    linked = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    classes = linked.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = first_of_linked(prints, F.col("doc_id"), radius)
+    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
+    """``docs`` with exactly one row of each group that ``near_duplicates`` links.
+
+    The row with the smallest ``doc_id`` stays, a null one only where no other
+    is linked. Rows are told apart by ``doc_id`` and text, so a ``doc_id`` may
+    stand for several texts; of rows equal in both, any one stays.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    docs = docs.withColumn("_version", F.xxhash64("text"))
+    prints = fingerprints(docs, words, ("doc_id", "_version")).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_version")
+    rows = prints.groupBy("fingerprint", "doc_id", "_version").agg(F.count(F.lit(1)).alias("times"))
+    # Most rows have no copy; only the others are looked up.
+    copied = rows.join(first_of_linked(prints, row, radius), "fingerprint").select(
+        F.col("doc_id").alias("_id"), F.col("_version").alias("_of"), row.eqNullSafe(F.col("first")).alias("stays"), "times"
+    ).filter("not stays or times > 1").checkpoint()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_of"))
+    alone = docs.join(copied, same, "left_anti")
+    repeated = docs.join(copied.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "_version"])
+    return alone.unionByName(repeated).drop("_version")
 
 
 def document_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

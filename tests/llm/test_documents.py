@@ -115,6 +115,15 @@ def test_near_copies_share_a_component(docs):
     assert found[42]["fingerprint"] == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    # Made-up texts: ids that are repeated, shared by two texts, or missing.
+    a, b, c, d = ("tree river stone " * 9, "lamp cloud été " * 9, "of the mañana x1 " * 9, "don't Ähre seven " * 9)
+    made = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d)]
+    table = spark.createDataFrame(made, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_near_copies(spark, table, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (3, c), (None, d)], key=str)
+
+
 def test_covering_masks_miss_no_pair():
     rng = random.Random(2)
     for turn in (1, 3):
