@@ -25,8 +25,13 @@ def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
+    """Drop documents in which no language can be told: null texts and texts without a letter.
+
+    The others stay even if the table has no labelled text to learn languages from.
+    """
     model = language_id.train(docs.filter(~language_id.held_out(F.col("doc_id"))))
+    if model is None:
+        return _like(docs, docs.filter(F.col("text").rlike(r"\p{L}")))
     found = language_id.predict(docs, model, [name for name in docs.columns if name in COLUMNS])
     return _like(docs, found.filter(F.col("lang_pred") != language_id.UNKNOWN))
 

@@ -174,6 +174,12 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert found.filter("lang = lang_pred").count() > 0.97 * found.count()
 
 
+def test_texts_stay_if_no_language_can_be_learned(spark):
+    made = [(1, "river stone", None), (2, "Ähre", None), (3, "12 34", None), (4, None, None), (5, "", None), (6, "1 木", None)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    assert set(rows(corpus_pipeline.known_language(spark, table, ""))) == {1, 2, 6}
+
+
 def test_empty_tables_and_the_whole_pipeline(spark, docs):
     for table in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
