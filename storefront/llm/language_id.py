@@ -27,9 +27,11 @@ from storefront.session import ensure_checkpoint_dir
 
 #: Longest context in bytes.
 ORDER = 4
-#: Labelled documents used for each language, and the longest text among them.
+#: Labelled documents used for each language, and the bytes after which no further one is taken.
 TRAINING_DOCS = 400
-TRAINING_BYTES = 20_000
+TRAINING_BYTES = 8_000_000
+#: Characters counted at once; bounds a task's memory for long texts.
+PIECE = 1_000_000
 UNKNOWN = "und"
 
 
@@ -131,20 +133,25 @@ class CodeLengths:
         return bits + 8 * np.bincount(text, minlength=len(texts))[:, None]
 
 
-def train(labelled: DataFrame, order: int = ORDER, per_language: int = TRAINING_DOCS) -> CodeLengths | None:
+def train(labelled: DataFrame, order: int = ORDER, per_language: int = TRAINING_DOCS, most_bytes: int = TRAINING_BYTES) -> CodeLengths | None:
     """Learn from the ``text`` and ``lang`` of ``labelled``; None if it has no usable row.
 
-    For each language, the ``per_language`` documents that come first in a
-    fixed random order are used, among texts of up to ``TRAINING_BYTES`` bytes.
-    That bounds the model; scoring reads every text whole.
+    For each language, the documents that come first in a fixed random order
+    are used whole: ``per_language`` of them, or fewer once they hold
+    ``most_bytes`` bytes. So a language with only long texts is learned from
+    fewer of them. That bounds the model; scoring reads every text whole.
     """
     ensure_checkpoint_dir(labelled.sparkSession)
-    usable = labelled.filter(F.col("lang").isNotNull() & F.octet_length("text").between(1, TRAINING_BYTES))
+    usable = labelled.filter(F.col("lang").isNotNull() & (F.octet_length("text") > 0))
     order_key = F.xxhash64("doc_id", "text")
-    keyed = usable.select("lang", order_key.alias("at"), F.pmod(order_key, F.lit(64)).alias("slice"))
+    keyed = usable.select("lang", order_key.alias("at"), F.octet_length("text").alias("size"), F.pmod(order_key, F.lit(64)).alias("slice"))
     # First within slices of a language, so that a language with most of the rows is no single task's.
     first = keyed.withColumn("n", F.row_number().over(Window.partitionBy("lang", "slice").orderBy("at"))).filter(F.col("n") <= per_language)
-    chosen = first.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("at"))).filter(F.col("n") <= per_language)
+    in_order = Window.partitionBy("lang").orderBy("at")
+    before = F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = first.select("lang", "at", F.row_number().over(in_order).alias("n"), before.alias("before")).filter(
+        (F.col("n") <= per_language) & (F.col("before") < most_bytes)
+    )
     last = {row["lang"]: row["last"] for row in chosen.groupBy("lang").agg(F.max("at").alias("last")).collect()}
     if not last:
         return None
@@ -154,9 +161,9 @@ def train(labelled: DataFrame, order: int = ORDER, per_language: int = TRAINING_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name in pc.unique(batch.column(0)).to_pylist():
-                texts = batch.filter(pc.equal(batch.column(0), name)).column(1).to_pylist()
-                for text in texts:
-                    grams, counts = np.unique(_grams([text], order)[0], return_counts=True)
+                texts = [text.decode(errors="replace") for text in batch.filter(pc.equal(batch.column(0), name)).column(1).to_pylist()]
+                for piece in (text[at : at + PIECE] for text in texts for at in range(0, len(text), PIECE)):
+                    grams, counts = np.unique(_grams([piece.encode()], order)[0], return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([languages.index(name)] * len(grams), pa.int32()), pa.array(grams.view(np.int64)), pa.array(counts)],
                         ["language", "gram", "n"],

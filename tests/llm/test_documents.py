@@ -174,6 +174,16 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert found.filter("lang = lang_pred").count() > 0.97 * found.count()
 
 
+def test_languages_with_only_long_texts_are_learned(spark):
+    long = "der Fluss und die Ähre " * 1000
+    made = [(i, long, "de") for i in range(4)] + [(i, "the river and the stone", "en") for i in range(4, 8)]
+    table = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    model = language_id.train(table, most_bytes=30_000)
+    assert model.languages == ["de", "en"]
+    bits = model.score([b"und die", b"and the"])
+    assert bits.argmin(axis=1).tolist() == [0, 1]
+
+
 def test_texts_stay_if_no_language_can_be_learned(spark):
     made = [(1, "river stone", None), (2, "Ähre", None), (3, "12 34", None), (4, None, None), (5, "", None), (6, "1 木", None)]
     table = spark.createDataFrame(made, "doc_id long, text string, lang string")
