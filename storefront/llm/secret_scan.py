@@ -108,20 +108,21 @@ def upper_tail(z: Column) -> Column:
     return F.when(z >= 0, half).otherwise(1 - half)
 
 
-def chi_squared_p(found: Column, alphabet: str) -> Column:
+def chi_squared_p(found: Column, alphabet: Column) -> Column:
     """How often random strings are at least as uneven in their use of the symbols."""
-    n, symbols = F.char_length(found), len(alphabet)
-    counts = [n - F.char_length(F.replace(found, F.lit(symbol), F.lit(""))) for symbol in alphabet]
-    squares = F.aggregate(F.array(*counts), F.lit(0.0), lambda sum, c: sum + c.cast("double") * c)
+    n, symbols = F.char_length(found), F.char_length(alphabet)
+    counts = F.transform(F.split(alphabet, ""), lambda symbol: n - F.char_length(F.replace(found, symbol, F.lit(""))))
+    squares = F.aggregate(counts, F.lit(0.0), lambda sum, c: sum + c.cast("double") * c)
     spread = (squares * symbols / n - n) / (symbols - 1)
     # The cube root of a chi-squared variable is close to normal.
     deviation = 2 / (9 * (symbols - 1))
-    return upper_tail((F.cbrt(spread) - (1 - deviation)) / math.sqrt(deviation))
+    return upper_tail((F.cbrt(spread) - (1 - deviation)) / F.sqrt(deviation))
 
 
-def runs_p(found: Column, alphabet: str) -> Column:
+def runs_p(found: Column, alphabet: Column) -> Column:
     """How often random strings change at least as unusually often or seldom between the halves of the alphabet."""
-    half = len(alphabet) // 2
+    half = F.floor(F.char_length(alphabet) / 2).cast("int")
+    halves = F.concat(F.repeat(F.lit("0"), half), F.repeat(F.lit("1"), F.char_length(alphabet) - half))
     n = F.char_length(found).cast("double")
 
     def test(bits: Column) -> Column:
@@ -132,13 +133,13 @@ def runs_p(found: Column, alphabet: str) -> Column:
         variance = both * (both - n) / (n * n * (n - 1))
         return F.when(variance > 0, 2 * upper_tail(F.abs(changes + 1 - expected) / F.sqrt(variance))).otherwise(SMALLEST_P)
 
-    return let(F.translate(found, alphabet, "0" * half + "1" * (len(alphabet) - half)), test)
+    return let(F.call_function("translate", found, alphabet, halves), test)
 
 
-def serial_p(found: Column, alphabet: str) -> Column:
+def serial_p(found: Column, alphabet: Column) -> Column:
     """How often neighbouring symbols of random strings are at least as correlated."""
     n = F.char_length(found).cast("double")
-    numbers = F.transform(F.split(found, ""), lambda symbol: F.instr(F.lit(alphabet), symbol).cast("double"))
+    numbers = F.transform(F.split(found, ""), lambda symbol: F.instr(alphabet, symbol).cast("double"))
 
     def test(values: Column) -> Column:
         total = F.aggregate(values, F.lit(0.0), lambda sum, x: sum + x)
@@ -163,12 +164,12 @@ def serial_p(found: Column, alphabet: str) -> Column:
 def randomness(found: Column) -> Column:
     """The combined p-value of the three tests under the encoding that fits ``found``."""
 
-    def combined(alphabet: str) -> Column:
+    def combined(alphabet: Column) -> Column:
         tests = [test(found, alphabet) for test in (chi_squared_p, runs_p, serial_p)]
         logs = [F.log(F.greatest(F.least(p, F.lit(1.0)), F.lit(SMALLEST_P))) for p in tests]
         return let(-(logs[0] + logs[1] + logs[2]), lambda x: F.exp(-x) * (1 + x + x * x / 2))
 
-    return F.coalesce(*[F.when(found.rlike(pattern), combined(alphabet)) for pattern, alphabet in ENCODINGS])
+    return let(F.coalesce(*[F.when(found.rlike(pattern), F.lit(alphabet)) for pattern, alphabet in ENCODINGS]), combined)
 
 
 def length_range(found: Column) -> Column:

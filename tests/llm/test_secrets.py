@@ -70,7 +70,7 @@ def test_p_values_are_even_for_random_strings(spark):
     """A tenth of random strings should have a p-value below a tenth, and so on."""
     rnd, alphabet = random.Random(7), string.digits + "abcdef"
     rows = [("".join(rnd.choices(alphabet, k=64)),) for _ in range(4000)]
-    tests = [test(F.col("s"), alphabet) for test in (chi_squared_p, runs_p, serial_p)]
+    tests = [test(F.col("s"), F.lit(alphabet)) for test in (chi_squared_p, runs_p, serial_p)]
     values = spark.createDataFrame(rows, "s string").select(*tests).collect()
     for column in zip(*values):
         for share in (0.1, 0.5, 0.9):
