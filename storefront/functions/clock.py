@@ -1,5 +1,7 @@
 """The shop's clock: requests carry UTC times, the shop works on +07:00 wall time."""
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def shop_time(utc_ts) -> Column:
     return col_of(utc_ts) + F.make_dt_interval(hours=F.lit(SHOP_OFFSET_HOURS))
 
 
+def shop_now() -> dt.datetime:
+    """The shop's wall-clock time at this moment."""
+    return dt.datetime.now(dt.UTC).replace(tzinfo=None) + dt.timedelta(hours=SHOP_OFFSET_HOURS)
+
+
 def shop_date(utc_ts) -> Column:
     """The shop's calendar date at a UTC instant."""
     return F.to_date(shop_time(utc_ts))

@@ -32,8 +32,8 @@ def first_failure(*rules) -> Column:
     return out.otherwise(F.lit(None).cast("string"))
 
 
-def valid_price(price) -> Column:
-    """True when the text, trimmed, is a finite decimal number >= 0."""
+def is_price(price) -> Column:
+    """True when the text, trimmed, is a finite decimal number >= 0, however large."""
     t = trim_ws(price)
     as_double = t.try_cast("double")
     return (
@@ -42,10 +42,14 @@ def valid_price(price) -> Column:
         & ~F.isnan(as_double)
         & (as_double != float("inf"))
         & (as_double >= 0)
-        & parse_price(price).isNotNull()
     )
 
 
+def valid_price(price) -> Column:
+    """True when the text is a price that fits the money type."""
+    return is_price(price) & parse_price(price).isNotNull()
+
+
 def parse_price(price) -> Column:
     """The price text as money, rounded half up to cents."""
     return trim_ws(price).try_cast("decimal(18,2)")

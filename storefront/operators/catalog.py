@@ -18,20 +18,22 @@ from storefront.functions.categories import (
     parse_categories,
     split_categories,
 )
-from storefront.functions.clock import epoch_millis, shop_date
+from storefront.functions.clock import epoch_millis, shop_date, shop_time
 from storefront.functions.ranking import positions
 from storefront.functions.text import is_blank, like_contains, python_trim, trim_ws
 from storefront.functions.urls import asset_url
-from storefront.operators.joins import with_group_stats
 from storefront.functions.validation import (
     bad_title,
     category_failure,
     first_failure,
+    is_price,
     parse_date,
     parse_price,
     valid_date,
     valid_price,
 )
+from storefront.operators.in_order import judge_in_order, next_version, values_after
+from storefront.operators.joins import with_group_stats
 
 # Upload rules: accepted declared types (matched ignoring case) and the size limit.
 IMAGE_TYPES = ("image/png", "image/jpg", "image/jpeg", "image/webp")
@@ -91,9 +93,11 @@ def validate_games(commands: DataFrame) -> DataFrame:
 
 
 def _add_failure(with_date: bool = False):
+    """The first failing rule of a submission; ``with_date`` adds what matters once it is stored: its date, and a price that fits."""
+    price_ok = valid_price("price") if with_date else is_price("price")
     rules = [
         (bad_title("title"), "BAD_TITLE"),
-        (F.col("price").isNull() | ~valid_price("price"), "BAD_PRICE"),
+        (F.col("price").isNull() | ~price_ok, "BAD_PRICE"),
     ]
     cats = category_failure("_parsed")
     head = first_failure(*rules)
@@ -182,13 +186,33 @@ def append_games(games: DataFrame, outcomes: DataFrame) -> DataFrame:
     return games.unionByName(new)
 
 
+def _patch_failure(has_image):
+    """The first rule that a patch's fields break, whatever the game: needs ``_parsed`` categories."""
+    has_date = ~is_blank("release_date")
+    supplied_any = (
+        F.col("title").isNotNull() | F.col("price").isNotNull() | F.col("categories").isNotNull()
+        | has_image | F.col("description").isNotNull() | has_date
+        | F.coalesce(F.col("clear_description"), F.lit(False))
+    )
+    return F.coalesce(
+        F.when(F.col("categories").isNotNull(), category_failure("_parsed")),
+        first_failure(
+            (F.col("title").isNotNull() & bad_title("title"), "BAD_TITLE"),
+            (F.col("price").isNotNull() & ~valid_price("price"), "BAD_PRICE"),
+            (has_date & ~valid_date("release_date"), "BAD_DATE"),
+            (~supplied_any, "NOTHING_TO_CHANGE"),
+        ),
+    )
+
+
 def patch_games(commands: DataFrame, games: DataFrame) -> DataFrame:
     """Judge partial game updates and give each accepted game's new values.
 
     Only the lowest seq per game is considered (DUPLICATE_COMMAND otherwise).
     Supplied fields replace (title trimmed, categories canonical, description
-    trimmed); ``clear_description`` clears it; a blank date is ignored. The
-    merged natural key must not equal another game's.
+    trimmed); ``clear_description`` clears it; a blank date is ignored. A new
+    image alone is a change, too. The merged natural key must not equal
+    another game's.
     """
     patches = commands.where(F.col("action") == "patch_game").withColumn("_parsed", parse_categories("categories"))
     patches = with_group_stats(patches, ["game_id"], F.min("seq").alias("_first"))
@@ -199,12 +223,6 @@ def patch_games(commands: DataFrame, games: DataFrame) -> DataFrame:
         F.col("description").alias("_old_desc"), F.col("release_date").alias("_old_date"), F.lit(True).alias("_known"),
     )
     j = patches.join(current, "game_id", "left")
-    has_date = ~is_blank("release_date")
-    supplied_any = (
-        F.col("title").isNotNull() | F.col("price").isNotNull() | F.col("categories").isNotNull()
-        | F.col("image").isNotNull() | F.col("description").isNotNull() | has_date
-        | F.coalesce(F.col("clear_description"), F.lit(False))
-    )
     new_title = F.coalesce(trim_ws("title"), F.col("_old_title"))
     new_cats = F.when(F.col("_parsed").isNotNull(), canonical_categories("_parsed")).otherwise(F.col("_old_cats"))
     j = j.withColumn("_new_title", new_title).withColumn("_new_cats", new_cats)
@@ -215,14 +233,8 @@ def patch_games(commands: DataFrame, games: DataFrame) -> DataFrame:
     j = j.join(clashes.withColumn("_clash", F.lit(True)), "seq", "left")
     reason = F.coalesce(
         first_failure((F.col("_dup"), "DUPLICATE_COMMAND"), (F.col("_known").isNull(), "UNKNOWN_GAME")),
-        F.when(F.col("categories").isNotNull(), category_failure("_parsed")),
-        first_failure(
-            (F.col("title").isNotNull() & bad_title("title"), "BAD_TITLE"),
-            (F.col("price").isNotNull() & ~valid_price("price"), "BAD_PRICE"),
-            (has_date & ~valid_date("release_date"), "BAD_DATE"),
-            (~supplied_any, "NOTHING_TO_CHANGE"),
-            (F.col("_clash").isNotNull(), "DUPLICATE"),
-        ),
+        _patch_failure(F.col("image").isNotNull()),
+        first_failure((F.col("_clash").isNotNull(), "DUPLICATE")),
     )
     j = j.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -236,7 +248,7 @@ def patch_games(commands: DataFrame, games: DataFrame) -> DataFrame:
         F.when(ok, F.coalesce(parse_price("price"), F.col("_old_price"))).alias("price"),
         F.when(ok, F.col("_new_cats")).alias("category_name"),
         F.when(ok, desc).alias("description"),
-        F.when(ok, F.when(has_date, parse_date("release_date")).otherwise(F.col("_old_date"))).alias("release_date"),
+        F.when(ok, F.when(~is_blank("release_date"), parse_date("release_date")).otherwise(F.col("_old_date"))).alias("release_date"),
         F.when(ok, F.coalesce(F.col("image"), F.col("_old_images"))).alias("images"),
     )
 
@@ -274,6 +286,56 @@ def drop_deleted(table: DataFrame, outcomes: DataFrame, id_col: str = "game_id")
     return table.join(gone, "id", "left_anti")
 
 
+GAME_FIELDS = ("title", "price", "category_name", "images", "description", "release_date")
+
+
+def run_catalog_commands(commands: DataFrame, games: DataFrame, id_base: int) -> DataFrame:
+    """Run add, patch and delete commands for games one at a time in seq order.
+
+    Each sees the catalog that earlier accepted commands left, so a title and
+    category set that was given up is free. ``commands`` may name a game by
+    ``added_seq``, the seq of the command that added it. Field rules and
+    reasons are those of the jobs for single kinds of command. An added game
+    gets the id ``id_base`` + seq; ``id_base`` must be no less than any id in
+    use or named by a command.
+
+    Returns one row per command: ``seq``, ``id`` of the game, ``kind``,
+    ``reason`` (null if accepted), ``at`` and the game's values after it.
+    """
+    commands = commands.withColumn("_parsed", parse_categories("categories"))
+    adds = F.col("action") == "add_game"
+    label = lambda id: F.concat(F.lit("game "), id)
+    added_id = F.lit(id_base) + F.when(adds, F.col("seq")).otherwise(F.col("added_seq"))
+    id = F.when(adds, added_id).otherwise(F.coalesce("game_id", added_id))
+    given = lambda supplied, value: F.when(adds | supplied, F.struct(value.alias("value")))
+    title, tags = trim_ws("title"), canonical_categories("_parsed")
+    cleared = F.coalesce(F.col("clear_description"), F.lit(False))
+    release = F.when(adds & is_blank("release_date"), shop_date("ts")).otherwise(parse_date("release_date"))
+    prepared = commands.select(
+        "seq", id.alias("id"), F.coalesce(label(id), F.concat(F.lit("none "), "seq")).alias("target"),
+        F.when(adds, "add").when(F.col("action") == "patch_game", "change").otherwise("delete").alias("kind"),
+        F.when(adds, _add_failure(with_date=True)).when(F.col("action") == "patch_game", _patch_failure(~is_blank("image"))).alias("fault"),
+        F.array(F.lower(title), F.when(F.col("_parsed").isNotNull(), F.lower(tags))).alias("parts"),
+        shop_time("ts").alias("at"),
+        given(F.col("title").isNotNull(), title).alias("title"),
+        given(F.col("price").isNotNull(), parse_price("price")).alias("price"),
+        given(F.col("categories").isNotNull(), tags).alias("category_name"),
+        given(~is_blank("image"), F.col("image")).alias("images"),
+        given(F.col("description").isNotNull() | cleared, F.when(adds, F.col("description")).when(~cleared, trim_ws("description")))
+        .alias("description"),
+        given(~is_blank("release_date"), release).alias("release_date"),
+    ).checkpoint()
+    stored = games.withColumn("target", label(F.col("id")))
+    names = stored.select("target", F.array(*catalog_key("title", "category_name")).alias("parts"))
+    judged = judge_in_order(prepared.select("seq", "kind", "target", "parts", "fault"), names, [(0, 1)], "UNKNOWN_GAME", whole_name=True)
+    return values_after(prepared.drop("parts", "fault").join(judged, "seq"), stored.select("target", *GAME_FIELDS), GAME_FIELDS)
+
+
+def catalog_after(games: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The catalog after the accepted commands that ``run_catalog_commands`` judged."""
+    return next_version(games, outcomes, GAME_FIELDS, {"created_at": F.col("first_at")})
+
+
 def image_manifest(uploads: DataFrame) -> DataFrame:
     """Accept uploads by declared type and size and derive the stored path of each accepted file."""
     mime = F.lower("mime")

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
+from storefront.functions.clock import shop_time
 from storefront.functions.money import amount_paid, clamp_percent, discount_amount, money
 from storefront.functions.ranking import positions
 from storefront.functions.text import is_blank, trim_ws
 from storefront.functions.validation import first_failure
+from storefront.operators.in_order import judge_in_order, next_version, values_after
 from storefront.operators.joins import with_group_stats
 from storefront.sources.tables import distinct_commands, distinct_orders
 
@@ -236,6 +238,44 @@ def delete_coupons(commands: DataFrame, coupons: DataFrame) -> DataFrame:
     return j.select("seq", "coupon_id", reason.alias("reason"))
 
 
+COUPON_FIELDS = ("code", "type", "value", "total_quota", "used_count", "is_active")
+
+
+def run_coupon_commands(commands: DataFrame, coupons: DataFrame, id_base: int) -> DataFrame:
+    """Run create, update and delete commands for coupons one at a time in seq order.
+
+    Each sees the coupons that earlier accepted commands left, so a code that
+    was given up is free. Field rules and reasons are those of the jobs for
+    single kinds of command. A created coupon gets the id ``id_base`` + seq;
+    ``id_base`` must be no less than any id in use or named by a command.
+
+    Returns one row per command: ``seq``, ``id`` of the coupon, ``kind``,
+    ``reason`` (null if accepted), ``at`` and the coupon's values after it.
+    """
+    adds, deletes = F.col("action") == "create_coupon", F.col("action") == "delete_coupon"
+    label = lambda id: F.concat(F.lit("coupon "), id)
+    id = F.when(adds, F.lit(id_base) + F.col("seq")).otherwise(F.col("coupon_id"))
+    given = lambda when, value, name: F.when(when, F.struct(value.alias("value"))).alias(name)
+    prepared = commands.select(
+        "seq", id.alias("id"), F.coalesce(label(id), F.concat(F.lit("none "), "seq")).alias("target"),
+        F.when(adds, "add").when(deletes, "delete").otherwise("change").alias("kind"),
+        F.when(~deletes & _missing_coupon_fields(), "MISSING_FIELDS").alias("fault"),
+        F.array(F.lower("code")).alias("parts"), shop_time("ts").alias("at"),
+        given(~deletes, F.col("code"), "code"), given(~deletes, F.col("coupon_type"), "type"),
+        given(~deletes, F.col("value"), "value"), given(~deletes, F.col("total_quota"), "total_quota"),
+        given(adds, F.lit(0), "used_count"), given(adds, F.lit(True), "is_active"),
+    ).checkpoint()
+    stored = coupons.withColumn("target", label(F.col("id")))
+    names = stored.select("target", F.array(F.lower("code")).alias("parts"))
+    judged = judge_in_order(prepared.select("seq", "kind", "target", "parts", "fault"), names, [(0,)], "UNKNOWN_COUPON", whole_name=True)
+    return values_after(prepared.drop("parts", "fault").join(judged, "seq"), stored.select("target", *COUPON_FIELDS), COUPON_FIELDS)
+
+
+def coupons_after(coupons: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The coupon table after the accepted commands that ``run_coupon_commands`` judged."""
+    return next_version(coupons, outcomes, COUPON_FIELDS, {"created_at": F.col("first_at"), "updated_at": F.col("first_at")})
+
+
 def redeem_coupons(coupons: DataFrame, orders: DataFrame, since) -> DataFrame:
     """Count the coupon uses of orders created at or after ``since`` and drop coupons they fill.
 

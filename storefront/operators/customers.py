@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
+from storefront.functions.clock import shop_time
 from storefront.functions.money import money, zero_money
 from storefront.functions.ranking import positions
 from storefront.functions.text import (
@@ -18,8 +19,10 @@ from storefront.functions.text import (
 )
 from storefront.functions.urls import asset_url
 from storefront.functions.validation import email_well_formed, first_failure, username_in_range
+from storefront.operators.in_order import judge_in_order, next_version, values_after
 from storefront.operators.iterate import iterate_until_stable
 from storefront.operators.joins import with_group_stats
+from storefront.session import ensure_checkpoint_dir
 
 
 def user_directory(users: DataFrame, base_url: str) -> DataFrame:
@@ -207,8 +210,11 @@ def patch_users(users: DataFrame, commands: DataFrame) -> DataFrame:
     """Judge profile updates; accepted rows give the new username, email and avatar.
 
     Only the lowest seq per user is considered (others: DUPLICATE_COMMAND).
-    New names and emails must not belong to another user of the snapshot.
+    New names and emails must not belong to another user of the snapshot, not
+    even to one who gives them up in this batch, nor be taken by an accepted
+    command with a lower seq.
     """
+    ensure_checkpoint_dir(users.sparkSession)
     updates = commands.where(F.col("action") == "update").select("seq", "user_id", "username", "email", "avatar_url")
     updates = with_group_stats(updates, ["user_id"], F.min("seq").alias("_first"))
     updates = updates.withColumn("_dup", F.col("user_id").isNotNull() & (F.col("seq") != F.col("_first"))).drop("_first")
@@ -235,7 +241,15 @@ def patch_users(users: DataFrame, commands: DataFrame) -> DataFrame:
         (supplied("email") & ~email_well_formed("email"), "BAD_EMAIL"),
         (F.col("_clash").isNotNull(), "DUPLICATE"),
     )
-    judged = judged.withColumn("reason", reason)
+    judged = judged.withColumn("_fault", reason).checkpoint()
+    # A name or email that a command leaves as it is competes with no other.
+    own = F.concat(F.lit("kept by "), "seq")
+    rivals = judged.where(F.col("_fault").isNull()).select(
+        "seq", F.coalesce("_name_key", own).alias("_name"), F.coalesce("_email_key", own).alias("email")
+    )
+    accepted = _accept_first_on_both_keys(rivals).select("seq", F.lit(True).alias("_first_taken"))
+    judged = judged.join(accepted, "seq", "left")
+    judged = judged.withColumn("reason", F.coalesce("_fault", F.when(F.col("_first_taken").isNull(), "DUPLICATE")))
     ok = F.col("reason").isNull()
     return judged.select(
         "seq", "user_id", "reason",
@@ -277,6 +291,47 @@ def append_registrations(users: DataFrame, outcomes: DataFrame) -> DataFrame:
     return users.unionByName(new)
 
 
+ACCOUNT_FIELDS = ("username", "email", "avatar_url")
+
+
+def run_account_commands(commands: DataFrame, users: DataFrame, id_base: int) -> DataFrame:
+    """Run sign-ups and profile updates one at a time in seq order.
+
+    Each sees the accounts that earlier accepted commands left, so a username
+    or email is free once no other account holds it. ``commands`` may name an
+    account by ``added_seq``, the seq of its sign-up. Field rules and reasons
+    are those of ``register_users`` and ``patch_users``. A new account gets the
+    id ``id_base`` + seq; ``id_base`` must be no less than any id in use or
+    named by a command.
+
+    Returns one row per command: ``seq``, ``id`` of the account, ``kind``,
+    ``reason`` (null if accepted), ``at`` and the account's values after it.
+    """
+    adds = F.col("action") == "register"
+    label = lambda id: F.concat(F.lit("user "), id)
+    added_id = F.lit(id_base) + F.when(adds, F.col("seq")).otherwise(F.col("added_seq"))
+    id = F.when(adds, added_id).otherwise(F.coalesce("user_id", added_id))
+    name, email = username_key("username"), email_key("email")
+    missing = (F.coalesce(name, F.lit("")) == "") | (F.coalesce(email, F.lit("")) == "")
+    given = lambda column, value: F.when(adds | F.col(column).isNotNull(), F.struct(value.alias("value"))).alias(column)
+    prepared = commands.select(
+        "seq", id.alias("id"), F.coalesce(label(id), F.concat(F.lit("none "), "seq")).alias("target"),
+        F.when(adds, "add").otherwise("change").alias("kind"),
+        F.when(adds, F.when(missing, "MISSING_FIELDS")).otherwise(_change_failure()).alias("fault"),
+        F.array(F.lower(name), email).alias("parts"), shop_time("ts").alias("at"),
+        given("username", name), given("email", email), given("avatar_url", F.col("avatar_url")),
+    ).checkpoint()
+    stored = users.withColumn("target", label(F.col("id")))
+    names = stored.select("target", F.array(F.lower(trim_ws("username")), email_key("email")).alias("parts"))
+    judged = judge_in_order(prepared.select("seq", "kind", "target", "parts", "fault"), names, [(0,), (1,)], "UNKNOWN_USER", whole_name=False)
+    return values_after(prepared.drop("parts", "fault").join(judged, "seq"), stored.select("target", *ACCOUNT_FIELDS), ACCOUNT_FIELDS)
+
+
+def accounts_after(users: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The users table after the accepted commands that ``run_account_commands`` judged."""
+    return next_version(users, outcomes, ACCOUNT_FIELDS, {"role": F.lit("user"), "wallet_balance": zero_money()})
+
+
 USER_DIRECTORY_SQL_TEMPLATE = "SELECT id, username, email, role, wallet_balance, {url} AS avatar_url_abs FROM users"
 
 

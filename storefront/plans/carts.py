@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import carts as C
 from storefront.plans import defaults as D
+from storefront.plans.publishing import published
 from storefront.sources.tables import load_log, load_shop
 
 
@@ -31,24 +32,43 @@ def stale_cart_rows(spark: SparkSession, source: str) -> DataFrame:
     return C.stale_cart_rows(shop.cart_items, shop.games, shop.order_items)
 
 
+def _new_carts(spark: SparkSession, job: str, judge) -> DataFrame:
+    """Publish the carts that ``judge`` gives, which are both outcome and new table."""
+    return published(spark, job, judge, lambda carts: {"cart_items": carts}).select("user_id", "game_id", "qty")
+
+
 def add_to_cart(spark: SparkSession, source: str) -> DataFrame:
+    """The carts after all accepted adds, published as the new table."""
     shop = load_shop(spark, source)
-    out = C.add_to_cart(_cmds(spark, source), shop.cart_items, shop.users, shop.games, shop.order_items)
-    return out.select("user_id", "game_id", "qty")
+    return _new_carts(spark, "cart-adds", lambda: C.add_to_cart(
+        _cmds(spark, source), shop.cart_items, shop.users, shop.games, shop.order_items
+    ))
 
 
 def remove_from_cart(spark: SparkSession, source: str) -> DataFrame:
-    return C.remove_from_cart(_cmds(spark, source), load_shop(spark, source).cart_items)
+    """Judge the removals from carts; publishes the carts without the removed rows."""
+    carts = load_shop(spark, source).cart_items
+    return published(
+        spark, "cart-removals", lambda: C.remove_from_cart(_cmds(spark, source), carts),
+        lambda outcomes: {"cart_items": C.drop_removed(carts, outcomes)},
+    )
 
 
 def clear_carts(spark: SparkSession, source: str) -> DataFrame:
-    return C.clear_carts(_cmds(spark, source), load_shop(spark, source).cart_items)
+    """Judge the checkouts; publishes the carts without the emptied ones."""
+    carts = load_shop(spark, source).cart_items
+    return published(
+        spark, "checkouts", lambda: C.clear_carts(_cmds(spark, source), carts),
+        lambda outcomes: {"cart_items": C.drop_cleared(carts, outcomes)},
+    )
 
 
 def replay_cart_commands(spark: SparkSession, source: str) -> DataFrame:
+    """The carts after all commands in order, published as the new table."""
     shop = load_shop(spark, source)
-    out = C.replay_cart_commands(_cmds(spark, source), shop.cart_items, shop.users, shop.games, shop.order_items)
-    return out.select("user_id", "game_id", "qty")
+    return _new_carts(spark, "carts", lambda: C.replay_cart_commands(
+        _cmds(spark, source), shop.cart_items, shop.users, shop.games, shop.order_items
+    ))
 
 
 CART_LINES_SQL = C.cart_lines_sql(D.BASE_URL)

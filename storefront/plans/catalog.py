@@ -4,8 +4,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront.functions.clock import shop_now
 from storefront.operators import catalog as G
 from storefront.plans import defaults as D
+from storefront.plans.publishing import published
 from storefront.sources.tables import load_log, read_table
 
 
@@ -50,19 +52,30 @@ def game_conflicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ingest_game_submissions(spark: SparkSession, source: str) -> DataFrame:
-    return G.ingest_game_submissions(_admin(spark, source), _games(spark, source)).select(
-        "seq", "reason", "title", "price", "category_name", "description", "release_date"
-    )
+    """Judge the submitted games; publishes the catalog with the accepted ones."""
+    games = _games(spark, source)
+    return published(
+        spark, "game-submissions", lambda: G.ingest_game_submissions(_admin(spark, source), games),
+        lambda outcomes: {"games": G.append_games(games, outcomes)},
+    ).select("seq", "reason", "title", "price", "category_name", "description", "release_date")
 
 
 def patch_games(spark: SparkSession, source: str) -> DataFrame:
-    return G.patch_games(_admin(spark, source), _games(spark, source)).select(
-        "seq", "game_id", "reason", "title", "price", "category_name", "description", "release_date"
-    )
+    """Judge the changes to games; publishes the changed catalog."""
+    games = _games(spark, source)
+    return published(
+        spark, "game-patches", lambda: G.patch_games(_admin(spark, source), games),
+        lambda outcomes: {"games": G.apply_game_patches(games, outcomes, shop_now())},
+    ).select("seq", "game_id", "reason", "title", "price", "category_name", "description", "release_date")
 
 
 def delete_games(spark: SparkSession, source: str) -> DataFrame:
-    return G.delete_games(_admin(spark, source), _games(spark, source))
+    """Judge the deletes of games; publishes the catalog without the deleted ones."""
+    games = _games(spark, source)
+    return published(
+        spark, "game-deletes", lambda: G.delete_games(_admin(spark, source), games),
+        lambda outcomes: {"games": G.drop_deleted(games, outcomes)},
+    )
 
 
 def image_manifest(spark: SparkSession, source: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import wallet as W
+from storefront.plans.publishing import published
 from storefront.sources.tables import load_log, read_table
 
 
@@ -35,8 +36,15 @@ def wallet_liability_by_month(spark: SparkSession, source: str) -> DataFrame:
 
 
 def apply_wallet_topups(spark: SparkSession, source: str) -> DataFrame:
-    out = W.apply_wallet_topups(read_table(spark, source, "users"), load_log(spark, source, "shopper_commands"))
-    return out.select("seq", "user_id", "reason", "amount", "balance_after", "note")
+    """Judge the top-ups; publishes the raised balances and the ledger with one entry for each."""
+    users, ledger = read_table(spark, source, "users"), _ledger(spark, source)
+    return published(
+        spark, "top-ups", lambda: W.apply_wallet_topups(users, load_log(spark, source, "shopper_commands")),
+        lambda outcomes: {
+            "users": W.raise_balances(users, outcomes),
+            "wallet_ledger": ledger.unionByName(W.topup_ledger_entries(outcomes, ledger)),
+        },
+    ).select("seq", "user_id", "reason", "amount", "balance_after", "note")
 
 
 WALLET_HISTORY_SQL = W.WALLET_HISTORY_SQL

@@ -146,6 +146,32 @@ ACCOUNT_COMMANDS = _schema(
     ("avatar_url", StringType()),
 )
 
+CATALOG_FOLLOWUPS = _schema(
+    ("seq", LongType()),
+    ("ts", TS),
+    ("action", StringType()),
+    ("game_id", LongType()),
+    ("added_seq", LongType()),
+    ("title", StringType()),
+    ("price", StringType()),
+    ("categories", StringType()),
+    ("image", StringType()),
+    ("description", StringType()),
+    ("release_date", StringType()),
+    ("clear_description", BooleanType()),
+)
+
+ACCOUNT_FOLLOWUPS = _schema(
+    ("seq", LongType()),
+    ("ts", TS),
+    ("action", StringType()),
+    ("user_id", LongType()),
+    ("added_seq", LongType()),
+    ("username", StringType()),
+    ("email", StringType()),
+    ("avatar_url", StringType()),
+)
+
 IMAGE_UPLOADS = _schema(
     ("upload_id", LongType()),
     ("uploaded_at", TS),
@@ -165,12 +191,14 @@ STATE_TABLES = {
     "cart_items": CART_ITEMS,
 }
 
-# The five raw command logs the batch jobs consume.
+# The raw command logs the batch jobs consume.
 COMMAND_LOGS = {
     "purchase_requests": PURCHASE_REQUESTS,
     "shopper_commands": SHOPPER_COMMANDS,
     "admin_commands": ADMIN_COMMANDS,
     "account_commands": ACCOUNT_COMMANDS,
+    "catalog_followups": CATALOG_FOLLOWUPS,
+    "account_followups": ACCOUNT_FOLLOWUPS,
     "image_uploads": IMAGE_UPLOADS,
 }
 

@@ -201,7 +201,7 @@ def email_ok(email):
 def patch_users(source):
     con = duck(source)
     users = {r[0]: r for r in con.execute("SELECT id, username, email FROM users").fetchall()}
-    seen = set()
+    seen, taken = set(), set()
     out = {}
     for seq, uid, name, email, avatar in con.execute(
         "SELECT seq, user_id, username, email, avatar_url FROM account_commands WHERE action = 'update' ORDER BY seq"
@@ -220,10 +220,11 @@ def patch_users(source):
             oid != uid and ((name is not None and trim(name).lower() == trim(u).lower())
                             or (email is not None and trim(email).lower() == trim(e).lower()))
             for oid, u, e in users.values()
-        ):
+        ) or (name is not None and trim(name).lower() in taken) or (email is not None and trim(email).lower() in taken):
             r = "DUPLICATE"
         else:
             r = None
+            taken |= {trim(x).lower() for x in (name, email) if x is not None}
         if uid is not None:
             seen.add(uid)
         out[seq] = r

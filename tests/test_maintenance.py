@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from storefront import schemas
 from storefront.operators import catalog as G
 from storefront.operators import coupons as K
 from storefront.operators import customers as U
@@ -114,3 +115,20 @@ def test_purchase_funnel(spark, source):
     got = {(r.day, r.outcome): [r.requests, r.amount] for r in
            P.purchase_funnel(load_log(spark, source, "purchase_requests"), load_shop(spark, source)).collect()}
     assert got == dict(want)
+
+
+def test_two_updates_cannot_take_one_name(spark):
+    users = spark.createDataFrame([(i, f"name{i}", f"m{i}@x.org", "user", None, None, None) for i in (1, 2, 3)], schemas.USERS)
+    commands = spark.createDataFrame(
+        [(1, None, "update", 1, "carol", None, None), (2, None, "update", 2, " Carol", None, None),
+         (3, None, "update", 3, None, None, "a.png")], schemas.ACCOUNT_COMMANDS)
+    assert _reasons(U.patch_users(users, commands)) == {1: None, 2: "DUPLICATE", 3: None}
+
+
+def test_a_submission_may_have_any_finite_price(spark):
+    row = (1, None, "add_game", None, None, "Title", "1e20", "aa,bb,cc,dd,ee", "x.png", None, None, None, None, None, None, None)
+    commands = spark.createDataFrame([row], schemas.ADMIN_COMMANDS)
+    games = spark.createDataFrame([], schemas.GAMES)
+    assert _reasons(G.validate_games(commands)) == {1: None}
+    # It cannot be stored, though.
+    assert _reasons(G.ingest_game_submissions(commands, games)) == {1: "BAD_PRICE"}

@@ -7,10 +7,11 @@ import pytest
 from storefront import schemas
 from storefront.operators import purchases as P
 from storefront.operators.reports import version_changes
+from storefront.plans import carts, catalog, coupons, customers, publishing, wallet
 from storefront.plans.purchases import settle_in_batches
 from storefront.plans.reports import publish_clean_snapshot
 from storefront.sources import versions
-from storefront.sources.tables import read_checked_table
+from storefront.sources.tables import read_checked_table, read_table
 from tests.oracle import rows_of_spark
 from tests.shop_builders import D, T, frame, purchase_requests, tiny_shop
 
@@ -56,3 +57,37 @@ def test_files_without_the_declared_columns_are_errors_and_bad_rows_are_set_asid
         table.write.parquet(f"{tmp_path}/{number}/users.parquet")
         with pytest.raises(ValueError, match="declared"):
             read_checked_table(spark, f"{tmp_path}/{number}", "users")
+
+
+def accepted(outcomes):
+    return outcomes.where("reason IS NULL").count()
+
+
+JOBS = [
+    (catalog.ingest_game_submissions, "games", accepted),
+    (catalog.patch_games, "games", lambda outcomes: 0),
+    (catalog.delete_games, "games", lambda outcomes: -accepted(outcomes)),
+    (customers.register_users, "users", accepted),
+    (customers.patch_users, "users", lambda outcomes: 0),
+    (coupons.create_coupons, "discount_codes", accepted),
+    (coupons.update_coupons, "discount_codes", lambda outcomes: 0),
+    (coupons.delete_coupons, "discount_codes", lambda outcomes: -accepted(outcomes)),
+    (wallet.apply_wallet_topups, "wallet_ledger", accepted),
+    (carts.remove_from_cart, "cart_items", lambda outcomes: -accepted(outcomes)),
+    (carts.clear_carts, "cart_items", lambda outcomes: -outcomes.agg({"removed": "sum"}).first()[0]),
+]
+
+
+@pytest.mark.parametrize("job, table, growth", JOBS, ids=[job.__name__ for job, *_ in JOBS])
+def test_maintenance_jobs_publish_their_table_once(spark, sf001, tmp_path, monkeypatch, job, table, growth):
+    monkeypatch.setattr(publishing, "new_state_root", lambda spark, name: str(tmp_path / name))
+    outcomes = job(spark, sf001)
+    (root,) = tmp_path.iterdir()
+    folder = versions.committed_attempt(spark, str(root), 0)
+    before, after = read_table(spark, sf001, table), read_table(spark, folder, table)
+    assert after.count() == before.count() + growth(outcomes)
+    assert after.select("id").distinct().count() == after.dropDuplicates().count()
+    # A second run finds the committed version and leaves it as it is.
+    assert rows_of_spark(job(spark, sf001)) == rows_of_spark(outcomes)
+    assert versions.committed_attempt(spark, str(root), 0) == folder
+    assert len(list((root / "v=000000000000").glob("attempt=*"))) == 1
