@@ -9,7 +9,7 @@ it count, so no per-row loop is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.functions import sql as S
@@ -226,6 +226,43 @@ def replay_cart_commands(commands: DataFrame, cart_items: DataFrame, users: Data
     )
 
 
+def judge_cart_commands(commands: DataFrame, cart_items: DataFrame, users: DataFrame, games: DataFrame,
+                        order_items: DataFrame) -> DataFrame:
+    """Outcome of every cart command when all run in seq order: ``seq`` and ``reason``.
+
+    An add has the reasons of ``cart_add_eligibility``. A removal is
+    NOT_IN_CART, and a checkout CART_EMPTY, if earlier commands left nothing to
+    remove. Whether a game is in a cart follows from the latest add, removal
+    and checkout before a command, so no cart is replayed row by row.
+    """
+    adds = cart_add_eligibility(commands, users, games, order_items).select("seq", F.col("reason").alias("_refused"))
+    stored = cart_items.select("user_id", "game_id").distinct().withColumn("_stored", F.lit(True))
+    sizes = cart_items.select("user_id", "game_id").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows"))
+    cmds = distinct_commands(commands.where(F.col("action").isin("cart_add", "cart_remove", "checkout")))
+    rows = (
+        cmds.select("seq", "action", "user_id", "game_id").join(adds, "seq", "left")
+        .join(stored, ["user_id", "game_id"], "left").join(sizes, "user_id", "left")
+    )
+    is_add = (F.col("action") == "cart_add") & F.col("_refused").isNull()
+    is_remove, is_checkout = F.col("action") == "cart_remove", F.col("action") == "checkout"
+    earlier = lambda *keys: Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    last = lambda which, *keys: F.coalesce(F.max(F.when(which, F.col("seq"))).over(earlier(*keys)), F.lit(-1))
+    rows = rows.withColumn("_emptied", last(is_checkout, "user_id"))
+    rows = rows.withColumn("_reset", F.greatest("_emptied", last(is_remove, "user_id", "game_id")))
+    there = (last(is_add, "user_id", "game_id") > F.col("_reset")) | ((F.col("_reset") < 0) & F.col("_stored").isNotNull())
+    rows = rows.withColumn("_there", there)
+    grown = F.when(is_add & ~F.col("_there"), 1).when(is_remove & F.col("_there"), -1).otherwise(0)
+    since = Window.partitionBy("user_id", "_emptied").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    at_first = F.when(F.col("_emptied") < 0, F.coalesce("_rows", F.lit(0))).otherwise(0)
+    rows = rows.withColumn("_size", at_first + F.coalesce(F.sum(grown).over(since), F.lit(0)))
+    reason = F.coalesce(
+        F.col("_refused"),
+        F.when(is_remove & (F.col("game_id").isNull() | (F.col("game_id") <= 0)), "BAD_ID").when(is_remove & ~F.col("_there"), "NOT_IN_CART")
+        .when(is_checkout & (F.col("_size") <= 0), "CART_EMPTY"),
+    )
+    return rows.select("seq", "action", reason.alias("reason"))
+
+
 def cart_lines_sql(base_url: str) -> str:
     return f"""
 SELECT c.id AS cart_id, c.user_id, c.game_id, CAST(coalesce(nullif(c.qty, 0), 1) AS INTEGER) AS qty, g.title,

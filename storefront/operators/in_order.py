@@ -200,6 +200,10 @@ def next_version(table: DataFrame, outcomes: DataFrame, fields: Sequence[str], c
 
 
 def highest_id(*columns: tuple[DataFrame, str]) -> int:
-    """The largest value in any of the given columns, 0 if there is none; new ids start above it."""
-    found = [df.agg(F.max(F.col(name).cast("bigint")).alias("id")) for df, name in columns]
+    """The largest id in any of the given columns, 0 if there is none; new ids start above it.
+
+    Numbers of 2^62 and more, as typed into some commands, are ignored: no new id gets there.
+    """
+    found = [df.select(F.col(name).cast("bigint").alias("id")).where(F.col("id") < 2**62).agg(F.max("id").alias("id"))
+             for df, name in columns]
     return reduce(DataFrame.unionByName, found).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
