@@ -8,12 +8,16 @@ request taking its last use (later requests no longer find the coupon). So
 settlement folds each user's requests in seq order given the cutoffs, derives
 new cutoffs from the accepted requests, and repeats until the cutoffs stop
 changing. Each round extends the prefix of seqs that agree with the serial
-run, and a stable set of cutoffs reproduces it exactly.
+run, and a stable set of cutoffs reproduces it exactly. Only customers with a
+request that a moved cutoff can affect are folded again.
+
+Several coupons can have one code. The one with the lowest id counts, and when
+its last use is taken, the next one takes over from the following request.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,12 +112,25 @@ def request_times(requests: DataFrame) -> DataFrame:
     return requests.select("seq", shop_time("ts").alias("local_ts"), shop_date("ts").alias("local_date"))
 
 
-def purchase_facts(requests: DataFrame, shop: Shop) -> DataFrame:
+def _coupon_choices(coupons: DataFrame) -> DataFrame:
+    """Every coupon as one of the choices for its code, from the lowest id on."""
+    in_turn = Window.partitionBy("_code").orderBy("id")
+    return coupons.withColumn("_code", F.upper(trim_ws("code"))).select(
+        "*", F.row_number().over(in_turn).alias("choice"), F.lag("id").over(in_turn).alias("previous_id"),
+        F.lead("id").over(in_turn).isNull().alias("last_choice"),
+    )
+
+
+def purchase_facts(requests: DataFrame, shop: Shop, every_coupon: bool = False) -> DataFrame:
     """Everything a purchase check needs about a request, joined once against the snapshot.
 
     Columns: seq, ts, user_id, basket, code, role, known_user, opening balance,
     unknown and owned id counts, total_before, matched coupon (id, quota,
     uses, per-user limit), the user's earlier uses of it, discount and total paid.
+
+    The coupon is the one with the lowest id of its code. With ``every_coupon``
+    a request has one row for each coupon of the code, with its ``choice``
+    (from 1), the ``previous_id`` and whether it is the ``last_choice``.
     """
     b = baskets(requests)
     facts = _line_facts(b, shop.games, shop.order_items)
@@ -121,9 +138,11 @@ def purchase_facts(requests: DataFrame, shop: Shop) -> DataFrame:
         F.col("id").alias("user_id"), "role", F.lit(True).alias("known_user"),
         money(F.coalesce("wallet_balance", zero_money())).alias("opening"),
     )
-    coupons = one_per_code(shop.discount_codes, F.upper(trim_ws("code"))).select(
+    turns = ["choice", "previous_id", "last_choice"] if every_coupon else []
+    coupons = _coupon_choices(shop.discount_codes) if every_coupon else one_per_code(shop.discount_codes, F.upper(trim_ws("code")))
+    coupons = coupons.select(
         F.col("id").alias("coupon_id"), F.col("_code").alias("code"), "value", "total_quota", "used_count",
-        user_limit(F.col("per_user_limit")).alias("user_limit"),
+        user_limit(F.col("per_user_limit")).alias("user_limit"), *turns,
     )
     prior = (
         distinct_orders(shop.shop_orders.select("id", "user_id", "discount_code_id"))
@@ -147,6 +166,7 @@ def purchase_facts(requests: DataFrame, shop: Shop) -> DataFrame:
             "discount_amount"
         ),
         F.when(F.col("coupon_id").isNotNull(), amount_paid(total, F.col("value"))).otherwise(total).alias("total_paid"),
+        *turns,
     )
 
 
@@ -201,6 +221,8 @@ def purchase_funnel(requests: DataFrame, shop: Shop) -> DataFrame:
 _FOLD_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("coupon_id", T.LongType()),
         T.StructField("reason", T.StringType()),
         T.StructField("balance_after_cents", T.LongType()),
     ]
@@ -266,14 +288,17 @@ def _fold_partition_function():
                         uses[c] = uses.get(c, 0) + 1
                 reasons.append(reason)
                 balances.append(balance if reason is None else None)
-            yield pd.DataFrame(
-                {"seq": seq, "reason": reasons, "balance_after_cents": pd.array(balances, dtype="Int64")}
-            )
+            yield pd.DataFrame({
+                "seq": seq, "user_id": user, "coupon_id": coupon, "reason": reasons,
+                "balance_after_cents": pd.array(balances, dtype="Int64"),
+            })
 
     return _fold_partition
 
 
 _NO_CUTOFF = 2**62
+_NO_COUPON = -1
+_CUTOFF_SCHEMA = "coupon_id bigint, cutoff bigint"
 
 
 def settle_purchase_requests(requests: DataFrame, shop: Shop) -> DataFrame:
@@ -286,55 +311,65 @@ def settle_purchase_requests(requests: DataFrame, shop: Shop) -> DataFrame:
     """
     spark = requests.sparkSession
     ensure_checkpoint_dir(spark)
-    facts = purchase_facts(requests, shop).withColumn("static_reason", _static_reason()).checkpoint()
+    facts = purchase_facts(requests, shop, every_coupon=True).withColumn("static_reason", _static_reason()).checkpoint()
     candidates = facts.where(F.col("static_reason").isNull()).select(
         "seq", "user_id", "basket", "owned",
         F.col("code").isNotNull().alias("code_given"),
-        F.coalesce("coupon_id", F.lit(-1)).alias("coupon_id"),
+        F.coalesce("coupon_id", F.lit(_NO_COUPON)).alias("coupon_id"), "previous_id",
+        F.coalesce("last_choice", F.lit(True)).alias("last_choice"),
         F.coalesce(F.col("used_count") >= F.col("total_quota"), F.lit(False)).alias("full_at_start"),
         F.coalesce("user_limit", F.lit(1)).alias("user_limit"),
         "prior_uses",
         (F.col("opening") * 100).cast("bigint").alias("opening_cents"),
         (F.col("total_paid") * 100).cast("bigint").alias("paid_cents"),
     )
-    coupons = shop.discount_codes.select("id", "total_quota", "used_count")
+    chains = _coupon_choices(shop.discount_codes).select(F.col("id").alias("coupon_id"), "_code", "choice")
     cutoffs = spark.createDataFrame([], _CUTOFF_SCHEMA)
+    folded = _fold(candidates, cutoffs).checkpoint()
     while True:
-        folded = (
-            candidates.join(cutoffs, "coupon_id", "left")
-            .withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
-            .repartition("user_id")
-            .sortWithinPartitions("user_id", "seq")
-            .mapInPandas(_fold_partition_function(), _FOLD_SCHEMA)
-        ).checkpoint()
-        accepted = folded.where(F.col("reason").isNull()).join(facts.select("seq", "coupon_id"), "seq").where(
-            F.col("coupon_id").isNotNull()
-        )
-        found = (
-            quota_cutoffs(accepted.select("seq", "coupon_id"), coupons)
-            .where(F.col("cutoff_seq").isNotNull())
-            .groupBy("coupon_id")
-            .agg(F.min("cutoff_seq").alias("cutoff"))
-            .checkpoint()
-        )
-        if _same_cutoffs(found, cutoffs):
+        redeemed = folded.where(F.col("reason").isNull() & (F.col("coupon_id") != _NO_COUPON)).select("seq", "coupon_id")
+        found = _in_turn(quota_cutoffs(redeemed, shop.discount_codes), chains).checkpoint()
+        moved = _moved_cutoffs(found, cutoffs).checkpoint()
+        if moved.isEmpty():
             return _settled(facts, folded)
         cutoffs = found
+        affected = candidates.join(moved, "coupon_id").where(F.col("seq") > F.col("_from")).select("user_id").distinct().checkpoint()
+        again = _fold(candidates.join(affected, "user_id", "left_semi"), cutoffs)
+        folded = folded.join(affected, "user_id", "left_anti").select(*again.columns).unionByName(again).checkpoint()
 
 
-_CUTOFF_SCHEMA = "coupon_id bigint, cutoff bigint"
+def _fold(candidates: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Run each customer's requests in seq order, given the request that takes each coupon's last use."""
+    before = cutoffs.select(F.col("coupon_id").alias("previous_id"), F.col("cutoff").alias("_before"))
+    rows = candidates.join(cutoffs, "coupon_id", "left").join(before, "previous_id", "left")
+    rows = rows.withColumn("cutoff", F.coalesce("cutoff", F.lit(_NO_CUTOFF)))
+    its_turn = F.col("previous_id").isNull() | (F.col("seq") > F.col("_before"))
+    rows = rows.where(its_turn & (F.col("last_choice") | (F.col("seq") <= F.col("cutoff"))))
+    return rows.repartition("user_id").sortWithinPartitions("user_id", "seq").mapInPandas(_fold_partition_function(), _FOLD_SCHEMA)
+
+
+def _in_turn(cutoffs: DataFrame, chains: DataFrame) -> DataFrame:
+    """The cutoffs of coupons whose turn comes: those before them of the same code are used up earlier."""
+    turns = Window.partitionBy("_code").orderBy("choice")
+    rows = chains.join(cutoffs.select("coupon_id", F.col("cutoff_seq").alias("cutoff")), "coupon_id")
+    rows = rows.withColumn("_later", (F.col("choice") == 1) | F.coalesce(F.col("cutoff") > F.lag("cutoff").over(turns), F.lit(False)))
+    rows = rows.withColumn("_open", F.min("_later").over(turns))
+    return rows.where(F.col("_open") & F.col("cutoff").isNotNull()).select("coupon_id", "cutoff")
 
 
-def _same_cutoffs(new: DataFrame, old: DataFrame) -> bool:
-    """Whether two cutoff tables (one row per coupon) agree, compared on the executors."""
+def _moved_cutoffs(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Coupons whose cutoff differs, with the seq ``_from`` after which requests are affected."""
     a = new.select("coupon_id", F.col("cutoff").alias("_new"))
     b = old.select("coupon_id", F.col("cutoff").alias("_old"))
     changed = a.join(b, "coupon_id", "full_outer").where(~F.col("_new").eqNullSafe(F.col("_old")))
-    return changed.isEmpty()
+    return changed.select("coupon_id", F.least("_new", "_old").alias("_from"))
 
 
 def _settled(facts: DataFrame, folded: DataFrame) -> DataFrame:
-    j = facts.join(folded, "seq", "left")
+    chosen = folded.select("seq", F.col("coupon_id").alias("_coupon"), "reason", "balance_after_cents")
+    j = facts.withColumn("_coupon", F.coalesce("coupon_id", F.lit(_NO_COUPON))).join(chosen, ["seq", "_coupon"], "left")
+    decided = F.col("balance_after_cents").isNotNull() | F.col("reason").isNotNull()
+    j = j.where(decided | (F.col("static_reason").isNotNull() & (F.coalesce("choice", F.lit(1)) == 1)))
     reason = F.coalesce("static_reason", F.col("reason"))
     ok = reason.isNull()
     return j.select(

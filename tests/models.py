@@ -48,9 +48,10 @@ def _snapshot(source):
     owned = set(con.execute("SELECT user_id, game_id FROM order_items").fetchall())
     coupons = {}
     for cid, code, value, quota, used, limit in con.execute(
-        "SELECT id, code, value, total_quota, used_count, per_user_limit FROM discount_codes"
+        "SELECT id, code, value, total_quota, used_count, per_user_limit FROM discount_codes ORDER BY id"
     ).fetchall():
-        coupons[trim(code).upper()] = {"id": cid, "value": value, "quota": quota, "used": used, "limit": limit or 1}
+        coupon = {"id": cid, "value": value, "quota": quota, "used": used, "limit": limit or 1}
+        coupons.setdefault(trim(code).upper(), []).append(coupon)
     prior = Counter(
         con.execute(
             "SELECT user_id, discount_code_id FROM (SELECT DISTINCT id, user_id, discount_code_id FROM shop_orders) "
@@ -70,7 +71,7 @@ def purchases(source, serial=True):
     for seq, user_id, game_ids, game_id, coupon_code in requests:
         b = basket(game_ids, game_id)
         code = trim(coupon_code).upper() if coupon_code is not None and trim(coupon_code) else None
-        coupon = coupons.get(code) if code else None
+        coupon = coupons[code][0] if coupons.get(code) else None
         reason, paid = None, None
         if not b:
             reason = "NO_ITEMS"
@@ -101,7 +102,7 @@ def purchases(source, serial=True):
                 before = coupon["used"]
                 coupon["used"] += 1
                 if before < coupon["quota"] <= coupon["used"]:
-                    del coupons[code]
+                    del coupons[code][0]
         out[seq] = (reason, paid if reason is None else None, users[user_id][1] if reason is None else None)
     return out
 
