@@ -263,6 +263,29 @@ def judge_cart_commands(commands: DataFrame, cart_items: DataFrame, users: DataF
     return rows.select("seq", "action", reason.alias("reason"))
 
 
+def cart_conversion(commands: DataFrame, requests: DataFrame, games: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per game: customers who put it in their cart, then requested it, then bought it.
+
+    A customer's adds of a game count once, from the earliest on, whether or
+    not the cart took them. ``requests`` has ``seq``, ``ts``, ``user_id`` and a
+    clean ``basket``; ``outcomes`` the ``reason`` of each request. Only
+    requests at or after the first add count.
+    """
+    adds = commands.where((F.col("action") == "cart_add") & F.col("user_id").isNotNull()).groupBy("user_id", "game_id").agg(
+        F.min("ts").alias("_added")
+    )
+    adds = adds.join(games.select(F.col("id").alias("game_id")).distinct(), "game_id", "left_semi")
+    lines = requests.select("seq", "ts", "user_id", F.explode("basket").alias("game_id")).join(
+        outcomes.select("seq", F.col("reason").isNull().alias("_accepted")), "seq"
+    )
+    wanted = adds.join(lines, ["user_id", "game_id"]).where(F.col("ts") >= F.col("_added")).groupBy("user_id", "game_id").agg(
+        F.bool_or("_accepted").alias("_bought")
+    )
+    return adds.join(wanted, ["user_id", "game_id"], "left").groupBy("game_id").agg(
+        F.count(F.lit(1)).alias("adders"), F.count("_bought").alias("requested"), F.count_if(F.col("_bought")).alias("bought")
+    )
+
+
 def cart_lines_sql(base_url: str) -> str:
     return f"""
 SELECT c.id AS cart_id, c.user_id, c.game_id, CAST(coalesce(nullif(c.qty, 0), 1) AS INTEGER) AS qty, g.title,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from storefront.operators import carts as C
+from storefront.operators import purchases as P
 from storefront.plans import defaults as D
 from storefront.plans.publishing import published
 from storefront.sources.tables import load_log, load_shop
@@ -71,6 +72,13 @@ def replay_cart_commands(spark: SparkSession, source: str) -> DataFrame:
     ))
 
 
+def cart_conversion(spark: SparkSession, source: str) -> DataFrame:
+    """How many customers went from cart to request to purchase of each game."""
+    shop, requests = load_shop(spark, source), load_log(spark, source, "purchase_requests")
+    outcomes = P.settle_purchase_requests(requests, shop)
+    return C.cart_conversion(_cmds(spark, source), P.baskets(requests), shop.games, outcomes)
+
+
 CART_LINES_SQL = C.cart_lines_sql(D.BASE_URL)
 CART_SUBTOTALS_SQL = C.CART_SUBTOTALS_SQL
 CART_ADD_ELIGIBILITY_SQL = C.CART_ADD_ELIGIBILITY_SQL

@@ -4,8 +4,10 @@ from decimal import Decimal
 
 from storefront.operators import carts as C
 from storefront.operators import purchases as P
+from storefront.plans import carts
 from storefront.sources.tables import load_log, load_shop
 from tests import models
+from tests.oracle import duck
 
 
 def _as_dict(df):
@@ -61,3 +63,22 @@ def test_cart_replay_matches_serial_model(spark, sf001):
 
 def test_discount_rounds_half_up_exactly():
     assert models.discount(Decimal("19.99"), 50) == Decimal("10.00")
+
+
+def test_cart_conversion(spark, sf001):
+    """Counted customer by customer from the serial settlement."""
+    con, outcomes = duck(sf001), models.purchases(sf001)
+    games = {g for (g,) in con.execute("SELECT id FROM games").fetchall()}
+    first = {}
+    for user, game, ts in con.execute("SELECT user_id, game_id, ts FROM shopper_commands WHERE action = 'cart_add'").fetchall():
+        if user is not None and game in games:
+            first[user, game] = min(ts, first.get((user, game), ts))
+    asked, bought = set(), set()
+    for seq, ts, user, ids, single in con.execute("SELECT seq, ts, user_id, game_ids, game_id FROM purchase_requests").fetchall():
+        for game in models.basket(ids, single):
+            if (user, game) in first and ts >= first[user, game]:
+                asked.add((user, game))
+                if outcomes[seq][0] is None:
+                    bought.add((user, game))
+    want = {g: tuple(sum(game == g for _, game in pairs) for pairs in (first, asked, bought)) for _, g in first}
+    assert {row[0]: tuple(row)[1:] for row in carts.cart_conversion(spark, sf001).collect()} == want
