@@ -27,9 +27,13 @@ from storefront.session import ensure_checkpoint_dir
 #: Vectors in a shard at most (about), and shards at least.
 SHARD_ROWS = 50_000
 SHARDS = 6
-#: Links of a vector in a layer, and candidates held while building and searching.
+#: Links that a vector picks in a layer, and candidates held while searching and building.
 LINKS = 24
+#: Further places for links from vectors that come later. Once they are taken, the best LINKS are picked anew.
+SPARE = 16
+WIDTH = LINKS + SPARE
 BEAM = 128
+BUILD_BEAM = 64
 #: Vectors inserted or searched together.
 TOGETHER = 256
 QUERY_EVERY = 20
@@ -51,13 +55,13 @@ class SmallWorld:
             sizes.append(sizes[-1] // LINKS)
         for size in reversed(sizes):
             # The members of the layer above come first, so a walk can always start from them.
-            links = np.full((n, LINKS), -1, np.int32)
+            links = np.full((n, WIDTH), -1, np.int32)
             graph.layers.append((order[:size], links))
             done = min(size, TOGETHER)
             graph.insert(links, order[:done], np.tile(order[:done], (done, 1)))
             while done < size:
                 new = order[done : done + min(TOGETHER, done)][: size - done]
-                near, _ = graph.search(vectors[new], BEAM)
+                near, _ = graph.search(vectors[new], BUILD_BEAM)
                 graph.insert(links, new, np.concatenate([near, np.tile(new, (len(new), 1))], axis=1))
                 done += len(new)
         return graph
@@ -65,10 +69,11 @@ class SmallWorld:
     def spread(self, rows: np.ndarray, near: np.ndarray) -> np.ndarray:
         """For each row, up to LINKS of its candidates, each nearer to it than to those chosen before."""
         near = np.where(near == rows[:, None], -1, near)
-        score = np.where(near >= 0, np.einsum("nd,nkd->nk", self.vectors[rows], self.vectors[near]), -np.inf)
+        score = np.where(near >= 0, (self.vectors[near] @ self.vectors[rows][:, :, None])[:, :, 0], -np.inf)
         best = np.argsort(-score, axis=1, kind="stable")[:, : 3 * LINKS]
         near, score = np.take_along_axis(near, best, 1), np.take_along_axis(score, best, 1)
-        mutual = np.einsum("nkd,njd->nkj", self.vectors[near], self.vectors[near])
+        members = self.vectors[near]
+        mutual = members @ members.transpose(0, 2, 1)
         again = np.take_along_axis(near, np.maximum(np.arange(near.shape[1]) - 1, 0)[None].repeat(len(near), 0), 1) == near
         again[:, 0] = False
         chosen = np.zeros(near.shape, bool)
@@ -82,19 +87,29 @@ class SmallWorld:
         return np.pad(found, ((0, 0), (0, LINKS - found.shape[1])), constant_values=-1)
 
     def insert(self, links: np.ndarray, rows: np.ndarray, near: np.ndarray) -> None:
-        links[rows] = self.spread(rows, near)
-        start, end = np.repeat(rows, LINKS), links[rows].ravel()
+        """Link ``rows`` to the best of ``near`` and back."""
+        links[rows, :LINKS] = self.spread(rows, near)
+        start, end = np.repeat(rows, LINKS), links[rows, :LINKS].ravel()
         start, end = start[end >= 0], end[end >= 0]
+        new = ~(links[end] == start[:, None]).any(axis=1)
+        start, end = start[new], end[new]
         order = np.lexsort((-np.einsum("nd,nd->n", self.vectors[start], self.vectors[end]), end))
         start, end = start[order], end[order]
         targets, first, count = np.unique(end, return_index=True, return_counts=True)
-        place = np.arange(len(end)) - np.repeat(first, count)
+        which = np.repeat(np.arange(len(targets)), count)
+        place = np.arange(len(end)) - first[which]
+        used = (links[targets] >= 0).sum(axis=1)
+        fits = used + count <= WIDTH
+        direct = fits[which]
+        links[end[direct], (used[which] + place)[direct]] = start[direct]
         back = np.full((len(targets), 2 * LINKS), -1, np.int64)
         few = place < 2 * LINKS
-        back[np.repeat(np.arange(len(targets)), count)[few], place[few]] = start[few]
-        for at in range(0, len(targets), TOGETHER):
-            some = targets[at : at + TOGETHER]
-            links[some] = self.spread(some, np.concatenate([links[some], back[at : at + TOGETHER]], axis=1))
+        back[which[few], place[few]] = start[few]
+        full, back = targets[~fits], back[~fits]
+        for at in range(0, len(full), TOGETHER):
+            some = full[at : at + TOGETHER]
+            picked = self.spread(some, np.concatenate([links[some], back[at : at + TOGETHER]], axis=1))
+            links[some] = np.pad(picked, ((0, 0), (0, SPARE)), constant_values=-1)
 
     def search(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and inner products of the nearest members found for each query, nearest first (-1: none)."""
@@ -120,7 +135,9 @@ class SmallWorld:
                 new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
                 new = np.where(seen[line, new], -1, new)
                 seen[line, new] = True
-                gain = np.where(new >= 0, np.einsum("nd,nkd->nk", queries, self.vectors[new]), -np.inf)
+                gain = np.full(new.shape, -np.inf, score.dtype)
+                query, place = np.nonzero(new >= 0)
+                gain[query, place] = np.einsum("nd,nd->n", queries[query], self.vectors[new[query, place]])
                 near, score = np.concatenate([near, new], 1), np.concatenate([score, gain], 1)
                 open_ = np.concatenate([open_, new >= 0], 1)
                 best = np.argsort(-score, axis=1, kind="stable")[:, :width]
@@ -197,7 +214,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int, beam: int = BEAM) -> D
                     vectors = np.frombuffer(row["vectors"]).reshape(-1, dims)
                     even = np.frombuffer(row["even"], np.float32).reshape(-1, dims + 1)
                     layers = [
-                        (np.frombuffer(m, np.int32), np.frombuffer(n, np.int32).reshape(-1, LINKS))
+                        (np.frombuffer(m, np.int32), np.frombuffer(n, np.int32).reshape(-1, WIDTH))
                         for m, n in zip(row["members"], row["links"])
                     ]
                     graph = SmallWorld(even, layers)

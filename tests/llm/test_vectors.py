@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from storefront.llm.vector_search import build_index, nearest, usable_vectors
+from storefront.llm.vector_search import SmallWorld, build_index, nearest, usable_vectors
 
 
 def test_nearest_vectors(spark):
@@ -24,6 +24,18 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 10 * 45
 
 
+def test_large_graph_finds_what_brute_force_finds():
+    """With thousands of vectors in one shard, walks depend on the links and not on an exhaustive start."""
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 24))
+    made = (centres[rng.integers(0, 40, 4000)] + rng.normal(size=(4000, 24)) / 2).astype(np.float32)
+    near, score = SmallWorld.build(made).search(made[:300], 128)
+    true = np.argsort(-(made[:300] @ made.T), axis=1)[:, :20]
+    assert np.allclose(score[:, :20], np.take_along_axis(made[:300] @ made.T, near[:, :20], 1), rtol=1e-4)
+    hits = [len(set(a) & set(b)) for a, b in zip(true.tolist(), near[:, :20].tolist())]
+    assert np.mean(hits) >= 0.9 * 20
+
+
 def test_no_vectors(spark):
     vectors = usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert nearest(build_index(vectors, 3), vectors, 2).count() == 0
