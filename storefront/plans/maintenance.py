@@ -3,28 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storefront.operators import catalog as G
 from storefront.operators import coupons as K
 from storefront.operators import customers as U
 from storefront.operators.in_order import highest_id
 from storefront.plans.publishing import published
-from storefront.sources.tables import load_log, load_shop
-
-GAME_ACTIONS = ("add_game", "patch_game", "delete_game")
-COUPON_ACTIONS = ("create_coupon", "update_coupon", "delete_coupon")
-ACCOUNT_ACTIONS = ("register", "update")
-
-
-def logged(spark: SparkSession, source: str, logs: tuple[str, ...], actions: tuple[str, ...]) -> DataFrame:
-    """The rows with one of ``actions`` from several logs that share their seq numbers."""
-    found = [load_log(spark, source, name).where(F.col("action").isin(*actions)) for name in logs]
-    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
-    return found if "added_seq" in found.columns else found.withColumn("added_seq", F.lit(None).cast("bigint"))
+from storefront.sources.logs import ACCOUNT_ACTIONS, COUPON_ACTIONS, GAME_ACTIONS, logged
+from storefront.sources.tables import load_shop
 
 
 def _in_order(spark: SparkSession, source: str, name: str, table: str, commands: DataFrame, id_column: str,

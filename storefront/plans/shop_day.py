@@ -12,26 +12,15 @@ from storefront import schemas
 from storefront.operators import carts, catalog, coupons, customers, purchases, wallet
 from storefront.operators.in_order import highest_id
 from storefront.operators.reports import version_changes
-from storefront.plans import maintenance as M
 from storefront.session import ensure_checkpoint_dir
 from storefront.sources import versions
-from storefront.sources.tables import Shop, load_log, load_shop
+from storefront.sources.logs import day_logs
+from storefront.sources.tables import Shop, load_shop
 from storefront.streaming.common import new_state_root
 
 DAYS = "days"
 
 
-def day_logs(spark: SparkSession, source: str) -> dict[str, DataFrame]:
-    """The commands of a day by what they concern."""
-    return {
-        "accounts": M.logged(spark, source, ("account_commands", "account_followups"), M.ACCOUNT_ACTIONS),
-        "catalog": M.logged(spark, source, ("admin_commands", "catalog_followups"), M.GAME_ACTIONS),
-        "coupons": M.logged(spark, source, ("admin_commands",), M.COUPON_ACTIONS),
-        "shoppers": load_log(spark, source, "shopper_commands"),
-        "purchases": load_log(spark, source, "purchase_requests"),
-    }
-
-
 def day_key(logs: dict[str, DataFrame]) -> str:
     """A digest that tells days apart: equal for the same commands in any order or number of files."""
     parts = []
