@@ -10,13 +10,17 @@ few games get one block and are not replicated at all. Partial aggregation
 on (a, b) collapses the pairs before the shuffle. Top-k lists
 are taken in two exact stages (top-k per salted slice, then per game), so the
 hit game's long partner list never sorts in one task.
+
+Recommendations don't need these pairs: they rank games within groups of
+customers who favour the same category.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefront.functions.categories import split_categories
 from storefront.functions.ranking import positions
 from storefront.operators.joins import with_group_stats
 from storefront.session import ensure_checkpoint_dir
@@ -27,11 +31,6 @@ GAMES_PER_BLOCK = 1000
 TOP_SLICES = 16
 ALSO_BOUGHT = 10
 RECOMMENDATIONS = 10
-# Item-kNN model: each game's neighbourhood is its PARTNERS_PER_GAME most co-owned games, plus the
-# POPULAR_CANDIDATES most-owned games. Held-out checks at sf0.1 (popularity baseline 3,734 hits):
-# 20/30 -> 3,799, 10/20 -> 3,783, 5/15 -> 3,744.
-PARTNERS_PER_GAME = 10
-POPULAR_CANDIDATES = 20
 
 
 def ownership(order_items: DataFrame, games: DataFrame) -> DataFrame:
@@ -93,73 +92,75 @@ def also_bought(order_items: DataFrame, games: DataFrame, k: int = ALSO_BOUGHT)
     return top_per_game(shared, "shared", k).select("game_id", "rank", "other_game_id", "shared")
 
 
-def recommend_games(owned: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
-    """Up to ``k`` unowned games per customer from an item-kNN model of co-ownership.
+def favourite_tags(owned: DataFrame, games: DataFrame) -> DataFrame:
+    """(user_id, tag): the category that stands out most among each customer's games.
 
-    The model links each game a to its neighbourhood N(a): its
-    PARTNERS_PER_GAME most co-owned games and the POPULAR_CANDIDATES most-owned
-    games, weighted by shared(a, g). The score of an unowned game is
-    score(u, g) = sum over owned a with g in N(a) of shared(a, g), computed
-    exactly for every reachable g. Ties break toward more popular games, then
-    lower ids. ``fill_with_popular`` completes lists that stay short.
+    A customer's games with a tag are weighed against the root of all
+    purchases with it, so that a tag most of the catalog carries does not win
+    everywhere. Equal weights go to the first tag in text order.
     """
-    ensure_checkpoint_dir(owned.sparkSession)
-    shared = shared_owners(owned).checkpoint()
-    popularity = owned.groupBy(F.col("game_id").alias("other_game_id")).agg(F.count(F.lit(1)).alias("_pop"))
-    popular = popularity.orderBy(F.desc("_pop"), F.asc("other_game_id")).limit(POPULAR_CANDIDATES).select(
-        "other_game_id"
-    )
-    strongest = top_per_game(shared, "shared", PARTNERS_PER_GAME, "_r").select("game_id", "other_game_id", "shared")
-    with_popular = shared.join(F.broadcast(popular), "other_game_id", "left_semi").select(
-        "game_id", "other_game_id", "shared"
-    )
-    partners = strongest.unionByName(with_popular).distinct()
-    # Both joins below are on a game and the dimension side has one row (popularity) or at most
-    # PARTNERS_PER_GAME + POPULAR_CANDIDATES rows (partners) per game: the planner broadcasts it while
-    # it is small, and beyond that adaptive execution splits the hot game's partition of the fact
-    # side (inner and left joins). Salting them by hand measured 37 % slower at sf0.1.
-    candidates = (
-        owned.join(partners, "game_id")
-        .groupBy("user_id", "other_game_id")
-        .agg(F.sum("shared").alias("_score"))
-        .join(owned.select("user_id", F.col("game_id").alias("other_game_id")), ["user_id", "other_game_id"], "left_anti")
-        .join(popularity, "other_game_id", "left")
-    )
-    ranked = top_k(
-        candidates, "user_id", [F.desc("_score"), F.desc("_pop"), F.asc("other_game_id")], k, "rank", "other_game_id"
-    )
-    return ranked.select(
-        "user_id", F.col("rank").cast("int"), F.col("other_game_id").alias("game_id"),
-        (F.col("_score") + F.coalesce("_pop", F.lit(0)) / F.lit(1e9)).cast("double").alias("score"),
+    tags = games.select(F.col("id").alias("game_id"), F.explode(F.array_distinct(split_categories("category_name"))).alias("tag"))
+    per_user = owned.join(tags, "game_id").groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("_n"))
+    everywhere = per_user.groupBy("tag").agg(F.sum("_n").alias("_all"))
+    weight = F.col("_n") / F.sqrt("_all")
+    return per_user.join(everywhere, "tag").groupBy("user_id").agg(F.min_by("tag", F.struct(-weight, "tag")).alias("tag"))
+
+
+def _group_and_shop() -> Column:
+    """One row for the customer's group and one for that of all customers, whose tag is empty."""
+    return F.explode(F.array_distinct(F.array(F.lit(""), F.coalesce("tag", F.lit(""))))).alias("tag")
+
+
+def _scores(owned: DataFrame, group: DataFrame, games: DataFrame) -> DataFrame:
+    """(tag, game_id, _pop, score): what each game scores in each group that bought it, and every catalog game in the shop."""
+    sold = owned.join(group, "user_id", "left").select("game_id", _group_and_shop())
+    sold = sold.groupBy("tag", "game_id").agg(F.count(F.lit(1)).alias("_n"))
+    share = with_group_stats(sold, ["tag"], F.sum("_n").alias("_all")).withColumn("_share", F.col("_n") / F.col("_all"))
+    shop = share.where(F.col("tag") == "").select("game_id", F.col("_n").alias("_pop"), F.col("_share").alias("score"))
+    catalog = games.select(F.lit("").alias("tag"), F.col("id").alias("game_id")).join(shop, "game_id", "left")
+    groups = share.where(F.col("tag") != "").select("tag", "game_id", "_share").join(shop, "game_id")
+    return catalog.fillna(0, ["_pop", "score"]).unionByName(
+        groups.select("tag", "game_id", "_pop", (F.col("_share") + F.col("score")).alias("score"))
     )
 
 
-def fill_with_popular(
-    found: DataFrame, owned: DataFrame, games: DataFrame, order_items: DataFrame, k: int = RECOMMENDATIONS
-) -> DataFrame:
-    """Complete the lists in ``found`` to ``k`` games for every buying customer, as far as the catalog goes.
+def recommend_games(order_items: DataFrame, games: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
+    """``k`` catalog games that each buying customer does not own, or all of them if there are fewer.
+
+    Customers with the same favourite tag form a group. A game's score for a
+    customer is its share of the group's purchases plus its share of all
+    purchases, so every catalog game has one. Ties go to the game that sold
+    more, then to the lower id.
 
-    Missing places go to the most-owned catalog games that the customer
-    neither owns nor has been recommended. Among the first (owned + ``k``)
-    games by popularity there are always enough of these, so a customer reads
-    no more of that ranking.
+    The work is linear in purchases: a customer with n games finds the best k
+    others among the first n + k places of the group's ranking and the first
+    n + k of the whole shop's. A game further down in both has at least k
+    better ones before it that the customer lacks.
     """
-    found = found.checkpoint()
-    counts = owned.groupBy("game_id").agg(F.count(F.lit(1)).alias("_pop"))
-    ranking = games.select(F.col("id").alias("game_id")).join(counts, "game_id", "left").fillna(0, ["_pop"])
-    ranking = positions(ranking, ["game_id"], [("_pop", False), ("game_id", True)], "_place")
-    have = found.groupBy("user_id").agg(F.count(F.lit(1)).alias("_have"))
+    ensure_checkpoint_dir(order_items.sparkSession)
+    owned = ownership(order_items, games).checkpoint()
+    group = favourite_tags(owned, games).checkpoint()
+    ranking = positions(
+        _scores(owned, group, games), ["tag", "game_id"], [("score", False), ("_pop", False), ("game_id", True)],
+        "_place", group=["tag"],
+    )
     library = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("_owned"))
-    buyers = order_items.select("user_id").distinct().join(have, "user_id", "left").join(library, "user_id", "left")
-    short = buyers.fillna(0, ["_have", "_owned"]).where(F.col("_have") < k)
-    places = short.select("user_id", "_have", F.explode(F.sequence(F.lit(1), (F.col("_owned") + k).cast("int"))).alias("_place"))
-    taken = owned.select("user_id", "game_id").unionByName(found.select("user_id", "game_id"))
-    free = places.join(ranking, "_place").join(taken, ["user_id", "game_id"], "left_anti")
-    more = free.withColumn("_n", F.row_number().over(Window.partitionBy("user_id").orderBy("_place")))
-    more = more.where(F.col("_have") + F.col("_n") <= k).select(
-        "user_id", (F.col("_have") + F.col("_n")).cast("int").alias("rank"), "game_id", (F.col("_pop") / F.lit(1e9)).alias("score")
+    buyers = order_items.select("user_id").distinct().join(library, "user_id", "left").join(group, "user_id", "left")
+    places = F.explode(F.sequence(F.lit(1), (F.coalesce("_owned", F.lit(0)) + k).cast("int"))).alias("_place")
+    # Every customer asks for the first places. While the ranking is small it is broadcast; beyond
+    # that, adaptive execution splits the partitions of these places.
+    found = buyers.select("user_id", "tag", places).select("user_id", "_place", _group_and_shop()).join(ranking, ["tag", "_place"])
+    none = F.lit(None)
+    mine = owned.select("user_id", "game_id", none.cast("bigint").alias("_pop"), none.cast("double").alias("score"))
+    # One shuffle by customer serves the grouping and the window. A customer has at most a few rows for each game.
+    new = (
+        found.select("user_id", "game_id", "_pop", "score").unionByName(mine).repartition("user_id")
+        .groupBy("user_id", "game_id")
+        .agg(F.max("_pop").alias("_pop"), F.max("score").alias("score"), F.count_if(F.col("score").isNull()).alias("_mine"))
+        .where(F.col("_mine") == 0)
     )
-    return found.unionByName(more)
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), F.desc("_pop"), F.asc("game_id"))
+    return new.select("user_id", F.row_number().over(best_first).alias("rank"), "game_id", "score").where(F.col("rank") <= k)
 
 
 ALSO_BOUGHT_SQL = """

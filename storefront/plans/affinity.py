@@ -14,8 +14,7 @@ def also_bought(spark: SparkSession, source: str) -> DataFrame:
 
 def recommend_games(spark: SparkSession, source: str) -> DataFrame:
     shop = load_shop(spark, source)
-    found = A.recommend_games(A.ownership(shop.order_items, shop.games))
-    return A.fill_with_popular(found, A.ownership(shop.order_items, shop.games), shop.games, shop.order_items)
+    return A.recommend_games(shop.order_items, shop.games)
 
 
 def approx_buyers_per_month(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from storefront.functions.categories import parse_categories
 from storefront.functions.money import round_cents
 from storefront.functions.periods import period_bounds
 from storefront.functions.validation import parse_price, valid_price
-from storefront.operators.affinity import fill_with_popular
+from storefront.operators.affinity import recommend_games
 from storefront.sources.versions import committed_attempt, publish, version_path
 
 
@@ -45,12 +45,10 @@ def test_a_stop_before_the_marker_leaves_the_version_open(spark, tmp_path):
 
 
 def test_every_buyer_gets_a_full_list(spark):
-    games = spark.range(1, 16)
+    games = spark.range(1, 16).withColumn("category_name", F.lit(None).cast("string"))
     items = spark.createDataFrame([(1, g) for g in range(1, 9)] + [(2, 99)], "user_id long, game_id long")
-    owned = items.where("game_id < 20")
-    found = spark.createDataFrame([(1, 1, 12, 5.0)], "user_id long, rank int, game_id long, score double")
     lists = {}
-    for row in fill_with_popular(found, owned, games, items).orderBy("user_id", "rank").collect():
+    for row in recommend_games(items, games).orderBy("user_id", "rank").collect():
         lists.setdefault(row.user_id, []).append((row.rank, row.game_id))
-    assert lists[1] == list(enumerate([12, 9, 10, 11, 13, 14, 15], 1))
+    assert lists[1] == list(enumerate(range(9, 16), 1))
     assert lists[2] == list(enumerate(range(1, 11), 1))

@@ -1,5 +1,8 @@
 """Recommendation quality on held-out purchases, and the co-purchase ranking contract."""
 
+import math
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ def test_recommendations_beat_popularity_on_held_out_games(spark, sf001):
     marked = items.withColumn("_r", last)
     held = marked.where("_r = 1").select("user_id", F.col("game_id").alias("held"))
     train = marked.where("_r > 1").select("user_id", "game_id").distinct()
-    recs = A.recommend_games(train)
+    recs = A.recommend_games(train, shop.games)
     ours = recs.join(held, "user_id").where(F.col("game_id") == F.col("held")).select("user_id").distinct().count()
     popularity = [r["game_id"] for r in train.groupBy("game_id").count().orderBy(F.desc("count"), "game_id").limit(400).collect()]
     owned = {}
@@ -36,7 +39,7 @@ def test_recommendations_beat_popularity_on_held_out_games(spark, sf001):
 def test_recommendations_are_unowned_distinct_and_sorted(spark, sf0001):
     shop = load_shop(spark, sf0001)
     owned = A.ownership(shop.order_items, shop.games)
-    recs = A.recommend_games(owned).collect()
+    recs = A.recommend_games(shop.order_items, shop.games).collect()
     mine = {(r["user_id"], r["game_id"]) for r in owned.collect()}
     by_user = {}
     for r in recs:
@@ -49,49 +52,43 @@ def test_recommendations_are_unowned_distinct_and_sorted(spark, sf0001):
         assert all(a["score"] >= b["score"] for a, b in zip(rows, rows[1:]))
 
 
-def _brute_force_recommendations(owned_pairs, k=A.RECOMMENDATIONS):
-    """The item-kNN model evaluated directly: neighbourhoods, then sums over each customer's games."""
-    owners = {}
-    for u, g in owned_pairs:
-        owners.setdefault(g, set()).add(u)
-    games = sorted(owners)
-    pop = {g: len(owners[g]) for g in games}
-    shared = {(a, b): len(owners[a] & owners[b]) for a in games for b in games if a != b}
-    popular = sorted(games, key=lambda g: (-pop[g], g))[: A.POPULAR_CANDIDATES]
-    neighbours = {}
-    for a in games:
-        partners = sorted((b for b in games if b != a and shared[a, b] > 0), key=lambda b: (-shared[a, b], b))
-        chosen = set(partners[: A.PARTNERS_PER_GAME]) | {g for g in popular if g != a and shared[a, g] > 0}
-        neighbours[a] = chosen
+def _model_evaluated_directly(pairs, tags, k=A.RECOMMENDATIONS):
+    """Scores every catalog game for every customer, with no ranking cut short."""
     mine = {}
-    for u, g in owned_pairs:
+    for u, g in pairs:
         mine.setdefault(u, set()).add(g)
+    owned = {u: {g for g in have if g in tags} for u, have in mine.items()}
+    sales = Counter(g for have in owned.values() for g in have)
+    counts = {u: Counter(t for g in have for t in tags[g]) for u, have in owned.items()}
+    everywhere = sum(counts.values(), Counter())
+    group = {u: min(c, key=lambda t: (-c[t] / math.sqrt(everywhere[t]), t), default=None) for u, c in counts.items()}
+    in_group = {}
+    for u, have in owned.items():
+        in_group.setdefault(group[u], Counter()).update(have)
     out = []
-    for u, have in mine.items():
-        score = {}
-        for a in have:
-            for g in neighbours[a]:
-                if g not in have:
-                    score[g] = score.get(g, 0) + shared[a, g]
-        best = sorted(score, key=lambda g: (-score[g], -pop[g], g))[:k]
-        out += [(u, r + 1, g, score[g]) for r, g in enumerate(best)]
+    for u, have in owned.items():
+        near = in_group[group[u]] if group[u] else Counter()
+        score = {g: (near[g] / near.total() if near[g] else 0) + sales[g] / sales.total() for g in tags if g not in have}
+        best = sorted(score, key=lambda g: (-score[g], -sales[g], g))[:k]
+        out += [(u, r + 1, g, round(score[g], 9)) for r, g in enumerate(best)]
     return sorted(out)
 
 
 def test_recommendations_equal_the_model_evaluated_directly(spark):
-    # Made-up ownership: 60 customers over 40 games; customer 1 owns 30 games, and
-    # repeated owner patterns produce tied scores.
-    pairs = {(1, g) for g in range(1, 31)}
-    for u in range(2, 61):
-        for g in range(1, 41):
+    # Made-up purchases: customer 1 owns 35 of 40 games, customer 2 all, customer 3 only a game that left
+    # the catalog; games 38 to 40 have no tag, and repeated patterns of owners give equal scores.
+    names = ["Action", "Puzzle", "Racing", "Horror"]
+    tags = {g: [] if g > 37 else sorted({names[g % 4], names[g * 7 % 3]}) for g in range(1, 41)}
+    pairs = {(1, g) for g in range(1, 36)} | {(2, g) for g in range(1, 41)} | {(3, 99), (4, 39)}
+    for u in range(5, 61):
+        for g in range(1, 38):
             if (u * 7 + g * 13) % 9 == 0 or (u % 6 == 0 and g % 5 == 0):
                 pairs.add((u, g))
-    owned = spark.createDataFrame(sorted(pairs), "user_id int, game_id int")
-    got = sorted(
-        (r["user_id"], r["rank"], r["game_id"], int(round(r["score"]))) for r in A.recommend_games(owned).collect()
-    )
-    want = _brute_force_recommendations(sorted(pairs))
-    assert len(want) > 100
+    items = spark.createDataFrame(sorted(pairs) + [(1, 1)], "user_id long, game_id long")
+    games = spark.createDataFrame([(g, ", ".join(t)) for g, t in tags.items()], "id long, category_name string")
+    got = sorted((r.user_id, r.rank, r.game_id, round(r.score, 9)) for r in A.recommend_games(items, games).collect())
+    want = _model_evaluated_directly(pairs, tags)
+    assert {u for u, *_ in want} == {u for u, _ in pairs} - {2}
     assert got == want
 
 
