@@ -64,6 +64,11 @@ def places(text: bytes, piece: bytes) -> list[int]:
     return found
 
 
+def word_at(text: bytes, at: int) -> int:
+    """The number of the word after the space at ``at``, from 0."""
+    return text.count(b" ", 0, at)
+
+
 def scan_licenses(docs: DataFrame, names: tuple[Notice, ...] = NAMES, notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """Licence notices in every row of ``docs``, from its ``text``; rows are not moved.
 
@@ -113,12 +118,14 @@ def scan_licenses(docs: DataFrame, names: tuple[Notice, ...] = NAMES, notices: t
                 words = (text or b"").translate(NORMAL).split()
                 text = b" " + b" ".join(words) + b" "
                 base = [(at, label) for label, phrase in exact for at in places(text, phrase)]
-                starts = [text.count(b" ", 0, at + 1) - 1 for at, _ in base]
+                starts = [word_at(text, at) for at in (min(base)[0], max(base)[0])] if base else []
                 spans, labels, score = [], {label for _, label in base}, float(bool(base))
                 base_labels = ",".join(sorted(labels))
                 for notice, pieces, pattern in fuzzy:
+                    first, counted = -1, 0
                     for begin, end, edits in near(text, notice, pieces, pattern):
-                        first = text.count(b" ", 0, begin) - 1
+                        # Matches come in order, so the spaces since the one before are enough.
+                        first, counted = first + text.count(b" ", counted, begin), begin
                         spans.append(f"{notice.label}:{first}:{text.count(b' ', begin, end) + 1}:{edits}")
                         labels.add(notice.label)
                         score = max(score, 1 - edits / len(notice.phrase))

@@ -1,9 +1,10 @@
 """Drop lines that repeat across many documents, keeping the newest document's copy.
 
-Only hashes of the lines are shuffled, never their text. They are
+To find them, only hashes of the lines are shuffled. They are
 range-partitioned by hash and sorted by document and position, so one pass
 sees each document's first occurrence of a line next to the other documents'.
-What comes back for a document is a compressed bitmap of the lines it keeps.
+What comes back for a document is a compressed bitmap of the lines it keeps,
+and only then do the texts meet their bitmaps in a join.
 
 All of it is made of DataFrame functions.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storefront.llm.texts import read_table
+from storefront.llm.texts import read_table, unused_names
 from storefront.session import ensure_checkpoint_dir
 
 #: Characters stripped from both ends of a line before it is compared.
@@ -73,10 +74,11 @@ def line_bitmaps(docs: DataFrame, min_letters: int = MIN_LETTERS, min_documents:
     )
     common = (
         first_in_document.groupBy("h1", "h2")
-        .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("newest"))
+        .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("newest"), F.collect_set("slice").alias("slices"))
         .filter(F.col("documents") >= min_documents)
+        .select("h1", "h2", "newest", F.explode("slices").alias("slice"))
     )
-    dropped = hashes.join(common, ["h1", "h2"]).filter(F.coalesce(F.col("doc_id") < F.col("newest"), F.col("newest").isNotNull()))
+    dropped = hashes.join(common, group).filter(F.coalesce(F.col("doc_id") < F.col("newest"), F.col("newest").isNotNull()))
 
     bit = F.expr("shiftleft(1L, pos % 64)")
     words = dropped.groupBy("doc_id", "version", F.shiftright("pos", 6).alias("word")).agg(
@@ -95,21 +97,22 @@ def keep_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     line. The other columns of ``docs`` are passed on, except those named like
     a result.
     """
+    doc, version, keep, lines, rest = unused_names(docs, "doc", "version", "keep", "lines", "rest")
     everything = F.lit(-1).cast("long")
     full = F.flatten(F.transform("keep", lambda run: F.concat(F.array_repeat(everything, run["skip"]), F.array(run["bits"]))))
-    kept = bitmaps.select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), full.alias("_keep"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (_version(F.col("text")) == F.col("_version"))
-    split = docs.join(kept, same, "left").withColumn("_lines", _lines(F.col("text")))
-    word = lambda i: F.coalesce(F.get("_keep", F.shiftright(i, 6)), everything)
-    left = F.when(F.col("_keep").isNull(), F.col("_lines")).otherwise(
-        F.filter("_lines", lambda _, i: F.getbit(word(i), i % 64) == 1)
+    kept = bitmaps.select(F.col("doc_id").alias(doc), F.col("version").alias(version), full.alias(keep))
+    same = F.col("doc_id").eqNullSafe(F.col(doc)) & (_version(F.col("text")) == F.col(version))
+    split = docs.join(kept, same, "left").withColumn(lines, _lines(F.col("text")))
+    word = lambda i: F.coalesce(F.get(keep, F.shiftright(i, 6)), everything)
+    left = F.when(F.col(keep).isNull(), F.col(lines)).otherwise(
+        F.filter(lines, lambda _, i: F.getbit(word(i), i % 64) == 1)
     )
-    split = split.withColumn("_left", left)
-    text = F.when(F.col("_keep").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
+    split = split.withColumn(rest, left)
+    text = F.when(F.col(keep).isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     return split.select(
         *[text.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns if name not in RESULTS],
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size("_left")).cast("long").alias("n_dropped"),
+        F.size(lines).cast("long").alias("n_lines"),
+        (F.size(lines) - F.size(rest)).cast("long").alias("n_dropped"),
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storefront.llm.components import connected_components
-from storefront.llm.texts import per_text, read_table
+from storefront.llm.texts import per_text, read_table, unused_names
 from storefront.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -197,18 +197,19 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, radius: in
     stand for several texts; of rows equal in both, any one stays.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.withColumn("_version", F.xxhash64("text"))
-    prints = fingerprints(docs, words, ("doc_id", "_version")).checkpoint()
-    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_version")
-    rows = prints.groupBy("fingerprint", "doc_id", "_version").agg(F.count(F.lit(1)).alias("times"))
+    version, id_, of = unused_names(docs, "version", "id", "of")
+    docs = docs.withColumn(version, F.xxhash64("text"))
+    prints = fingerprints(docs, words, ("doc_id", version)).checkpoint()
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", version)
+    rows = prints.groupBy("fingerprint", "doc_id", version).agg(F.count(F.lit(1)).alias("times"))
     # Most rows have no copy; only the others are looked up.
     copied = rows.join(first_of_linked(prints, row, radius), "fingerprint").select(
-        F.col("doc_id").alias("_id"), F.col("_version").alias("_of"), row.eqNullSafe(F.col("first")).alias("stays"), "times"
+        F.col("doc_id").alias(id_), F.col(version).alias(of), row.eqNullSafe(F.col("first")).alias("stays"), "times"
     ).filter("not stays or times > 1").checkpoint()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_version") == F.col("_of"))
+    same = F.col("doc_id").eqNullSafe(F.col(id_)) & (F.col(version) == F.col(of))
     alone = docs.join(copied, same, "left_anti")
-    repeated = docs.join(copied.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", "_version"])
-    return alone.unionByName(repeated).drop("_version")
+    repeated = docs.join(copied.filter("stays"), same, "left_semi").dropDuplicates(["doc_id", version])
+    return alone.unionByName(repeated).drop(version)
 
 
 def document_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

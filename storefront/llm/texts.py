@@ -32,6 +32,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def unused_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names`` behind so many underscores that no column of ``docs`` is called like one of them."""
+    longest = max((len(name) - len(name.lstrip("_")) for name in docs.columns), default=0)
+    return ["_" * (longest + 1) + name for name in names]
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in ``folder`` (default: the folder in TOKENIZER_DIR).
 
