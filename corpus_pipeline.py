@@ -7,6 +7,8 @@ date.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +26,23 @@ def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.select(*[length.get(name, F.col(f"`{name}`")) for name in docs.columns if name in COLUMNS])
 
 
-def known_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter.
+def known_language(
+    spark: SparkSession, docs: DataFrame, source: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Name the language of every text that has none in ``lang``, and drop texts of no language.
 
-    The others stay even if the table has no labelled text to learn languages from.
+    Null texts and texts without a letter go, and with ``languages`` also those
+    predicted to be in another language than these. Without labelled texts to
+    learn from, ``lang`` stays as it is and ``languages`` can't be applied, which is an error.
     """
     model = language_id.train(docs.filter(~language_id.held_out(F.col("doc_id"))))
     if model is None:
+        if languages is not None:
+            raise ValueError("no labelled text to learn languages from")
         return _like(docs, docs.filter(F.col("text").rlike(r"\p{L}")))
     found = language_id.predict(docs, model, [name for name in docs.columns if name in COLUMNS])
-    return _like(docs, found.filter(F.col("lang_pred") != language_id.UNKNOWN))
+    wanted = F.col("lang_pred") != language_id.UNKNOWN if languages is None else F.col("lang_pred").isin(*languages)
+    return _like(docs, found.filter(wanted).withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
