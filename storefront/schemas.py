@@ -180,6 +180,18 @@ IMAGE_UPLOADS = _schema(
     ("size_bytes", LongType()),
 )
 
+CREDENTIALS = _schema(
+    ("user_id", LongType()),
+    ("password_hash", StringType()),
+)
+
+SIGN_INS = _schema(
+    ("seq", LongType()),
+    ("ts", TS),
+    ("email", StringType()),
+    ("password", StringType()),
+)
+
 # The seven state tables, in the order the shop bundle keeps them.
 STATE_TABLES = {
     "users": USERS,
@@ -200,6 +212,7 @@ COMMAND_LOGS = {
     "catalog_followups": CATALOG_FOLLOWUPS,
     "account_followups": ACCOUNT_FOLLOWUPS,
     "image_uploads": IMAGE_UPLOADS,
+    "sign_ins": SIGN_INS,
 }
 
-ALL_TABLES = {**STATE_TABLES, **COMMAND_LOGS}
+ALL_TABLES = {**STATE_TABLES, **COMMAND_LOGS, "credentials": CREDENTIALS}
