@@ -6,6 +6,10 @@ a single task. ``salted_join`` spreads every key over several tasks instead:
 each fact row gets a deterministic salt, and the dimension side is replicated
 once per salt value. The dimension (one row per game) is small next to the
 facts, so the replication is cheap while the hot key is split evenly.
+
+The planner estimates the replicated side by its size before replication, and
+would broadcast many times what its threshold allows, text columns included.
+So this join always shuffles both sides.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ def salted_join(
     cols = list(salt_from or facts.columns)
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*cols), F.lit(salts)))
     spread = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(spread, [on, "_salt"], how).drop("_salt")
+    return salted.join(spread.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 
 def with_group_stats(df: DataFrame, keys: Sequence[str], *aggs) -> DataFrame:

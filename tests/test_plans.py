@@ -80,3 +80,14 @@ def test_no_forced_broadcast_of_unbounded_tables(spark, sf0001, module, name):
             else:
                 spark.conf.set(k, v)
     assert "BroadcastExchange" not in plan and "BroadcastHashJoin" not in plan
+
+
+def test_replicated_catalog_is_not_broadcast(spark):
+    """Small tables that the planner would broadcast: it does not see that every row is replicated."""
+    from storefront.operators.joins import salted_join
+
+    facts = spark.range(100).selectExpr("id", "id % 3 AS game_id")
+    games = spark.range(3).selectExpr("id AS game_id", "'long text' AS description")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plan = _plan(salted_join(facts, games, "game_id", how))
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
