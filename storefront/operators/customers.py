@@ -324,7 +324,7 @@ def run_account_commands(commands: DataFrame, users: DataFrame, id_base: int) ->
     stored = users.withColumn("target", label(F.col("id")))
     names = stored.select("target", F.array(F.lower(trim_ws("username")), email_key("email")).alias("parts"))
     judged = judge_in_order(prepared.select("seq", "kind", "target", "parts", "fault"), names, [(0,), (1,)], "UNKNOWN_USER", whole_name=False)
-    return values_after(prepared.drop("parts", "fault").join(judged, "seq"), stored.select("target", *ACCOUNT_FIELDS), ACCOUNT_FIELDS)
+    return values_after(prepared.drop("parts", "fault").join(judged.hint("merge"), "seq"), stored.select("target", *ACCOUNT_FIELDS), ACCOUNT_FIELDS)
 
 
 def accounts_after(users: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.operators.iterate import iterate_until_stable
-from storefront.operators.joins import with_group_stats
 
 #: What a command does to its entity.
 ADD, CHANGE, DELETE = "add", "change", "delete"
@@ -28,18 +27,20 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
 
     Entities that share a name, directly or through others, get the same group.
     Every round takes the smallest group seen at an entity's names and then the
-    group of that group, so long chains close in few rounds.
+    group of that group, so long chains close in few rounds. All joins shuffle:
+    broadcasts of every round would pile up in the driver.
     """
     start = pairs.distinct().select("entity", "name", F.col("entity").alias("group"), F.lit(True).alias("moved"))
 
     def step(df: DataFrame) -> DataFrame:
-        df = with_group_stats(df.drop("moved"), ["name"], F.min("group").alias("_near"))
+        nearest = df.groupBy("name").agg(F.min("group").alias("_near"))
+        df = df.drop("moved").join(nearest.hint("merge"), "name")
         found = df.groupBy("entity").agg(F.min("_near").alias("_near"), F.min("group").alias("group"))
         onward = found.select(F.col("entity").alias("_near"), F.col("_near").alias("_next"))
-        found = found.join(onward, "_near", "left").select(
+        found = found.join(onward.hint("merge"), "_near", "left").select(
             "entity", F.least("_near", "_next").alias("_new"), (F.least("_near", "_next") < F.col("group")).alias("moved")
         )
-        return df.select("entity", "name").join(found, "entity").select("entity", "name", F.col("_new").alias("group"), "moved")
+        return df.select("entity", "name").join(found.hint("merge"), "entity").select("entity", "name", F.col("_new").alias("group"), "moved")
 
     settled = iterate_until_stable(pairs.sparkSession, start, step, lambda df: df.where("moved").isEmpty())
     return settled.select("entity", "group").distinct()
@@ -62,8 +63,9 @@ def judge_in_order(commands: DataFrame, existing: DataFrame, unique: Sequence[Se
     gives ``unknown``, then ``fault`` counts, then a taken name (DUPLICATE).
     """
     commands = commands.withColumn("target", F.coalesce("target", F.concat(F.lit("none "), "seq"))).checkpoint()
-    touched = existing.join(commands.select("target").distinct(), "target", "left_semi")
-    untouched = existing.join(commands.select("target").distinct(), "target", "left_anti")
+    targets = commands.select("target").distinct().hint("merge")
+    touched = existing.join(targets, "target", "left_semi")
+    untouched = existing.join(targets, "target", "left_anti")
 
     # The first part of a name links entities: names can only be equal if it is.
     number = lambda i, part: F.xxhash64(F.lit(i), part)
@@ -73,9 +75,9 @@ def judge_in_order(commands: DataFrame, existing: DataFrame, unique: Sequence[Se
               .where(F.get("parts", F.lit(i)).isNotNull()) for i, *_ in unique]
     alone = commands.select(entity.alias("entity"), F.xxhash64(F.lit("itself"), "target").alias("name"))
     pairs = reduce(DataFrame.unionByName, firsts, alone).distinct().checkpoint()
-    groups = linked_groups(pairs).checkpoint()
+    groups = linked_groups(pairs).checkpoint().hint("merge")
 
-    names = pairs.join(groups, "entity").select("name", "group").distinct()
+    names = pairs.join(groups, "entity").select("name", "group").distinct().hint("merge")
     rows = [
         commands.select(entity.alias("entity"), F.lit(1).alias("turn"), "seq", "kind", "target", "parts", "fault").join(groups, "entity"),
         touched.select(entity.alias("entity"), F.lit(0).alias("turn"), F.lit(None).cast("bigint").alias("seq"),
@@ -160,7 +162,7 @@ def values_after(commands: DataFrame, existing: DataFrame, fields: Sequence[str]
     commands and deletes get nulls.
     """
     counts = F.col("reason").isNull()
-    old = existing.join(commands.select("target").distinct(), "target", "left_semi")
+    old = existing.join(commands.select("target").distinct().hint("merge"), "target", "left_semi")
     old = old.select("target", *[F.struct(F.col(name).alias("value")).alias(name) for name in fields])
     supplied = [F.when(counts, F.col(name)).alias(name) for name in fields]
     others = [name for name in commands.columns if name not in fields]

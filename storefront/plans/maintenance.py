@@ -23,7 +23,7 @@ def _in_order(spark: SparkSession, source: str, name: str, table: str, commands:
         return run(commands, stored, highest_id((stored, "id"), (commands, id_column)))
 
     outcomes = published(spark, name, judge, lambda outcomes: {table: after(stored, outcomes)})
-    return outcomes.join(commands.select("seq", "action"), "seq")
+    return outcomes.join(commands.select("seq", "action").hint("merge"), "seq")
 
 
 def apply_catalog_commands(spark: SparkSession, source: str) -> DataFrame:

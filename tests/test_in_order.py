@@ -75,3 +75,18 @@ def test_groups(spark):
     chain = [(i, i) for i in range(500)] + [(i, i + 1) for i in range(499)] + [(1000, 2000), (1001, 2000), (1002, 2002)]
     groups = {r.entity: r.group for r in linked_groups(spark.createDataFrame(chain, "entity long, name long")).collect()}
     assert groups == {i: 0 for i in range(500)} | {1000: 1000, 1001: 1000, 1002: 1002}
+
+
+def test_rounds_send_nothing_through_the_driver(spark, monkeypatch):
+    """Groups are found in many rounds, whose broadcasts would pile up in the driver."""
+    from storefront.operators import in_order
+
+    plans = []
+
+    def one_round(spark, start, step, done):
+        plans.append(step(start)._jdf.queryExecution().executedPlan().toString())
+        return start
+
+    monkeypatch.setattr(in_order, "iterate_until_stable", one_round)
+    linked_groups(spark.range(100).selectExpr("id AS entity", "id % 7 AS name"))
+    assert "SortMergeJoin" in plans[0] and "BroadcastExchange" not in plans[0]
