@@ -15,11 +15,23 @@ So this join always shuffles both sides.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 16
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """How many partitions the largest of ``tables`` needs, so that a task's memory does not grow with it.
+
+    The session's number of shuffle partitions is fixed, and adaptive execution
+    never raises it. Meant for stored tables, whose rows are counted without
+    reading any column.
+    """
+    return max(1, *[ceil(df.count() / ROWS_PER_TASK) for df in tables])
 
 
 def salted_join(

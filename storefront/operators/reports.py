@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storefront import schemas
 from storefront.functions.money import money, zero_money
+from storefront.operators.joins import tasks_for
 from storefront.sources.tables import distinct_ledger, distinct_orders
 
 
@@ -103,17 +104,18 @@ def first_purchase_cohorts(orders: DataFrame) -> DataFrame:
 
 def order_total_check(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Orders whose paid amount or item total does not add up, one row per (order, issue)."""
-    totals = order_items.groupBy(F.col("order_id").alias("id")).agg(F.sum("unit_price").alias("_items"))
-    o = distinct_orders(orders).join(totals, "id", "left").select(
+    tasks = tasks_for(orders, order_items)
+    prices = order_items.select(F.col("order_id").alias("id"), "unit_price").repartition(tasks, "id")
+    totals = prices.groupBy("id").agg(F.sum("unit_price").alias("_items"))
+    o = distinct_orders(orders.repartition(tasks, "id")).join(totals, "id", "left").select(
         F.col("id").alias("order_id"), "total_before", "discount_amount", "total_paid",
         money(F.coalesce("_items", zero_money())).alias("items_total"),
     )
-    paid = o.where(F.col("total_paid") != F.col("total_before") - F.col("discount_amount")).withColumn(
-        "issue", F.lit("PAID_MISMATCH")
-    )
-    items = o.where(F.col("total_before") != F.col("items_total")).withColumn("issue", F.lit("ITEMS_MISMATCH"))
-    cols = ["order_id", "issue", "total_before", "discount_amount", "total_paid", "items_total"]
-    return paid.select(*cols).unionByName(items.select(*cols))
+    issues = F.array_compact(F.array(
+        F.when(F.col("total_paid") != F.col("total_before") - F.col("discount_amount"), "PAID_MISMATCH"),
+        F.when(F.col("total_before") != F.col("items_total"), "ITEMS_MISMATCH"),
+    ))
+    return o.select("order_id", F.explode(issues).alias("issue"), "total_before", "discount_amount", "total_paid", "items_total")
 
 
 # References checked by orphan_rows: (child table, child column, parent table).

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+import re
 
 import pytest
 
@@ -91,3 +92,18 @@ def test_replicated_catalog_is_not_broadcast(spark):
     for how in ("inner", "left", "left_semi", "left_anti"):
         plan = _plan(salted_join(facts, games, "game_id", how))
         assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
+# Jobs that join all orders to their items.
+ORDER_JOINS = [("reports", "order_total_check")]
+
+
+@pytest.mark.parametrize("module,name", ORDER_JOINS)
+def test_partitions_grow_with_the_orders(spark, sf0001, module, name, monkeypatch):
+    from storefront.operators import joins
+
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 50)
+    tables = [spark.read.parquet(f"{sf0001}/{table}.parquet") for table in ("shop_orders", "order_items")]
+    plan = _plan(getattr(importlib.import_module(f"storefront.plans.{module}"), name)(spark, sf0001))
+    dealt = re.findall(r"hashpartitioning\([^)]*, (\d+)\)", plan)
+    assert dealt.count(str(joins.tasks_for(*tables))) >= 2 and joins.tasks_for(*tables) > 8
