@@ -17,7 +17,7 @@ from storefront.functions.money import money, zero_money
 from storefront.functions.periods import period_bounds, period_end, period_label, period_start
 from storefront.functions.ranking import positions
 from storefront.functions.urls import asset_url, listing_image_url
-from storefront.operators.joins import salted_join
+from storefront.operators.joins import salted_join, tasks_for
 from storefront.sources.tables import Shop, distinct_orders
 
 
@@ -27,9 +27,11 @@ def _ntz(value) -> F.Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def order_times(shop: Shop, bounds=None) -> DataFrame:
+def order_times(shop: Shop, bounds=None, tasks: int | None = None) -> DataFrame:
     """(order_id, sold_at, buyer_id) for each distinct order, optionally inside [start, end).
 
+    With ``tasks``, the orders are dealt by id over so many partitions.
+
     The period filter is applied before deduplication (copies are identical),
     so it reaches the Parquet scan as a pushed filter.
     """
@@ -37,6 +39,8 @@ def order_times(shop: Shop, bounds=None) -> DataFrame:
     if bounds is not None:
         start, end = bounds
         orders = orders.where((F.col("created_at") >= _ntz(start)) & (F.col("created_at") < _ntz(end)))
+    if tasks is not None:
+        orders = orders.repartition(tasks, "id")
     return distinct_orders(orders).select(
         F.col("id").alias("order_id"), F.col("created_at").alias("sold_at"), F.col("user_id").alias("buyer_id")
     )
@@ -184,12 +188,14 @@ def game_detail(games: DataFrame, order_items: DataFrame, base_url: str, top: in
 
 def owned_games(shop: Shop, count_orders: bool = False) -> DataFrame:
     """(user_id, game_id, last_purchased_at[, orders]): ownership taken from the order's buyer."""
-    times = order_times(shop)
-    items = shop.order_items.select("order_id", "game_id")
+    tasks = tasks_for(shop.order_items, shop.shop_orders)
+    times = order_times(shop, tasks=tasks)
+    items = shop.order_items.select("order_id", "game_id").repartition(tasks, "order_id")
     aggs = [F.max("sold_at").alias("last_purchased_at")]
     if count_orders:
         aggs.append(F.count_distinct("order_id").alias("orders"))
-    return items.join(times, "order_id").groupBy(F.col("buyer_id").alias("user_id"), "game_id").agg(*aggs)
+    bought = items.join(times, "order_id").withColumnRenamed("buyer_id", "user_id").repartition(tasks, "user_id", "game_id")
+    return bought.groupBy("user_id", "game_id").agg(*aggs)
 
 
 def last_purchases(shop: Shop) -> DataFrame:

@@ -95,7 +95,7 @@ def test_replicated_catalog_is_not_broadcast(spark):
 
 
 # Jobs that join all orders to their items.
-ORDER_JOINS = [("reports", "order_total_check")]
+ORDER_JOINS = [("reports", "order_total_check"), ("sales", "last_purchases")]
 
 
 @pytest.mark.parametrize("module,name", ORDER_JOINS)
