@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storefront.operators.joins import tasks_for
 from storefront.sources.tables import distinct_ledger, distinct_orders
 
 _CENTS = "decimal(18,0)"
@@ -27,13 +28,14 @@ def net_revenue_by_game(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     All items of one order are ranked in one task; a basket holds each game
     once, so the catalog bounds them.
     """
-    paid = distinct_orders(orders).select(
+    tasks = tasks_for(orders, order_items)
+    paid = distinct_orders(orders.repartition(tasks, "id")).select(
         F.col("id").alias("order_id"), _cents("total_paid").alias("_paid"),
         F.trunc("created_at", "month").alias("month"),
     )
     basket = Window.partitionBy("order_id")
     prices = F.sum(_cents("unit_price")).over(basket)
-    items = order_items.join(paid, "order_id").select(
+    items = order_items.repartition(tasks, "order_id").join(paid, "order_id").select(
         "order_id", "id", "game_id", "month", "unit_price", "_paid", _cents("unit_price").alias("_price"),
         prices.cast(_CENTS).alias("_prices"), F.count(F.lit(1)).over(basket).cast(_CENTS).alias("_items"),
     )

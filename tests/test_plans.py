@@ -95,7 +95,7 @@ def test_replicated_catalog_is_not_broadcast(spark):
 
 
 # Jobs that join all orders to their items.
-ORDER_JOINS = [("reports", "order_total_check"), ("sales", "last_purchases")]
+ORDER_JOINS = [("reports", "order_total_check"), ("sales", "last_purchases"), ("accounting", "net_revenue_by_game")]
 
 
 @pytest.mark.parametrize("module,name", ORDER_JOINS)
