@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storefront import schemas
-from storefront.session import ensure_checkpoint_dir
 from storefront.sources import versions
+from storefront.sources.tables import read_table
 
 FIELD_COUNT, BAD_VALUE = "FIELD_COUNT", "BAD_VALUE"
 #: Fractional digits read from a decimal to see whether it has more than its type holds.
@@ -29,7 +29,7 @@ def unescaped(field: Column) -> Column:
         lambda text, pair: F.replace(text, F.lit(pair[0]), F.lit(pair[1])), (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")), piece
     ))
     broken = F.exists(pieces, lambda piece: piece.rlike(r"\\(?![tnr])"))
-    return F.when(~broken, F.array_join(plain, "\\"))
+    return F.when(~F.contains(field, F.lit("\\")), field).when(~broken, F.array_join(plain, "\\"))
 
 
 def typed(text: Column, kind: T.DataType) -> Column:
@@ -67,20 +67,26 @@ def load_text_dump(spark: SparkSession, folder: str, root: str, version: int = 0
     ``loaded``, ``quarantined`` and ``text_chars``, the characters of all text
     that was loaded.
     """
-    ensure_checkpoint_dir(spark)
-    tables, aside, report = {}, [], []
+    tables, aside = {}, []
     for name, schema in schemas.STATE_TABLES.items():
-        lines = spark.read.text(f"{folder}/{name}.txt", lineSep="\n")
-        parsed = parse_dump(lines, schema).checkpoint()
+        parsed = parse_dump(spark.read.text(f"{folder}/{name}.txt", lineSep="\n"), schema)
         tables[name] = parsed.where(F.col("reason").isNull()).select("row.*")
         aside.append(parsed.where(F.col("reason").isNotNull()).select(F.lit(name).alias("table_name"), "line", "reason"))
-        texts = [F.coalesce(F.char_length(f"row.{f.name}"), F.lit(0)) for f in schema if isinstance(f.dataType, T.StringType)]
+    published = versions.publish(spark, {**tables, "quarantine": reduce(DataFrame.unionByName, aside)}, root, version)
+    return load_report(spark, published)
+
+
+def load_report(spark: SparkSession, published: str) -> DataFrame:
+    """What a published load holds, counted in its typed tables and its quarantine."""
+    loaded = []
+    for name, schema in schemas.STATE_TABLES.items():
+        texts = [F.coalesce(F.char_length(f.name), F.lit(0)) for f in schema if isinstance(f.dataType, T.StringType)]
         chars = reduce(lambda a, b: a + b, texts, F.lit(0)).cast("bigint")
-        report.append(parsed.agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("reason").isNull()).alias("loaded"),
-            F.count_if(F.col("reason").isNotNull()).alias("quarantined"),
-            F.coalesce(F.sum(F.when(F.col("reason").isNull(), chars)), F.lit(0)).alias("text_chars"),
+        loaded.append(read_table(spark, published, name).agg(
+            F.count(F.lit(1)).alias("loaded"), F.coalesce(F.sum(chars), F.lit(0)).alias("text_chars")
         ).select(F.lit(name).alias("table_name"), "*"))
-    quarantine = reduce(DataFrame.unionByName, aside)
-    versions.publish(spark, {**tables, "quarantine": quarantine}, root, version)
-    return reduce(DataFrame.unionByName, report)
+    aside = spark.read.parquet(f"{published}/quarantine.parquet").groupBy("table_name").agg(F.count(F.lit(1)).alias("_aside"))
+    quarantined = F.coalesce("_aside", F.lit(0))
+    return reduce(DataFrame.unionByName, loaded).join(aside, "table_name", "left").select(
+        "table_name", (F.col("loaded") + quarantined).alias("lines"), "loaded", quarantined.alias("quarantined"), "text_chars"
+    )

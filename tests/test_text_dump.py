@@ -30,3 +30,12 @@ def test_damaged_lines_are_kept_aside(spark, tmp_path):
     folder = versions.committed_attempt(spark, str(tmp_path / "shop"), 0)
     aside = spark.read.parquet(f"{folder}/quarantine.parquet").collect()
     assert {(row.line, row.reason) for row in aside} == {("broken line", "FIELD_COUNT")} and len(aside) == 7
+
+
+def test_report_counts_what_is_published(spark, tmp_path):
+    """Loading a committed version again changes nothing, so the report must not count the new dump."""
+    for lines in ("", "broken line\n"):
+        for name, schema in schemas.STATE_TABLES.items():
+            (tmp_path / f"{name}.txt").write_text("\t".join(["\\N"] * len(schema)) + "\n" + lines)
+        report = load_text_dump(spark, str(tmp_path), str(tmp_path / "shop")).collect()
+        assert [tuple(row)[1:] for row in report] == [(1, 1, 0, 0)] * 7
