@@ -183,7 +183,7 @@ def drop_cleared(cart_items: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def replay_cart_commands(commands: DataFrame, cart_items: DataFrame, users: DataFrame, games: DataFrame,
-                         order_items: DataFrame, id_base: int | None = None) -> DataFrame:
+                         order_items: DataFrame, id_base: int | None = None, eligible: DataFrame | None = None) -> DataFrame:
     """Final carts after every add, remove and checkout in seq order, starting from ``cart_items``.
 
     Per (user, game): the last reset is the latest remove of that game or
@@ -191,8 +191,10 @@ def replay_cart_commands(commands: DataFrame, cart_items: DataFrame, users: Data
     its quantity is the number of accepted adds after the reset (capped).
     Without a reset the stored row takes all accepted adds. New rows get
     ``id_base + first counted seq`` (default: the highest stored id).
+    ``eligible`` is the result of ``cart_add_eligibility``, if it is at hand.
     """
-    adds = cart_add_eligibility(commands, users, games, order_items).where(F.col("reason").isNull())
+    adds = eligible if eligible is not None else cart_add_eligibility(commands, users, games, order_items)
+    adds = adds.where(F.col("reason").isNull())
     cmds = distinct_commands(commands)
     removes = cmds.where((F.col("action") == "cart_remove") & F.col("user_id").isNotNull() & F.col("game_id").isNotNull())
     last_remove = removes.groupBy("user_id", "game_id").agg(F.max("seq").alias("_rm"))
@@ -227,15 +229,17 @@ def replay_cart_commands(commands: DataFrame, cart_items: DataFrame, users: Data
 
 
 def judge_cart_commands(commands: DataFrame, cart_items: DataFrame, users: DataFrame, games: DataFrame,
-                        order_items: DataFrame) -> DataFrame:
+                        order_items: DataFrame, eligible: DataFrame | None = None) -> DataFrame:
     """Outcome of every cart command when all run in seq order: ``seq`` and ``reason``.
 
     An add has the reasons of ``cart_add_eligibility``. A removal is
     NOT_IN_CART, and a checkout CART_EMPTY, if earlier commands left nothing to
     remove. Whether a game is in a cart follows from the latest add, removal
     and checkout before a command, so no cart is replayed row by row.
+    ``eligible`` is the result of ``cart_add_eligibility``, if it is at hand.
     """
-    adds = cart_add_eligibility(commands, users, games, order_items).select("seq", F.col("reason").alias("_refused"))
+    adds = eligible if eligible is not None else cart_add_eligibility(commands, users, games, order_items)
+    adds = adds.select("seq", F.col("reason").alias("_refused"))
     stored = cart_items.select("user_id", "game_id").distinct().withColumn("_stored", F.lit(True))
     sizes = cart_items.select("user_id", "game_id").distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("_rows"))
     cmds = distinct_commands(commands.where(F.col("action").isin("cart_add", "cart_remove", "checkout")))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storefront.operators.iterate import iterate_until_stable
+from storefront.operators.joins import tasks_for
 
 #: What a command does to its entity.
 ADD, CHANGE, DELETE = "add", "change", "delete"
@@ -26,11 +27,13 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
     """``entity`` and ``group`` for the entities of ``pairs`` (``entity``, ``name``), both 64-bit numbers.
 
     Entities that share a name, directly or through others, get the same group.
-    Every round takes the smallest group seen at an entity's names and then the
-    group of that group, so long chains close in few rounds. All joins shuffle:
-    broadcasts of every round would pile up in the driver.
+    At first each task groups the pairs that it holds. Every round then takes
+    the smallest group seen at an entity's names and then the group of that
+    group, so long chains close in few rounds. All joins shuffle: broadcasts of
+    every round would pile up in the driver.
     """
-    start = pairs.distinct().select("entity", "name", F.col("entity").alias("group"), F.lit(True).alias("moved"))
+    dealt = pairs.distinct().repartition(tasks_for(pairs), "name")
+    start = dealt.select("entity", "name").mapInArrow(_group_by_task(), "entity long, name long, group long, moved boolean")
 
     def step(df: DataFrame) -> DataFrame:
         nearest = df.groupBy("name").agg(F.min("group").alias("_near"))
@@ -46,6 +49,33 @@ def linked_groups(pairs: DataFrame) -> DataFrame:
     return settled.select("entity", "group").distinct()
 
 
+def _group_by_task():
+    """Gives each pair the smallest entity that the pairs of its task link it to; a closure, as executors need no copy of this package."""
+
+    def group(batches):
+        import pyarrow as pa
+
+        parent, pairs = {}, []
+
+        def root(node):
+            while parent[node] != node:
+                parent[node] = node = parent[parent[node]]
+            return node
+
+        first = {}
+        for batch in batches:
+            pairs.append(batch)
+            for entity, name in zip(*[column.to_pylist() for column in batch.columns]):
+                parent.setdefault(entity, entity)
+                low, high = sorted((root(entity), root(first.setdefault(name, entity))))
+                parent[high] = low
+        for batch in pairs:
+            groups = pa.array([root(entity) for entity in batch.column(0).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, groups, pa.array([True] * len(batch))], ["entity", "name", "group", "moved"])
+
+    return group
+
+
 def judge_in_order(commands: DataFrame, existing: DataFrame, unique: Sequence[Sequence[int]], unknown: str,
                    whole_name: bool) -> DataFrame:
     """The reason why each command is rejected, or null: ``seq`` and ``reason``.
@@ -97,7 +127,7 @@ def judge_in_order(commands: DataFrame, existing: DataFrame, unique: Sequence[Se
     ordered = reduce(DataFrame.unionByName, rows).repartition("group").sortWithinPartitions("group", "turn", "seq")
     columns = ["group", "seq", "kind", "target", "parts", "fault"]
     run = _run_groups([tuple(name) for name in unique], unknown, whole_name)
-    return ordered.select(*columns).mapInArrow(run, "seq bigint, reason string")
+    return ordered.select(*columns).mapInArrow(run, "seq bigint, reason string").checkpoint()
 
 
 def _run_groups(unique: list, unknown: str, whole_name: bool):

@@ -223,12 +223,12 @@ def version_changes(before, after) -> DataFrame:
     """Per table: ids that the shop ``after`` added, changed and removed since ``before``, and a control total.
 
     Repeated rows count once, and ``updated_at`` alone is no change. The total
-    is that of ``after``, with null as 0.
+    is that of ``after``, with null as 0. One shuffle by id serves both.
     """
     parts = []
     for name, column in TOTALS.items():
         values = F.struct(*[c for c in before.table(name).columns if c not in ("id", "updated_at")])
-        old, new = (shop.table(name).select("id", values.alias(side)).distinct() for shop, side in ((before, "old"), (after, "new")))
+        old, new = (shop.table(name).select("id", values.alias(side)).repartition("id").distinct() for shop, side in ((before, "old"), (after, "new")))
         has_old, has_new = F.col("old").isNotNull(), F.col("new").isNotNull()
         parts.append(old.join(new, "id", "full_outer").agg(
             F.count_if(~has_old).alias("added"),

@@ -12,7 +12,7 @@ from storefront import schemas
 from storefront.operators import carts, catalog, coupons, customers, purchases, wallet
 from storefront.operators.in_order import highest_id
 from storefront.operators.reports import version_changes
-from storefront.session import ensure_checkpoint_dir
+from storefront.session import ensure_checkpoint_dir, together
 from storefront.sources import versions
 from storefront.sources.logs import day_logs
 from storefront.sources.tables import Shop, load_shop
@@ -23,60 +23,68 @@ DAYS = "days"
 
 def day_key(logs: dict[str, DataFrame]) -> str:
     """A digest that tells days apart: equal for the same commands in any order or number of files."""
-    parts = []
-    for name, log in sorted(logs.items()):
-        row = log.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)"))).first()
-        parts.append(f"{name}:{row[0]}:{row[1]}")
+    sums = [log.agg(F.lit(name).alias("name"), F.count(F.lit(1)), F.sum(F.xxhash64(*log.columns).cast("decimal(38,0)")))
+            for name, log in logs.items()]
+    parts = [f"{name}:{rows}:{total}" for name, rows, total in sorted(reduce(DataFrame.union, sums).collect())]
     return hashlib.sha256(",".join(parts).encode()).hexdigest()
 
 
 def apply_day(shop: Shop, logs: dict[str, DataFrame]) -> tuple[Shop, DataFrame]:
     """The shop after a day's commands, and the outcome of each: ``stage``, ``seq``, ``action`` and ``reason``.
 
-    The stages run in a fixed order, each on the tables that the one before
-    left: accounts, catalog, coupons, top-ups, carts, purchases. New accounts
+    The result is that of stages in a fixed order, each on the tables that the
+    one before left: accounts, catalog, coupons, top-ups, carts, purchases.
+    Stages that don't need each other's tables run at the same time. New accounts
     and games get ids above every id that a table or command mentions, so
     nothing that names an unknown id ever reaches one.
     """
     ensure_checkpoint_dir(shop.spark)
-    start, outcomes = shop, []
-
-    def done(stage: str, rows: DataFrame) -> None:
-        outcomes.append(rows.select(F.lit(stage).alias("stage"), "seq", "action", "reason"))
-
-    named = [start.shop_orders, start.order_items, start.wallet_ledger, start.cart_items, logs["accounts"], logs["shoppers"], logs["purchases"]]
-    base = highest_id((start.users, "id"), *[(df, "user_id") for df in named])
-    found = customers.run_account_commands(logs["accounts"], shop.users, base).checkpoint()
-    done("accounts", found.join(logs["accounts"].select("seq", "action"), "seq"))
-    shop = shop.replace(users=customers.accounts_after(shop.users, found).checkpoint())
-
-    wanted = purchases.normalize_baskets(logs["purchases"]).select(F.explode("basket").alias("game_id"))
-    named = [start.order_items, start.cart_items, logs["catalog"], logs["shoppers"], wanted]
-    base = highest_id((start.games, "id"), *[(df, "game_id") for df in named])
-    found = catalog.run_catalog_commands(logs["catalog"], shop.games, base).checkpoint()
-    done("catalog", found.join(logs["catalog"].select("seq", "action"), "seq"))
-    shop = shop.replace(games=catalog.catalog_after(shop.games, found).checkpoint())
-
-    base = highest_id((start.discount_codes, "id"), (start.shop_orders, "discount_code_id"), (logs["coupons"], "coupon_id"))
-    found = coupons.run_coupon_commands(logs["coupons"], shop.discount_codes, base).checkpoint()
-    done("coupons", found.join(logs["coupons"].select("seq", "action"), "seq"))
-    shop = shop.replace(discount_codes=coupons.coupons_after(shop.discount_codes, found).checkpoint())
-
-    found = wallet.apply_wallet_topups(shop.users, logs["shoppers"]).checkpoint()
-    done("topups", found.withColumn("action", F.lit("topup")))
-    shop = shop.replace(
-        users=wallet.raise_balances(shop.users, found).checkpoint(),
-        wallet_ledger=shop.wallet_ledger.unionByName(wallet.topup_ledger_entries(found, shop.wallet_ledger)),
-    )
-
-    tables = (shop.cart_items, shop.users, shop.games, shop.order_items)
-    done("carts", carts.judge_cart_commands(logs["shoppers"], *tables))
-    shop = shop.replace(cart_items=carts.replay_cart_commands(logs["shoppers"], *tables).checkpoint())
-
-    found = purchases.settle_purchase_requests(logs["purchases"], shop).checkpoint()
-    done("purchases", found.withColumn("action", F.lit("purchase")))
-    shop = shop.replace(**purchases.settlement_tables(shop, found))
-    return shop, reduce(DataFrame.unionByName, outcomes)
+
+    def accounts_and_topups() -> tuple[DataFrame, DataFrame, DataFrame]:
+        named = [shop.shop_orders, shop.order_items, shop.wallet_ledger, shop.cart_items, logs["accounts"], logs["shoppers"], logs["purchases"]]
+        base = highest_id((shop.users, "id"), *[(df, "user_id") for df in named])
+        found = customers.run_account_commands(logs["accounts"], shop.users, base).checkpoint()
+        users = customers.accounts_after(shop.users, found).checkpoint()
+        topups = wallet.apply_wallet_topups(users, logs["shoppers"]).checkpoint()
+        return found, topups, wallet.raise_balances(users, topups).checkpoint()
+
+    def catalog_changes() -> tuple[DataFrame, DataFrame]:
+        wanted = purchases.normalize_baskets(logs["purchases"]).select(F.explode("basket").alias("game_id"))
+        named = [shop.order_items, shop.cart_items, logs["catalog"], logs["shoppers"], wanted]
+        base = highest_id((shop.games, "id"), *[(df, "game_id") for df in named])
+        found = catalog.run_catalog_commands(logs["catalog"], shop.games, base).checkpoint()
+        return found, catalog.catalog_after(shop.games, found).checkpoint()
+
+    def coupon_changes() -> tuple[DataFrame, DataFrame]:
+        base = highest_id((shop.discount_codes, "id"), (shop.shop_orders, "discount_code_id"), (logs["coupons"], "coupon_id"))
+        found = coupons.run_coupon_commands(logs["coupons"], shop.discount_codes, base).checkpoint()
+        return found, coupons.coupons_after(shop.discount_codes, found).checkpoint()
+
+    (accounts, topups, users), (games_found, games), (codes_found, codes) = together(accounts_and_topups, catalog_changes, coupon_changes)
+    ledger = shop.wallet_ledger.unionByName(wallet.topup_ledger_entries(topups, shop.wallet_ledger))
+    open_shop = shop.replace(users=users, games=games, discount_codes=codes, wallet_ledger=ledger)
+
+    def cart_changes() -> tuple[DataFrame, DataFrame]:
+        tables = (open_shop.cart_items, users, games, open_shop.order_items)
+        eligible = carts.cart_add_eligibility(logs["shoppers"], *tables[1:]).checkpoint()
+        judged = carts.judge_cart_commands(logs["shoppers"], *tables, eligible=eligible)
+        return judged, carts.replay_cart_commands(logs["shoppers"], *tables, eligible=eligible).checkpoint()
+
+    # Whether a purchase is accepted does not depend on carts; it only empties them.
+    (judged, filled), bought = together(cart_changes, lambda: purchases.settle_purchase_requests(logs["purchases"], open_shop).checkpoint())
+    action = lambda log: logs[log].select("seq", "action")
+    outcomes = {
+        "accounts": accounts.join(action("accounts"), "seq"),
+        "catalog": games_found.join(action("catalog"), "seq"),
+        "coupons": codes_found.join(action("coupons"), "seq"),
+        "topups": topups.withColumn("action", F.lit("topup")),
+        "carts": judged,
+        "purchases": bought.withColumn("action", F.lit("purchase")),
+    }
+    closed = open_shop.replace(cart_items=filled)
+    closed = closed.replace(**purchases.settlement_tables(closed, bought))
+    rows = [found.select(F.lit(stage).alias("stage"), "seq", "action", "reason") for stage, found in outcomes.items()]
+    return closed, reduce(DataFrame.unionByName, rows)
 
 
 def run_day(spark: SparkSession, shop: Shop, logs: dict[str, DataFrame], root: str) -> Shop:

@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storefront.session import together
+
 MARKER = "_COMMITTED.json"
 
 
@@ -60,12 +63,15 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, versio
         return done
     attempt = uuid.uuid4().hex
     folder = f"{version_path(root, version)}/attempt={attempt}"
-    for name, df in tables.items():
+
+    def write(name: str, df: DataFrame) -> None:
         writer = df.write.mode("errorifexists")
         cols = (partition_by or {}).get(name)
         if cols:
             writer = writer.partitionBy(*cols)
         writer.parquet(f"{folder}/{name}.parquet")
+
+    together(*[partial(write, name, df) for name, df in tables.items()])
     manifest = json.dumps({"attempt": attempt, "version": version, "tables": sorted(tables)})
     fs, finished = _fs(spark, f"{folder}/{MARKER}")
     stream = fs.create(finished)

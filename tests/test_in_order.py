@@ -8,7 +8,9 @@ import pytest
 from storefront import schemas
 from storefront.functions.categories import split_categories
 from storefront.operators import customers as U
+from storefront.operators import in_order
 from storefront.operators.in_order import highest_id, linked_groups
+from storefront.operators.iterate import iterate_until_stable
 from storefront.plans import maintenance as P
 from storefront.sources.tables import load_shop
 from tests import models_in_order as M
@@ -90,3 +92,15 @@ def test_rounds_send_nothing_through_the_driver(spark, monkeypatch):
     monkeypatch.setattr(in_order, "iterate_until_stable", one_round)
     linked_groups(spark.range(100).selectExpr("id AS entity", "id % 7 AS name"))
     assert "SortMergeJoin" in plans[0] and "BroadcastExchange" not in plans[0]
+
+
+def test_chains_within_a_task_are_grouped_before_the_first_round(spark, monkeypatch):
+    rounds = []
+
+    def counted(spark, state, step, done):
+        return iterate_until_stable(spark, state, lambda df: rounds.append(1) or step(df), done)
+
+    monkeypatch.setattr(in_order, "iterate_until_stable", counted)
+    chain = spark.range(1, 301).selectExpr("id AS entity", "explode(array(id, id + 1)) AS name")
+    assert {row.group for row in linked_groups(chain).collect()} == {1}
+    assert len(rounds) == 1
