@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storefront.functions.categories import split_categories
 from storefront.functions.ranking import positions
-from storefront.operators.joins import with_group_stats
+from storefront.operators.joins import tasks_for, with_group_stats
 from storefront.session import ensure_checkpoint_dir
 
 # Games of one customer per block of the co-ownership self-join: a block pair yields at most
@@ -31,12 +31,16 @@ GAMES_PER_BLOCK = 1000
 TOP_SLICES = 16
 ALSO_BOUGHT = 10
 RECOMMENDATIONS = 10
+# Most customers ask for the first places of a ranking, so each of these is looked up in several tasks.
+FIRST_PLACES = 100
+PLACE_SALTS = 16
 
 
 def ownership(order_items: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct (user_id, game_id) pairs of catalog games."""
     catalog = games.select(F.col("id").alias("game_id"))
-    return order_items.select("user_id", "game_id").join(catalog, "game_id", "left_semi").distinct()
+    sold = order_items.select("user_id", "game_id").join(catalog, "game_id", "left_semi")
+    return sold.repartition(tasks_for(order_items), "user_id").distinct()
 
 
 def shared_owners(owned: DataFrame, games_per_block: int = GAMES_PER_BLOCK) -> DataFrame:
@@ -100,7 +104,8 @@ def favourite_tags(owned: DataFrame, games: DataFrame) -> DataFrame:
     everywhere. Equal weights go to the first tag in text order.
     """
     tags = games.select(F.col("id").alias("game_id"), F.explode(F.array_distinct(split_categories("category_name"))).alias("tag"))
-    per_user = owned.join(tags, "game_id").groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("_n"))
+    tagged = owned.join(tags, "game_id").select("user_id", "tag").repartition(tasks_for(owned), "user_id")
+    per_user = tagged.groupBy("user_id", "tag").agg(F.count(F.lit(1)).alias("_n"))
     everywhere = per_user.groupBy("tag").agg(F.sum("_n").alias("_all"))
     weight = F.col("_n") / F.sqrt("_all")
     return per_user.join(everywhere, "tag").groupBy("user_id").agg(F.min_by("tag", F.struct(-weight, "tag")).alias("tag"))
@@ -135,8 +140,10 @@ def recommend_games(order_items: DataFrame, games: DataFrame, k: int = RECOMMEND
     The work is linear in purchases: a customer with n games finds the best k
     others among the first n + k places of the group's ranking and the first
     n + k of the whole shop's. A game further down in both has at least k
-    better ones before it that the customer lacks.
+    better ones before it that the customer lacks. The number of partitions
+    grows with the purchases, so that a task's memory does not.
     """
+    tasks = tasks_for(order_items)
     ensure_checkpoint_dir(order_items.sparkSession)
     owned = ownership(order_items, games).checkpoint()
     group = favourite_tags(owned, games).checkpoint()
@@ -147,14 +154,17 @@ def recommend_games(order_items: DataFrame, games: DataFrame, k: int = RECOMMEND
     library = owned.groupBy("user_id").agg(F.count(F.lit(1)).alias("_owned"))
     buyers = order_items.select("user_id").distinct().join(library, "user_id", "left").join(group, "user_id", "left")
     places = F.explode(F.sequence(F.lit(1), (F.coalesce("_owned", F.lit(0)) + k).cast("int"))).alias("_place")
-    # Every customer asks for the first places. While the ranking is small it is broadcast; beyond
-    # that, adaptive execution splits the partitions of these places.
-    found = buyers.select("user_id", "tag", places).select("user_id", "_place", _group_and_shop()).join(ranking, ["tag", "_place"])
+    salts = F.when(F.col("_place") <= FIRST_PLACES, PLACE_SALTS).otherwise(1)
+    asked = buyers.select("user_id", "tag", places).select("user_id", "_place", _group_and_shop())
+    asked = asked.withColumn("_salt", F.pmod(F.xxhash64("user_id"), salts).cast("int"))
+    ranking = ranking.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    at = ["tag", "_place", "_salt"]
+    found = asked.repartition(tasks, *at).join(ranking.repartition(tasks, *at).hint("merge"), at)
     none = F.lit(None)
     mine = owned.select("user_id", "game_id", none.cast("bigint").alias("_pop"), none.cast("double").alias("score"))
     # One shuffle by customer serves the grouping and the window. A customer has at most a few rows for each game.
     new = (
-        found.select("user_id", "game_id", "_pop", "score").unionByName(mine).repartition("user_id")
+        found.select("user_id", "game_id", "_pop", "score").unionByName(mine).repartition(tasks, "user_id")
         .groupBy("user_id", "game_id")
         .agg(F.max("_pop").alias("_pop"), F.max("score").alias("score"), F.count_if(F.col("score").isNull()).alias("_mine"))
         .where(F.col("_mine") == 0)

@@ -1,12 +1,14 @@
 """Recommendation quality on held-out purchases, and the co-purchase ranking contract."""
 
 import math
+import re
 from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storefront.operators import affinity as A
+from storefront.operators import joins
 from storefront.sources.tables import load_shop
 
 
@@ -105,3 +107,12 @@ def test_shared_owners_with_many_blocks_equals_direct_count(spark):
         (a, b): len(owners[a] & owners[b]) for a in owners for b in owners if a != b and owners[a] & owners[b]
     }
     assert got == want
+
+
+def test_partitions_grow_with_the_purchases(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    items = spark.range(230).selectExpr("id % 40 AS user_id", "id % 7 AS game_id")
+    games = spark.range(9).selectExpr("id", "'Action' AS category_name")
+    plan = A.recommend_games(items, games)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id[^)]*, 23\)", plan)
+    assert len(re.findall(r"hashpartitioning\(tag[^)]*, 23\)", plan)) >= 2
