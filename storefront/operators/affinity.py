@@ -1,15 +1,14 @@
 """Co-purchase affinity: games owned together, and recommendations learned from it.
 
 ``shared(a, b)`` -- the number of customers owning both games -- is the
-product of the ownership matrix with itself. It is computed with a
-block-salted self-join: a customer with n games gets ceil(n /
-GAMES_PER_BLOCK) blocks, each of their games falls in one block, and their
-games are joined block against block. A heavy customer's pairs are spread
-over (blocks ** 2) join keys instead of one, while the many customers with
-few games get one block and are not replicated at all. Partial aggregation
-on (a, b) collapses the pairs before the shuffle. Top-k lists
-are taken in two exact stages (top-k per salted slice, then per game), so the
-hit game's long partner list never sorts in one task.
+product of the ownership matrix with itself. The catalog is cut into blocks,
+and every pair of blocks is counted in one task. A customer's games travel as
+lists, once for each other block they own games in, and are only paired where
+they are counted: the pairs themselves, whose number grows with the square of
+a library, are never shuffled. The number of blocks follows the number of
+pairs, so that a task's counts fit in memory. Each task keeps its best k
+partners of a game, and the final ranking sees only those, so the hit game's
+long partner list never sorts in one task.
 
 Recommendations don't need these pairs: they rank games within groups of
 customers who favour the same category.
@@ -17,6 +16,8 @@ customers who favour the same category.
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +26,8 @@ from storefront.functions.ranking import positions
 from storefront.operators.joins import tasks_for, with_group_stats
 from storefront.session import ensure_checkpoint_dir
 
-# Games of one customer per block of the co-ownership self-join: a block pair yields at most
-# GAMES_PER_BLOCK ** 2 / 2 pairs of one customer.
-GAMES_PER_BLOCK = 1000
-TOP_SLICES = 16
+# Pairs of games that one task counts, on average: at worst, each is a row of its own in memory.
+PAIRS_PER_TASK = 3_000_000
 ALSO_BOUGHT = 10
 RECOMMENDATIONS = 10
 # Most customers ask for the first places of a ranking, so each of these is looked up in several tasks.
@@ -43,57 +42,68 @@ def ownership(order_items: DataFrame, games: DataFrame) -> DataFrame:
     return sold.repartition(tasks_for(order_items), "user_id").distinct()
 
 
-def shared_owners(owned: DataFrame, games_per_block: int = GAMES_PER_BLOCK) -> DataFrame:
-    """(game_id, other_game_id, shared) for every ordered pair of different games owned together.
+def catalog_blocks(owned: DataFrame) -> int:
+    """How many blocks the catalog needs for a pair of blocks to hold about ``PAIRS_PER_TASK`` pairs."""
+    size = F.col("count").cast("double")
+    pairs = owned.groupBy("user_id").count().agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    return ceil(sqrt(2 * pairs / PAIRS_PER_TASK)) or 1
+
 
-    ``owned`` holds distinct (user_id, game_id) pairs. Co-ownership is
-    symmetric, so only pairs with a < b are built and counted; each counted
-    pair then yields both directions in one pass.
+def _counted_in_blocks(owned: DataFrame, blocks: int) -> DataFrame:
+    """(_task, game_id, other_game_id, shared) for every ordered pair of different games owned together.
+
+    Co-ownership is symmetric, so each pair is counted once, in the task of
+    its two blocks, and then yields both directions. All rows of a pair are in
+    the partition of its ``_task``.
     """
-    sized = with_group_stats(owned.select("user_id", "game_id"), ["user_id"], F.count(F.lit(1)).alias("_n"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(games_per_block))).cast("int")
-    sized = sized.select("user_id", "game_id", blocks.alias("_blocks"))
-    block = F.pmod(F.xxhash64("game_id"), F.col("_blocks")).cast("int")
-    others = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    left = sized.select("user_id", "game_id", block.alias("_a"), others.alias("_b"))
-    right = sized.select("user_id", F.col("game_id").alias("other_game_id"), others.alias("_a"), block.alias("_b"))
-    pairs = left.join(right, ["user_id", "_a", "_b"]).where(F.col("game_id") < F.col("other_game_id"))
-    half = pairs.groupBy("game_id", "other_game_id").agg(F.count(F.lit(1)).cast("bigint").alias("shared"))
-    both = F.explode(
-        F.array(
-            F.struct(F.col("game_id").alias("a"), F.col("other_game_id").alias("b"), "shared"),
-            F.struct(F.col("other_game_id").alias("a"), F.col("game_id").alias("b"), "shared"),
-        )
+    block = F.pmod(F.xxhash64("game_id"), F.lit(blocks)).cast("int")
+    shelves = owned.select("user_id", "game_id", block.alias("block")).dropna().groupBy("user_id", "block")
+    shelves = shelves.agg(F.collect_list("game_id").alias("games"))
+    libraries = shelves.groupBy("user_id").agg(F.collect_list(F.struct("block", "games")).alias("_library"))
+    shelf = libraries.select("_library", F.explode("_library").alias("_a"))
+    others = F.filter("_library", lambda other: other["block"] >= F.col("_a.block"))
+    met = shelf.select("_a", F.explode(others).alias("_b"))
+    low, high = F.col("_a.block"), F.col("_b.block")
+    met = met.where((low < high) | (F.size("_a.games") > 1)).select(
+        (high * (high + 1) / 2 + low).cast("int").alias("_task"), (low == high).alias("_same"),
+        F.col("_a.games").alias("_games"), F.col("_b.games").alias("_others"),
     )
-    return half.select(both.alias("_p")).select(
-        F.col("_p.a").alias("game_id"), F.col("_p.b").alias("other_game_id"), F.col("_p.shared").alias("shared")
+    met = met.repartitionById(blocks * (blocks + 1) // 2, "_task")
+    pairs = met.select("_task", "_same", "_others", F.explode("_games").alias("a"))
+    pairs = pairs.select("_task", "_same", "a", F.explode("_others").alias("b")).where(~F.col("_same") | (F.col("a") < F.col("b")))
+    half = pairs.groupBy("_task", "a", "b").agg(F.count(F.lit(1)).alias("shared"))
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return half.select("_task", both.alias("_p"), "shared").select(
+        "_task", F.col("_p.a").alias("game_id"), F.col("_p.b").alias("other_game_id"), "shared"
     )
 
 
-def top_k(df: DataFrame, key: str, order: list, k: int, name: str, slice_by: str) -> DataFrame:
-    """Exact top ``k`` rows per ``key`` by the Column list ``order`` (which ends with a unique tie-break).
+def shared_owners(owned: DataFrame, games_per_block: int | None = None) -> DataFrame:
+    """(game_id, other_game_id, shared) for every ordered pair of different games owned together.
 
-    First the top k within (key, slice of ``slice_by``), then the top k of
-    those per key: at most ``k * TOP_SLICES`` rows of a key reach the final
-    sort, however many rows a hot key has.
+    ``owned`` holds distinct (user_id, game_id) pairs. By default the size of
+    a block of the catalog follows from the number of pairs.
     """
-    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(slice_by), F.lit(TOP_SLICES)))
-    first = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(key, "_slice").orderBy(*order)))
-    kept = first.where(F.col("_r") <= k).drop("_r", "_slice")
-    return kept.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("int")).where(
-        F.col(name) <= k
-    )
-
-
-def top_per_game(pairs: DataFrame, score: str, k: int, name: str = "rank") -> DataFrame:
-    """Exact top ``k`` rows per game_id by ``score`` descending, then other_game_id ascending."""
-    return top_k(pairs, "game_id", [F.desc(score), F.asc("other_game_id")], k, name, "other_game_id")
+    if games_per_block is None:
+        blocks = catalog_blocks(owned)
+    else:
+        blocks = ceil(owned.select("game_id").distinct().count() / games_per_block) or 1
+    return _counted_in_blocks(owned, blocks).drop("_task")
 
 
 def also_bought(order_items: DataFrame, games: DataFrame, k: int = ALSO_BOUGHT) -> DataFrame:
-    """For each game, the ``k`` games most often owned by the same customers."""
-    shared = shared_owners(ownership(order_items, games))
-    return top_per_game(shared, "shared", k).select("game_id", "rank", "other_game_id", "shared")
+    """For each game, the ``k`` games most often owned by the same customers.
+
+    The best ``k`` of each task that counted the game's pairs come first, then the best ``k`` of those.
+    """
+    owned = ownership(order_items, games)
+    counted = _counted_in_blocks(owned, catalog_blocks(owned))
+    best_first = [F.desc("shared"), F.asc("other_game_id")]
+    in_task = F.row_number().over(Window.partitionBy("game_id", "_task").orderBy(*best_first))
+    near = counted.withColumn("_r", in_task).where(F.col("_r") <= k).select("game_id", "other_game_id", "shared")
+    rank = F.row_number().over(Window.partitionBy("game_id").orderBy(*best_first))
+    ranked = near.repartition(tasks_for(order_items), "game_id").withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("game_id", "rank", "other_game_id", "shared")
 
 
 def favourite_tags(owned: DataFrame, games: DataFrame) -> DataFrame:

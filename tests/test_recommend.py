@@ -116,3 +116,24 @@ def test_partitions_grow_with_the_purchases(spark, monkeypatch):
     plan = A.recommend_games(items, games)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(user_id[^)]*, 23\)", plan)
     assert len(re.findall(r"hashpartitioning\(tag[^)]*, 23\)", plan)) >= 2
+
+
+def test_also_bought_counts_pairs_where_libraries_meet(spark, monkeypatch):
+    # Made-up purchases: customer 1 owns the whole catalog, some rows are repeated, and game 99 left the catalog.
+    monkeypatch.setattr(A, "PAIRS_PER_TASK", 40)
+    pairs = {(1, g) for g in range(1, 31)} | {(u, g) for u in range(2, 40) for g in range(1, 31) if (u * g) % 7 == 3}
+    items = spark.createDataFrame(sorted(pairs) + [(1, 5), (2, 99), (None, 1), (None, 2)], "user_id long, game_id long")
+    games = spark.range(1, 32).select("id")
+    top = A.also_bought(items, games)
+    plan = [line for line in top._jdf.queryExecution().executedPlan().toString().splitlines() if "Project" not in line]
+    counting = next(i for i, line in enumerate(plan) if "partial_count" in line)
+    assert "count(1)" in plan[counting - 1] and "Exchange" not in plan[counting - 1]
+    assert A.catalog_blocks(A.ownership(items, games)) > 3
+    owners = {}
+    for u, g in pairs:
+        owners.setdefault(g, set()).add(u)
+    want = []
+    for a in owners:
+        near = sorted((-len(owners[a] & owners[b]), b) for b in owners if b != a and owners[a] & owners[b])
+        want += [(a, rank + 1, b, -n) for rank, (n, b) in enumerate(near[:10])]
+    assert sorted(tuple(r) for r in top.collect()) == sorted(want)
