@@ -62,9 +62,17 @@ def unknown_games(requests: DataFrame, games: DataFrame) -> DataFrame:
 
 def already_owned(requests: DataFrame, order_items: DataFrame) -> DataFrame:
     """(seq, game_id) for basket games the requesting user already owns."""
-    lines = _basket_lines(baskets(requests)).where(F.col("user_id").isNotNull())
-    owned = order_items.select("user_id", "game_id").dropDuplicates(["user_id", "game_id"])
-    return lines.join(owned, ["user_id", "game_id"], "left_semi").select("seq", "game_id")
+    return _owned_lines(_basket_lines(baskets(requests)), order_items)
+
+
+def _owned_lines(lines: DataFrame, order_items: DataFrame) -> DataFrame:
+    """(seq, game_id) of the basket ``lines`` whose game the user owns.
+
+    There are many more items than lines, so the lines go into hash tables and
+    the items pass by them once, neither sorted nor made distinct.
+    """
+    owned = order_items.select("user_id", "game_id").join(lines.hint("shuffle_hash"), ["user_id", "game_id"])
+    return owned.select("seq", "game_id").distinct()
 
 
 def _line_facts(b: DataFrame, games: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -72,13 +80,13 @@ def _line_facts(b: DataFrame, games: DataFrame, order_items: DataFrame) -> DataF
     lines = _basket_lines(b)
     catalog = games.select(F.col("id").alias("game_id"), F.lit(True).alias("_known"),
                            money(F.coalesce("price", zero_money())).alias("_price"))
-    lines = salted_join(lines, catalog, "game_id", "left", salt_from=["seq"])
-    owned = order_items.select("user_id", "game_id", F.lit(True).alias("_owned")).dropDuplicates(["user_id", "game_id"])
-    lines = lines.join(owned, ["user_id", "game_id"], "left")
-    return lines.groupBy("seq").agg(
-        F.sum(F.when(F.col("_known").isNotNull(), 1).otherwise(0)).alias("known"),
-        F.sum(F.when(F.col("_known").isNull(), 1).otherwise(0)).alias("unknown"),
-        F.sum(F.when(F.col("_owned").isNotNull(), 1).otherwise(0)).alias("owned"),
+    listed = salted_join(lines, catalog, "game_id", "left", salt_from=["seq"]).select("seq", "_known", "_price", F.lit(False).alias("_owned"))
+    owned = _owned_lines(lines, order_items).select("seq", F.lit(None).cast("boolean").alias("_known"), zero_money().alias("_price"),
+                                                    F.lit(True).alias("_owned"))
+    return listed.unionByName(owned).groupBy("seq").agg(
+        F.count_if(F.col("_known")).alias("known"),
+        F.count_if(F.col("_known").isNull() & ~F.col("_owned")).alias("unknown"),
+        F.count_if("_owned").alias("owned"),
         F.sum(F.coalesce("_price", zero_money())).alias("total"),
     )
 
@@ -145,8 +153,7 @@ def purchase_facts(requests: DataFrame, shop: Shop, every_coupon: bool = False)
         user_limit(F.col("per_user_limit")).alias("user_limit"), *turns,
     )
     prior = (
-        distinct_orders(shop.shop_orders.select("id", "user_id", "discount_code_id"))
-        .where(F.col("discount_code_id").isNotNull())
+        distinct_orders(shop.shop_orders.select("id", "user_id", "discount_code_id").where(F.col("discount_code_id").isNotNull()))
         .groupBy("user_id", F.col("discount_code_id").alias("coupon_id"))
         .agg(F.count(F.lit(1)).alias("prior_uses"))
     )
@@ -381,7 +388,13 @@ def _settled(facts: DataFrame, folded: DataFrame) -> DataFrame:
 
 
 def settlement_tables(shop: Shop, outcomes: DataFrame) -> dict[str, DataFrame]:
-    """The next version of every shop table after the accepted purchases in ``outcomes``.
+    """The next version of every shop table after the accepted purchases in ``outcomes``."""
+    changed, added = settlement_changes(shop, outcomes)
+    return {"games": shop.games, **changed, **{name: shop.table(name).unionByName(rows) for name, rows in added.items()}}
+
+
+def settlement_changes(shop: Shop, outcomes: DataFrame) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """What the accepted purchases in ``outcomes`` change: whole new tables, and rows to add to others.
 
     New orders get ids above every issued order id (highest id + seq), stamped
     with the shop's +07:00 clock; one item per basket game at its current
@@ -424,15 +437,8 @@ def settlement_tables(shop: Shop, outcomes: DataFrame) -> dict[str, DataFrame]:
     )
     buyers = ok.select("user_id").distinct()
     carts = shop.cart_items.join(buyers, "user_id", "left_anti")
-    return {
-        "users": users,
-        "games": shop.games,
-        "shop_orders": shop.shop_orders.unionByName(new_orders),
-        "order_items": shop.order_items.unionByName(new_items),
-        "wallet_ledger": shop.wallet_ledger.unionByName(new_ledger),
-        "discount_codes": coupons,
-        "cart_items": carts,
-    }
+    changed = {"users": users, "discount_codes": coupons, "cart_items": carts}
+    return changed, {"shop_orders": new_orders, "order_items": new_items, "wallet_ledger": new_ledger}
 
 
 NORMALIZE_BASKETS_SQL = f"""

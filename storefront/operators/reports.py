@@ -223,18 +223,24 @@ def version_changes(before, after) -> DataFrame:
     """Per table: ids that the shop ``after`` added, changed and removed since ``before``, and a control total.
 
     Repeated rows count once, and ``updated_at`` alone is no change. The total
-    is that of ``after``, with null as 0. One shuffle by id serves both.
+    is that of ``after``, with null as 0. Rows meet by id as 64-bit digests of
+    their values, in one aggregation that sorts nothing.
     """
     parts = []
     for name, column in TOTALS.items():
-        values = F.struct(*[c for c in before.table(name).columns if c not in ("id", "updated_at")])
-        old, new = (shop.table(name).select("id", values.alias(side)).repartition("id").distinct() for shop, side in ((before, "old"), (after, "new")))
+        values = [c for c in before.table(name).columns if c not in ("id", "updated_at")]
+        # The digest of a null is that of no value, so it also takes in which values are null.
+        digest = F.xxhash64(*values, *[F.col(c).isNull() for c in values])
+        value = F.coalesce(F.col(column).cast("decimal(18,2)"), zero_money())
+        old = before.table(name).select("id", digest.alias("old"), F.lit(None).cast("bigint").alias("new"), F.lit(None).cast("decimal(18,2)").alias("value"))
+        new = after.table(name).select("id", F.lit(None).cast("bigint").alias("old"), digest.alias("new"), value.alias("value"))
+        rows = old.unionByName(new).repartition("id").groupBy("id").agg(*[F.max(c).alias(c) for c in ("old", "new", "value")])
         has_old, has_new = F.col("old").isNotNull(), F.col("new").isNotNull()
-        parts.append(old.join(new, "id", "full_outer").agg(
+        parts.append(rows.agg(
             F.count_if(~has_old).alias("added"),
-            F.count_if(has_old & has_new & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
+            F.count_if(has_old & has_new & (F.col("old") != F.col("new"))).alias("changed"),
             F.count_if(~has_new).alias("removed"),
-            F.coalesce(F.sum(F.col(f"new.{column}").cast("decimal(28,2)")), F.lit(0)).cast("decimal(28,2)").alias("total"),
+            F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(28,2)").alias("total"),
         ).select(F.lit(name).alias("table_name"), "added", "changed", "removed", "total"))
     return reduce(DataFrame.unionByName, parts)
 

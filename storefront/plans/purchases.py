@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storefront import schemas
 from storefront.operators import purchases as P
 from storefront.operators.reports import version_changes
 from storefront.sources import versions
@@ -51,18 +52,32 @@ def settle_purchase_requests(spark: SparkSession, source: str) -> DataFrame:
     return out.select("seq", "reason", "total_paid", "balance_after")
 
 
-def publish_settlement(spark: SparkSession, requests: DataFrame, shop: Shop, root: str, version: int) -> Shop:
-    """Settle ``requests`` on ``shop`` and publish all tables and the outcomes as ``version`` under ``root``.
+def published_shop(spark: SparkSession, root: str, version: int) -> Shop:
+    """All shop tables as of a committed version under ``root``."""
+    return Shop.of(spark, **{
+        name: spark.read.schema(schemas.ALL_TABLES[name]).parquet(*versions.table_folders(spark, root, version, name))
+        for name in schemas.STATE_TABLES
+    })
 
-    Returns the shop as read back from the version. One that is committed
-    already is only read, so a restarted job applies no request twice.
+
+def publish_settlement(spark: SparkSession, requests: DataFrame, start: Shop, root: str, version: int) -> Shop:
+    """Settle ``requests`` on the version before, or on ``start``, and publish the result as ``version`` under ``root``.
+
+    The first version has all tables. Later ones have those that change, and
+    only the new rows of orders, items and ledger. Returns the shop as read
+    back. A version that is committed already is only read, so a restarted job
+    applies no request twice.
     """
-    folder = versions.committed_attempt(spark, root, version)
-    if folder is None:
-        outcomes = P.settle_purchase_requests(requests, shop)
-        results = outcomes.select("seq", "reason", "total_paid", "balance_after")
-        folder = versions.publish(spark, P.settlement_tables(shop, outcomes) | {"outcomes": results}, root, version)
-    return load_shop(spark, folder)
+    if versions.committed_attempt(spark, root, version) is None:
+        shop = published_shop(spark, root, version - 1) if version else start
+        outcomes = P.settle_purchase_requests(requests, shop).checkpoint()
+        results = {"outcomes": outcomes.select("seq", "reason", "total_paid", "balance_after")}
+        if version:
+            changed, added = P.settlement_changes(shop, outcomes)
+            versions.publish(spark, {**changed, **added, **results}, root, version, continues=dict.fromkeys(("games", *added), version - 1))
+        else:
+            versions.publish(spark, P.settlement_tables(shop, outcomes) | results, root, version)
+    return published_shop(spark, root, version)
 
 
 def settle_in_batches(spark: SparkSession, requests: DataFrame, shop: Shop, root: str, batches: int = 2) -> Shop:
@@ -70,9 +85,9 @@ def settle_in_batches(spark: SparkSession, requests: DataFrame, shop: Shop, root
     low, high = (seq or 0 for seq in requests.agg(F.min("seq"), F.max("seq")).first())
     step = (high - low) // batches + 1
     for number in range(batches):
-        start = low + number * step
-        shop = publish_settlement(spark, requests.where(F.col("seq").between(start, start + step - 1)), shop, root, number)
-    return shop
+        first = low + number * step
+        settled = publish_settlement(spark, requests.where(F.col("seq").between(first, first + step - 1)), shop, root, number)
+    return settled
 
 
 def settle_then_publish(spark: SparkSession, source: str) -> DataFrame:

@@ -8,6 +8,9 @@ by renaming a finished marker file, which names the attempt, into its place.
 Readers only look at committed versions, so a stopped job leaves nothing
 half-visible, and re-running a committed version is a no-op, which makes
 replays idempotent. Nothing is ever deleted or overwritten.
+
+A version can also continue tables of an earlier one: it then holds only the
+rows it adds, or none, and its marker names the version that has the others.
 """
 
 from __future__ import annotations
@@ -38,8 +41,7 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={version:012d}"
 
 
-def committed_attempt(spark: SparkSession, root: str, version: int) -> str | None:
-    """The folder holding a committed version's tables, or None when it is not committed."""
+def _manifest(spark: SparkSession, root: str, version: int) -> dict | None:
     marker = f"{version_path(root, version)}/{MARKER}"
     if not exists(spark, marker):
         return None
@@ -49,13 +51,34 @@ def committed_attempt(spark: SparkSession, root: str, version: int) -> str | Non
         written = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-    return f"{version_path(root, version)}/attempt={json.loads(written)['attempt']}"
+    return json.loads(written)
+
+
+def committed_attempt(spark: SparkSession, root: str, version: int) -> str | None:
+    """The folder holding a committed version's tables, or None when it is not committed."""
+    manifest = _manifest(spark, root, version)
+    return None if manifest is None else f"{version_path(root, version)}/attempt={manifest['attempt']}"
+
+
+def table_folders(spark: SparkSession, root: str, version: int, table: str) -> list[str]:
+    """The folders that together hold one table of a committed version, those of continued versions included."""
+    folders = []
+    while version is not None:
+        manifest = _manifest(spark, root, version)
+        if manifest is None:
+            raise FileNotFoundError(f"version {version} under {root} is not committed")
+        if table in manifest["tables"]:
+            folders.append(f"{version_path(root, version)}/attempt={manifest['attempt']}/{table}.parquet")
+        version = manifest.get("continues", {}).get(table)
+    return folders
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, version: int,
-            partition_by: dict[str, list[str]] | None = None) -> str:
+            partition_by: dict[str, list[str]] | None = None, continues: dict[str, int] | None = None) -> str:
     """Write ``tables`` as version ``version`` under ``root`` and commit it; returns its folder.
 
+    ``continues`` names the tables that go on from an earlier version, so that
+    only added rows, if any, are in ``tables``; ``table_folders`` finds the rest.
     Already committed: nothing is written and the committed folder is returned.
     """
     done = committed_attempt(spark, root, version)
@@ -72,7 +95,7 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, versio
         writer.parquet(f"{folder}/{name}.parquet")
 
     together(*[partial(write, name, df) for name, df in tables.items()])
-    manifest = json.dumps({"attempt": attempt, "version": version, "tables": sorted(tables)})
+    manifest = json.dumps({"attempt": attempt, "version": version, "tables": sorted(tables), "continues": continues or {}})
     fs, finished = _fs(spark, f"{folder}/{MARKER}")
     stream = fs.create(finished)
     try:

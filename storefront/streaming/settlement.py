@@ -37,7 +37,7 @@ def start_settlement_stream(spark: SparkSession, requests: DataFrame, shop: Shop
             return
         latest = versions.latest_version(spark, tables_root)
         current = shop if latest is None else load_shop(spark, versions.committed_attempt(spark, tables_root, latest))
-        outcomes = P.settle_purchase_requests(batch, current)
+        outcomes = P.settle_purchase_requests(batch, current).checkpoint()
         tables = P.settlement_tables(current, outcomes)
         tables["outcomes"] = outcomes.select(*OUTCOMES.fieldNames())
         versions.publish(spark, tables, tables_root, batch_id)

@@ -1,8 +1,10 @@
 """Jobs that publish new table versions, on the tiny shop, and checks of files on load."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from storefront import schemas
 from storefront.operators import purchases as P
@@ -35,6 +37,43 @@ def test_batches_and_reruns_settle_to_the_same_tables(spark, tmp_path):
     assert sorted(row["id"] for row in settled.order_items.collect()) == list(range(1, 9))
 
 
+def test_later_batches_write_only_what_they_change(spark, tmp_path):
+    shop, root = tiny_shop(spark), str(tmp_path / "batches")
+    requests = purchase_requests(spark, [(1, 1, ["3"], None), (2, 4, ["3"], None), (3, 2, ["4"], None), (4, 4, ["1", "4"], None)])
+    settled = settle_in_batches(spark, requests, shop, root, 2)
+    last = Path(versions.committed_attempt(spark, root, 1))
+    accepted_last = spark.read.parquet(f"{last}/outcomes.parquet").where("reason IS NULL").count()
+    assert accepted_last > 0 and not (last / "games.parquet").exists()
+    for table in ("shop_orders", "wallet_ledger"):
+        assert spark.read.parquet(f"{last}/{table}.parquet").count() == accepted_last
+        assert len(versions.table_folders(spark, root, 1, table)) == 2
+    assert settled.games.count() == shop.games.count()
+    assert settled.shop_orders.select("id").distinct().count() == settled.shop_orders.dropDuplicates().count() > shop.shop_orders.distinct().count()
+
+
+def test_versions_are_compared_without_sorting_and_nulls_count_as_values(spark):
+    shop = tiny_shop(spark)
+    named = shop.users.withColumn("username", F.lit("same")).withColumn("email", F.lit(None).cast("string"))
+    swapped = named.withColumn("email", F.lit("same")).withColumn("username", F.lit(None).cast("string"))
+    changes = version_changes(shop.replace(users=named), shop.replace(users=swapped.unionByName(swapped)))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "SortAggregate" not in plan
+    found = {row["table_name"]: row for row in changes.collect()}
+    users = found["users"]
+    assert (users["added"], users["changed"], users["removed"]) == (0, shop.users.count(), 0)
+    assert users["total"] == shop.users.agg(F.sum("wallet_balance")).first()[0]
+    assert all(row["changed"] == 0 for name, row in found.items() if name != "users")
+
+
+def test_owned_games_are_found_without_sorting_the_items(spark):
+    shop = tiny_shop(spark)
+    item = shop.order_items.first()
+    requests = purchase_requests(spark, [(1, item["user_id"], [str(item["game_id"])], None), (2, None, [str(item["game_id"])], None)])
+    found = P.already_owned(requests, shop.order_items.unionByName(shop.order_items))
+    assert "ShuffledHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(row) for row in found.collect()] == [(1, item["game_id"])]
+
+
 def test_the_coupon_with_the_lowest_id_counts(spark):
     shop = tiny_shop(spark)
     stamp = T("2023-01-01")
